@@ -155,4 +155,12 @@ def flow(inp: Inputs, full: bool = False) -> SourceFlow:
         .unionByName(planned_rows(rnext, SOURCE, "reviews"))
         .distinct()
     )
-    return SourceFlow(SOURCE, items, occurrences, planned, rejects, take_while=True)
+    plan_rows = (
+        lkept.select("capture_id", "url", F.lit("listing").alias("kind"))
+        .unionByName(prods.select("capture_id", F.col("product_url").alias("url"), F.lit("product").alias("kind")))
+        .unionByName(rkept.select("capture_id", "url", F.lit("reviews").alias("kind")))
+    )
+    parts = {"listings": listings, "listing_walk": lkept, "products": prods, "review_links": links,
+             "review_pages": parsed, "review_walk": rkept}
+    return SourceFlow(SOURCE, items, occurrences, planned, rejects, take_while=True,
+                      parts=parts, plan_rows=plan_rows)

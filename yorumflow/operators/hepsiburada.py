@@ -180,4 +180,11 @@ def flow(inp: Inputs, full: bool = False) -> SourceFlow:
     bad = listings.where(~F.col("ok")).select("capture_id", "url").unionByName(
         rpages.where(~F.col("ok")).select("capture_id", "url"))
     page_rejects = reject_rows(bad, SOURCE, "url", F.lit(None), F.lit("bad_json"))
-    return SourceFlow(SOURCE, items, occurrences, planned, page_rejects, take_while=True)
+    plan_rows = (
+        lplan.select("capture_id", "url", F.lit("listing").alias("kind"))
+        .unionByName(rplan.select("capture_id", "url", F.lit("reviews").alias("kind")))
+    )
+    parts = {"listings": listings, "listing_plan": lplan, "variants": vars_, "review_plan": rplan,
+             "review_pages": rpages}
+    return SourceFlow(SOURCE, items, occurrences, planned, page_rejects, take_while=True,
+                      parts=parts, plan_rows=plan_rows)

@@ -120,4 +120,11 @@ def flow(inp: Inputs, full: bool = False) -> SourceFlow:
     )
     no_id = ppages.where(~(F.col("doc.has_id") & F.col("doc.product_id").isNotNull()))
     page_rejects = reject_rows(no_id, SOURCE, "url", F.lit(None), F.lit("missing_field"))
-    return SourceFlow(SOURCE, items, occurrences, planned, page_rejects, take_while=False)
+    plan_rows = (
+        prods.where(F.col("link").isNotNull()).select("capture_id", F.col("link").alias("url"),
+                                                      F.lit("product").alias("kind"))
+        .unionByName(plan.select("capture_id", "url", F.lit("reviews").alias("kind")))
+    )
+    parts = {"products": prods, "product_ids": ids, "review_plan": plan, "review_pages": parsed}
+    return SourceFlow(SOURCE, items, occurrences, planned, page_rejects, take_while=False,
+                      parts=parts, plan_rows=plan_rows)

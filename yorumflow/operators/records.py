@@ -17,7 +17,7 @@ product listed twice never mixes two copies of a page in one window.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +41,8 @@ class SourceFlow:
     planned: DataFrame          # capture_id, source, kind, url
     page_rejects: DataFrame     # capture_id, source, url, pos, reason
     take_while: bool            # crawler stops a page at the first old review
+    parts: dict = field(default_factory=dict)   # named intermediate tables
+    plan_rows: DataFrame | None = None          # planned (capture_id, url, kind), repeats kept
 
 
 def reject_rows(df: DataFrame, source: str, url_col: str, pos_col, reason_col) -> DataFrame:
