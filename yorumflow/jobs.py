@@ -20,6 +20,7 @@ from yorumflow.operators.inputs import Inputs
 from yorumflow.operators.parsed import parse_usable
 from yorumflow.operators.records import RULE_COMPLETE, RULE_NONE, RULE_PARITY, assemble
 from yorumflow.plans import ingest as I
+from yorumflow.plans import monitoring as M
 from yorumflow.plans import store_analytics as A
 from yorumflow.schemas import NA, NE, RECORD_COLUMNS, REVIEW_SCHEMA, SOURCES
 from yorumflow.session import materialize, scratch_path
@@ -582,36 +583,12 @@ def approx_comment_length_quantiles(spark, root):
 # ---- fetch monitoring --------------------------------------------------------------
 
 def fetch_health(spark, root):
-    """Per source and page kind: attempts, retries, timeouts and URLs never usable."""
-    t = CaptureTables(spark, root)
-    r = t.responses.dropDuplicates()
-    from yorumflow.sources.responses import usable_flag
-    per_url = r.groupBy("source", "kind", "capture_id", "url").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max(((F.col("attempt") == 1) & (F.col("status") == 200)).cast("int")).alias("first_ok"),
-        F.max(usable_flag(r).cast("int")).alias("usable"),
-        F.sum(F.col("status").isNull().cast("long")).alias("timeouts"),
-    )
-    out = per_url.groupBy("source", "kind").agg(
-        F.sum("n").cast("long").alias("n_attempts"),
-        F.count(F.lit(1)).alias("n_urls"),
-        F.sum(F.coalesce(F.col("first_ok"), F.lit(0))).cast("long").alias("n_first_ok"),
-        F.sum((F.col("n") > 1).cast("long")).alias("n_retried"),
-        F.sum("timeouts").cast("long").alias("n_timeouts"),
-        F.sum((F.coalesce(F.col("usable"), F.lit(0)) == 0).cast("long")).alias("n_unusable"),
-    )
-    return out.withColumn("ok_share", F.col("n_first_ok") / F.col("n_urls"))
+    return M.fetch_health(CaptureTables(spark, root).responses)
 
 
 def late_responses(spark, root):
-    """Attempts recorded after their capture finished."""
     t = CaptureTables(spark, root)
-    r = t.responses.dropDuplicates()
-    caps = t.captures.where(F.col("finished_at").isNotNull()).select("capture_id", "finished_at")
-    late = r.join(caps, "capture_id").where(F.col("fetched_at") > F.col("finished_at"))
-    secs = F.floor(F.unix_micros(F.col("fetched_at").cast("timestamp")) / 1_000_000
-                   - F.unix_micros(F.col("finished_at").cast("timestamp")) / 1_000_000).cast("long")
-    return late.select("capture_id", "url", "attempt", "status", "fetched_at", "finished_at", secs.alias("late_seconds"))
+    return M.late_responses(t.responses, t.captures)
 
 
 def product_code(source: Column, url: Column) -> Column:

@@ -93,3 +93,10 @@ def advance_cutoffs(captures: DataFrame, completeness: DataFrame, minus_one_day:
             (F.date_sub(as_of, 1) if minus_one_day else as_of).alias("cutoff"),
         )
     )
+
+
+LOAD_CUTOFFS_SQL = """
+SELECT s.source, coalesce(c.cutoff, DATE '1900-01-01') AS cutoff
+FROM (SELECT DISTINCT source FROM sources) AS s
+LEFT JOIN (SELECT source, max(cutoff) AS cutoff FROM cutoffs GROUP BY source) AS c ON s.source = c.source
+"""

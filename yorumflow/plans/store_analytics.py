@@ -256,3 +256,61 @@ def approx_comment_length_quantiles(store: DataFrame, accuracy: int = 10000) ->
     q = F.percentile_approx("_len", [0.5, 0.9], accuracy)
     out = d.groupBy("source").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return out.select("source", "n", F.col("_q")[0].cast("int").alias("p50"), F.col("_q")[1].cast("int").alias("p90"))
+
+
+# ---- the same summaries stated as SQL over the raw store -------------------
+
+_RECORD_LIST = ", ".join(RECORD_COLUMNS)
+
+_TYPED_RATING_SQL = """CASE
+    WHEN source = 'Amazon' THEN TRY_CAST(replace(regexp_extract(rating, '(\\d+(,\\d+)?)', 1), ',', '.') AS DOUBLE)
+    WHEN source = 'N11' THEN TRY_CAST(regexp_extract(rating, ' r(\\d+)', 1) AS DOUBLE) / 20
+    ELSE TRY_CAST(rating AS DOUBLE) END"""
+
+_DISTINCT_SQL = f"""
+WITH d AS (
+  SELECT source, {_RECORD_LIST}, max(review_date) AS review_day
+  FROM review_store GROUP BY source, {_RECORD_LIST}),
+t AS (SELECT *, {_TYPED_RATING_SQL} AS rating_value FROM d)
+"""
+
+COUNT_REVIEWS_SQL = """
+SELECT s.source, coalesce(c.n, 0) AS n_reviews
+FROM (SELECT DISTINCT source FROM sources) AS s
+LEFT JOIN (SELECT source, CAST(count(*) AS BIGINT) AS n FROM review_store GROUP BY source) AS c
+  ON s.source = c.source
+"""
+
+DEDUP_STORE_SQL = f"""
+SELECT source, {_RECORD_LIST}, CAST(count(*) AS BIGINT) AS n_copies,
+       CAST(count(DISTINCT run_id) AS BIGINT) AS n_runs, min(written_at) AS first_written
+FROM review_store GROUP BY source, {_RECORD_LIST}
+"""
+
+STORE_RUN_SUMMARY_SQL = f"""
+WITH g AS (SELECT source, run_id, {_RECORD_LIST} FROM review_store GROUP BY source, run_id, {_RECORD_LIST}),
+n AS (SELECT source, run_id, CAST(count(*) AS BIGINT) AS n_distinct FROM g GROUP BY source, run_id)
+SELECT r.source, r.run_id, CAST(count(*) AS BIGINT) AS n_rows, any_value(n.n_distinct) AS n_distinct,
+       min(review_date) AS min_day, max(review_date) AS max_day, max(written_at) AS written_at
+FROM review_store AS r JOIN n ON r.source = n.source AND r.run_id = n.run_id
+GROUP BY r.source, r.run_id
+"""
+
+DAILY_REVIEW_VOLUME_SQL = _DISTINCT_SQL + """
+SELECT source, review_day, CAST(count(*) AS BIGINT) AS n_reviews, avg(rating_value) AS avg_rating
+FROM t WHERE review_day IS NOT NULL GROUP BY source, review_day
+"""
+
+SELLER_RATING_SUMMARY_SQL = _DISTINCT_SQL + """
+, v AS (SELECT *, CASE WHEN lower(verification) = 'true' THEN 1 WHEN lower(verification) = 'false' THEN 0 END AS ver
+        FROM t WHERE source <> 'Amazon')
+SELECT source, seller, CAST(count(*) AS BIGINT) AS n_reviews, avg(rating_value) AS avg_rating,
+       sum(ver) / count(ver) AS verified_share
+FROM v WHERE seller IS NOT NULL AND seller NOT IN ('n/a', 'NE', '') GROUP BY source, seller
+"""
+
+RATING_BY_COLOR_SQL = _DISTINCT_SQL + """
+SELECT source, split_part(productURL, '&pageNumber=', 1) AS product_key, color,
+       CAST(count(*) AS BIGINT) AS n_reviews, avg(rating_value) AS avg_rating
+FROM t WHERE color IS NOT NULL AND color NOT IN ('n/a', 'NE', '') GROUP BY ALL
+"""

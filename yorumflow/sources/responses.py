@@ -66,3 +66,18 @@ def usable_responses(responses: DataFrame) -> UsableResult:
 def attempted_urls(responses: DataFrame) -> DataFrame:
     """Distinct (capture_id, url) that have at least one attempt row."""
     return responses.select("capture_id", "url").distinct()
+
+
+# The same choice stated as SQL over the raw table.
+USABLE_RESPONSES_SQL = """
+WITH d AS (
+  SELECT DISTINCT * FROM responses
+  WHERE kind IN ('listing', 'product', 'reviews') AND capture_id IS NOT NULL AND source IS NOT NULL
+    AND url IS NOT NULL AND attempt IS NOT NULL),
+q AS (
+  SELECT *, row_number() OVER (PARTITION BY capture_id, url ORDER BY attempt) AS rn
+  FROM d
+  WHERE CASE WHEN source = 'Trendyol' AND kind = 'reviews' THEN body IS NOT NULL
+             ELSE coalesce(status = 200, false) END)
+SELECT capture_id, source, kind, url, attempt, status, body, fetched_at FROM q WHERE rn = 1
+"""

@@ -71,36 +71,23 @@ def store_after_append(store: DataFrame, run: DataFrame, run_id: str) -> DataFra
     return keep.select(*cols).unionByName(new.select(*cols))
 
 
-# Delimited export: quotes everywhere, quotes doubled, NULL written as an
-# unquoted empty field, the empty string as "".
-EXPORT_OPTIONS = {
-    "header": "true",
-    "quoteAll": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "nullValue": None,
-    "emptyValue": '""',
-    "encoding": "UTF-8",
-}
+# Delimited export: quotes doubled inside quoted fields, NULL written as an
+# unquoted empty field and the empty string as "".  On reading, a NUL
+# character stands for NULL, so quoted empty fields stay empty strings.
+EXPORT_WRITE_OPTIONS = {"header": "true", "escape": '"', "encoding": "UTF-8"}
+EXPORT_READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "encoding": "UTF-8",
+                       "nullValue": "\u0000"}
 
 
 def export_reviews(store: DataFrame, source: str, path: str | None = None) -> DataFrame:
     """One source's stored records, 15 columns in order; optionally written as CSV."""
     rows = store.where(F.col("source") == source).select(*RECORD_COLUMNS)
     if path is not None:
-        w = rows.write.mode("overwrite")
-        for k, v in EXPORT_OPTIONS.items():
-            if v is not None:
-                w = w.option(k, v)
-        w.csv(path)
+        rows.write.mode("overwrite").options(**EXPORT_WRITE_OPTIONS).csv(path)
     return rows
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """Read an export back with the record schema."""
     from yorumflow.schemas import RECORD_SCHEMA
-    r = spark.read.schema(RECORD_SCHEMA)
-    for k, v in EXPORT_OPTIONS.items():
-        if v is not None:
-            r = r.option(k, v)
-    return r.csv(path)
+    return spark.read.schema(RECORD_SCHEMA).options(**EXPORT_READ_OPTIONS).csv(path)
