@@ -46,7 +46,7 @@ def empty(spark: SparkSession, schema) -> DataFrame:
 
 
 def make_inputs(tables: CaptureTables, capture_ids=None, finished_only: bool = False,
-                trendyol_site: str = TRENDYOL_SITE) -> tuple[Inputs, DataFrame]:
+                trendyol_site: str = TRENDYOL_SITE, sources=None) -> tuple[Inputs, DataFrame]:
     """Usable pages and manifest rows for the chosen captures (all when None).
 
     The capture filter is a literal predicate on ``capture_id`` and reaches
@@ -54,6 +54,9 @@ def make_inputs(tables: CaptureTables, capture_ids=None, finished_only: bool = F
     """
     responses = tables.responses
     captures = tables.captures
+    if sources is not None:
+        responses = responses.where(F.col("source").isin(list(sources)))
+        captures = captures.where(F.col("source").isin(list(sources)))
     if capture_ids is not None:
         ids = list(capture_ids)
         responses = responses.where(F.col("capture_id").isin(ids))
@@ -137,10 +140,10 @@ def ingest(tables: CaptureTables, capture_ids=None, sources=SOURCES, rule: str =
     ``none`` (no cutoff filtering).
     """
     spark = tables.spark
-    inp, responses = make_inputs(tables, capture_ids, finished_only, trendyol_site)
+    sources = [s for s in sources if s in FLOWS]
+    inp, responses = make_inputs(tables, capture_ids, finished_only, trendyol_site, sources=sources)
     if cutoffs is None:
         cutoffs = load_cutoffs(tables.cutoffs, tables.sources)
-    sources = [s for s in sources if s in FLOWS]
     flows = flows_for(inp, sources, full=(rule == RULE_COMPLETE))
     records, rejects, planned = [], [], []
     for f in flows.values():
@@ -152,7 +155,7 @@ def ingest(tables: CaptureTables, capture_ids=None, sources=SOURCES, rule: str =
     recs = union_all(records, empty(spark, REVIEW_SCHEMA))
     rejs = union_all([r.select(*REJECTS_SCHEMA.fieldNames()) for r in rejects], empty(spark, REJECTS_SCHEMA))
     plan = union_all(planned, empty(spark, PENDING_SCHEMA).drop("reason"))
-    caps = inp.captures.where(F.col("source").isin(sources)) if sources else inp.captures.limit(0)
+    caps = inp.captures
     pend = pending_pages(plan, inp.usable_urls, responses)
     comp = capture_completeness(caps, plan, inp.usable_urls, pend)
     return IngestResult(recs, rejs, plan, pend, comp, caps, flows)
@@ -172,7 +175,9 @@ def ingest_capture(tables: CaptureTables, capture_id: str, sources=SOURCES, comp
     An unknown capture id gives no rows and one ``unknown_capture`` reject.
     """
     rule = RULE_COMPLETE if complete else RULE_PARITY
-    res = ingest(tables, [capture_id], sources=sources, rule=rule, cutoffs=cutoffs)
+    own = [r.source for r in tables.captures.where(F.col("capture_id") == capture_id).select("source").collect()]
+    chosen = [s for s in sources if s in own]
+    res = ingest(tables, [capture_id], sources=chosen, rule=rule, cutoffs=cutoffs)
     spark = tables.spark
     known = tables.captures.where(F.col("capture_id") == capture_id).select("capture_id")
     unknown = (
