@@ -614,3 +614,31 @@ def approx_heavy_products(spark, root, share: float = 0.01):
     counts = materialize(counts)
     total = counts.agg(F.sum("n_pages_est")).collect()[0][0] or 0
     return counts.where(F.col("n_pages_est") >= F.lit(share * total))
+
+
+# ---- streaming ----------------------------------------------------------------------
+
+def stream_captures(spark, root):
+    """Final committed rows after streaming the capture manifest through ingestion."""
+    from yorumflow.streaming import captures as SC
+    t = CaptureTables(spark, root)
+    paths = SC.StreamPaths(scratch_path(spark, "capture-stream"))
+    SC.run_capture_stream(spark, t, f"{root}/captures.parquet", paths)
+    return SC.committed_rows(spark, paths)
+
+
+def stream_review_counts(spark, root):
+    """Committed captures, rows and rejects per source and run date, from the capture stream."""
+    from yorumflow.streaming import captures as SC
+    t = CaptureTables(spark, root)
+    paths = SC.StreamPaths(scratch_path(spark, "capture-stream"))
+    SC.run_capture_stream(spark, t, f"{root}/captures.parquet", paths)
+    return SC.review_counts(spark, paths)
+
+
+def stream_usable_responses(spark, root):
+    """Usable response per URL maintained from the response landings read as a stream."""
+    from yorumflow.streaming import responses as SR
+    base = scratch_path(spark, "usable-stream")
+    SR.run_response_stream(spark, f"{root}/responses.parquet", f"{base}/table", f"{base}/_checkpoint")
+    return SR.current_usable(spark, f"{base}/table")

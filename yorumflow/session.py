@@ -39,3 +39,24 @@ def materialize(df):
     path = scratch_path(spark, "stage")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def stream_source(spark: SparkSession, schema, path: str, max_files_per_trigger: int | None = None):
+    """A streaming Parquet reader for a landing folder or for one file in it.
+
+    File streams watch folders; a single file is watched through its folder
+    with a name filter, so other tables beside it are ignored.
+    """
+    import os
+
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if path.endswith(".parquet") and not path.endswith("/"):
+        folder, name = os.path.split(path.rstrip("/"))
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.isFile(hpath):
+            return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
