@@ -642,3 +642,20 @@ def stream_usable_responses(spark, root):
     base = scratch_path(spark, "usable-stream")
     SR.run_response_stream(spark, f"{root}/responses.parquet", f"{base}/table", f"{base}/_checkpoint")
     return SR.current_usable(spark, f"{base}/table")
+
+
+# ---- text jobs ----------------------------------------------------------------------
+
+def copy_rings(spark, root):
+    from yorumflow.plans import text as TX
+    return TX.copy_rings(_store(spark, root))
+
+
+def near_duplicate_comments(spark, root):
+    from yorumflow.plans import text as TX
+    return TX.near_duplicate_comments(_store(spark, root))
+
+
+def rating_from_text(spark, root):
+    from yorumflow.plans import text as TX
+    return TX.rating_from_text(_store(spark, root))

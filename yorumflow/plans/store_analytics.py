@@ -76,10 +76,11 @@ def distinct_typed(store: DataFrame) -> DataFrame:
     d = store.groupBy(*IDENTITY).agg(
         F.max("review_date").alias("review_day"),
         F.max("written_at").alias("written_at"),
+        F.min(F.struct("run_id", "page_url", "pos")).alias("rep"),
     )
     s = F.col("source")
     return d.select(
-        *IDENTITY, "review_day", "written_at",
+        *IDENTITY, "review_day", "written_at", "rep",
         product_key(F.col("productURL")).alias("product_key"),
         typed_rating(s, F.col("rating")).alias("rating_value"),
         typed_likes(s, F.col("votesLike")).alias("likes"),
