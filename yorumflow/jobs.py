@@ -659,3 +659,26 @@ def near_duplicate_comments(spark, root):
 def rating_from_text(spark, root):
     from yorumflow.plans import text as TX
     return TX.rating_from_text(_store(spark, root))
+
+
+# ---- history ----------------------------------------------------------------------
+
+def rebuild_history(spark, root, target: str | None = None):
+    """Rebuild the review history and write it partitioned by source."""
+    from yorumflow.plans import history as H
+    ws = Workspace(spark, root, finished_only=True)
+    hist = H.rebuild_history(ws.all_reviews(RULE_NONE), ws.inputs.captures, ws.tables.review_store)
+    path = target or scratch_path(spark, "history")
+    hist.write.mode("overwrite").partitionBy("source").parquet(path)
+    back = spark.read.parquet(path)
+    return back.select(*H.HISTORY_IDENTITY, "first_seen", "last_seen", "in_store")
+
+
+def vanished_reviews(spark, root):
+    from yorumflow.plans import history as H
+    ws = Workspace(spark, root, finished_only=True, full=True)
+    page_products = None
+    for s_ in SOURCES:
+        pp = ws.flow(s_).parts["page_products"]
+        page_products = pp if page_products is None else page_products.unionByName(pp)
+    return H.vanished_reviews(ws.all_reviews(RULE_NONE), ws.inputs.captures, page_products, ws.inputs.usable_urls)

@@ -160,7 +160,9 @@ def flow(inp: Inputs, full: bool = False) -> SourceFlow:
         .unionByName(prods.select("capture_id", F.col("product_url").alias("url"), F.lit("product").alias("kind")))
         .unionByName(rkept.select("capture_id", "url", F.lit("reviews").alias("kind")))
     )
+    page_products = first_review.unionByName(rkept.select("capture_id", "url")) \
+        .unionByName(rnext.select("capture_id", "url")).select("capture_id", "url", F.col("url").alias("productURL"))
     parts = {"listings": listings, "listing_walk": lkept, "products": prods, "review_links": links,
-             "review_pages": parsed, "review_walk": rkept}
+             "review_pages": parsed, "review_walk": rkept, "page_products": page_products}
     return SourceFlow(SOURCE, items, occurrences, planned, rejects, take_while=True,
                       parts=parts, plan_rows=plan_rows)

@@ -163,7 +163,8 @@ def review_items(entries: DataFrame) -> DataFrame:
 def flow(inp: Inputs, full: bool = False) -> SourceFlow:
     listings = listing_pages(inp)
     lplan = materialize(listing_plan(inp, listings))
-    vars_ = variants(products(listings))
+    prods = products(listings)
+    vars_ = variants(prods)
     rplan = materialize(review_plan(inp, vars_))
     rpages = review_pages(inp, rplan)
     items = review_items(review_entries(rpages, inp.captures))
@@ -184,7 +185,10 @@ def flow(inp: Inputs, full: bool = False) -> SourceFlow:
         lplan.select("capture_id", "url", F.lit("listing").alias("kind"))
         .unionByName(rplan.select("capture_id", "url", F.lit("reviews").alias("kind")))
     )
+    page_products = rplan.join(prods.select("capture_id", "listing_page", "product_pos", "product_url"),
+                               ["capture_id", "listing_page", "product_pos"]) \
+        .select("capture_id", "url", F.col("product_url").alias("productURL"))
     parts = {"listings": listings, "listing_plan": lplan, "variants": vars_, "review_plan": rplan,
-             "review_pages": rpages}
+             "review_pages": rpages, "page_products": page_products}
     return SourceFlow(SOURCE, items, occurrences, planned, page_rejects, take_while=True,
                       parts=parts, plan_rows=plan_rows)

@@ -125,6 +125,14 @@ def flow(inp: Inputs, full: bool = False) -> SourceFlow:
                                                       F.lit("product").alias("kind"))
         .unionByName(plan.select("capture_id", "url", F.lit("reviews").alias("kind")))
     )
-    parts = {"products": prods, "product_ids": ids, "review_plan": plan, "review_pages": parsed}
+    page_products = (
+        ids.select("capture_id", "product_id", "product_pos", F.col("first_review_url").alias("url"))
+        .unionByName(plan.select("capture_id", "product_id", "url")
+                     .join(ids.select("capture_id", "product_id", "product_pos"), ["capture_id", "product_id"]))
+        .join(prods.select("capture_id", "product_pos", F.col("link").alias("productURL")), ["capture_id", "product_pos"])
+        .select("capture_id", "url", "productURL")
+    )
+    parts = {"products": prods, "product_ids": ids, "review_plan": plan, "review_pages": parsed,
+             "page_products": page_products}
     return SourceFlow(SOURCE, items, occurrences, planned, page_rejects, take_while=False,
                       parts=parts, plan_rows=plan_rows)

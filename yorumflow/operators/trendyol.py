@@ -169,7 +169,10 @@ def flow(inp: Inputs, full: bool = False) -> SourceFlow:
         lplan.select("capture_id", "url", F.lit("listing").alias("kind"))
         .unionByName(plan.select("capture_id", "url", F.lit("reviews").alias("kind")))
     )
+    page_products = plan.join(prods.select("capture_id", "listing_page", "product_pos", "product_url"),
+                              ["capture_id", "listing_page", "product_pos"]) \
+        .select("capture_id", "url", F.col("product_url").alias("productURL"))
     parts = {"listings": listings, "products": prods, "review_keys": keys, "review_plan": plan,
-             "review_pages": rpages}
+             "review_pages": rpages, "page_products": page_products}
     return SourceFlow(SOURCE, items, occurrences, planned, page_rejects, take_while=True,
                       parts=parts, plan_rows=plan_rows)
