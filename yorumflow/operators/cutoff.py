@@ -53,20 +53,39 @@ def attach_cutoff(reviews: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def cutoff_for(current: DataFrame, source: str):
+    """The current cutoff of one source as a value (one row of a per-source table)."""
+    rows = current.where(F.col("source") == source).select("cutoff").collect()
+    return rows[0][0] if rows and rows[0][0] is not None else None
+
+
+def attach_fixed_cutoff(reviews: DataFrame, cutoff) -> DataFrame:
+    """Add ``cutoff`` and ``is_new`` when every row shares one cutoff (a single source)."""
+    value = F.lit(cutoff).cast("date") if cutoff is not None else default_cutoff()
+    return (
+        reviews.withColumn("cutoff", value)
+        .withColumn("is_new", F.col("date_key") > cutoff_text(F.col("cutoff")))
+    )
+
+
 def newer_than_cutoff(reviews: DataFrame, current: DataFrame) -> DataFrame:
     """Keep every row strictly newer than its source's cutoff (NULL keys dropped)."""
     return attach_cutoff(reviews, current).where(F.col("is_new")).drop("is_new")
 
 
-def take_while_new(reviews: DataFrame, current: DataFrame,
-                   page_cols=("run_id", "page_url")) -> DataFrame:
+def newer_than_fixed(reviews: DataFrame, cutoff) -> DataFrame:
+    return attach_fixed_cutoff(reviews, cutoff).where(F.col("is_new")).drop("is_new")
+
+
+def take_while_new(reviews: DataFrame, current: DataFrame | None,
+                   page_cols=("run_id", "page_url"), fixed=None) -> DataFrame:
     """Per page, keep rows positioned before the first row that is not new.
 
     A NULL key counts as not new.  Pages hold a bounded number of reviews, so
     the window partition per page is small; rows of one page are judged
     together, later pages of the same product on their own.
     """
-    marked = attach_cutoff(reviews, current)
+    marked = attach_cutoff(reviews, current) if current is not None else attach_fixed_cutoff(reviews, fixed)
     stop = F.min(F.when(~F.coalesce(F.col("is_new"), F.lit(False)), F.col("pos"))).over(
         Window.partitionBy(*page_cols)
     )

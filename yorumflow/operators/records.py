@@ -67,15 +67,17 @@ def assemble(flow: SourceFlow, rule: str = RULE_NONE, cutoffs: DataFrame | None
     date_rejects = reject_rows(items.where(F.col("date_reject").isNotNull()),
                                flow.source, "page_url", "pos", "date_reject")
     ok = items.where(F.col("date_reject").isNull())
+    # One source, one cutoff: it is read once, like the crawler reads its state.
+    cut = C.cutoff_for(cutoffs, flow.source) if rule != RULE_NONE else None
     if rule == RULE_PARITY:
         if flow.take_while:
-            ok = C.take_while_new(ok, cutoffs, page_cols=PAGE_KEYS)
+            ok = C.take_while_new(ok, None, page_cols=PAGE_KEYS, fixed=cut)
         else:
-            ok = C.newer_than_cutoff(ok, cutoffs)
+            ok = C.newer_than_fixed(ok, cut)
     elif rule == RULE_COMPLETE:
         as_of = captures.select("capture_id", "as_of")
         ok = (
-            C.newer_than_cutoff(ok, cutoffs)
+            C.newer_than_fixed(ok, cut)
             .join(as_of, "capture_id")
             .where(
                 F.col("review_date").isNotNull()
