@@ -17,6 +17,7 @@ partitions of its run id, so a replayed run changes nothing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -125,8 +126,19 @@ class IngestResult:
     flows: dict
 
 
+def in_parallel(tasks: dict) -> dict:
+    """Run independent Spark actions from driver threads; Spark schedules them together."""
+    if len(tasks) <= 1:
+        return {k: f() for k, f in tasks.items()}
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {k: pool.submit(f) for k, f in tasks.items()}
+        return {k: fut.result() for k, fut in futures.items()}
+
+
 def flows_for(inp: Inputs, sources, full: bool) -> dict[str, SourceFlow]:
-    return {s: FLOWS[s](inp, full=full) for s in sources if s in FLOWS}
+    """Build the source flows; their staged tables are independent, so they are built concurrently."""
+    wanted = [s for s in sources if s in FLOWS]
+    return in_parallel({s: (lambda s=s: FLOWS[s](inp, full=full)) for s in wanted})
 
 
 def ingest(tables: CaptureTables, capture_ids=None, sources=SOURCES, rule: str = RULE_PARITY,
@@ -223,14 +235,17 @@ def run_capture(tables: CaptureTables, capture_id: str, paths: RunPaths, sources
     spark = tables.spark
     res = ingest_capture(tables, capture_id, sources=sources, complete=complete, cutoffs=cutoffs)
     staging = scratch_path(spark, "staged-records")
-    res.records.write.mode("overwrite").parquet(staging)
-    staged = conform(spark.read.schema(REVIEW_SCHEMA).parquet(staging))
-
     run_rows = F.lit(capture_id)
-    store.write_run_partition(res.rejects.withColumn("run_id", run_rows), paths.rejects, ["run_id"])
-    store.write_run_partition(res.pending.withColumn("run_id", run_rows), paths.pending, ["run_id"])
-
-    gate = res.completeness.where(F.col("capture_id") == capture_id).select("complete").collect()
+    done = in_parallel({
+        "records": lambda: res.records.write.mode("overwrite").parquet(staging),
+        "rejects": lambda: store.write_run_partition(
+            res.rejects.withColumn("run_id", run_rows), paths.rejects, ["run_id"]),
+        "pending": lambda: store.write_run_partition(
+            res.pending.withColumn("run_id", run_rows), paths.pending, ["run_id"]),
+        "gate": lambda: res.completeness.where(F.col("capture_id") == capture_id).select("complete").collect(),
+    })
+    staged = conform(spark.read.schema(REVIEW_SCHEMA).parquet(staging))
+    gate = done["gate"]
     committed = bool(gate and gate[0]["complete"])
     if committed:
         store.append_reviews(staged, paths.store, run_id=capture_id)

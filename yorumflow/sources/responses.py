@@ -27,14 +27,29 @@ def usable_flag(df: DataFrame):
     return F.when(lenient, F.col("body").isNotNull()).otherwise(F.coalesce(F.col("status") == 200, F.lit(False)))
 
 
+def parse_parallelism(spark) -> int:
+    """Partitions for page-level work: the session's shuffle width, at least one per core."""
+    width = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(width, spark.sparkContext.defaultParallelism)
+
+
+def spread_by_url(responses: DataFrame) -> DataFrame:
+    """Hash-partition attempts by (capture_id, url) into a fixed number of partitions.
+
+    The grouping below reuses this partitioning (no second shuffle), and the
+    fixed width keeps adaptive execution from merging small inputs into one
+    partition, which would run all page parsing in a single Python task.
+    """
+    return responses.repartition(parse_parallelism(responses.sparkSession), "capture_id", "url")
+
+
 def usable_responses(responses: DataFrame) -> UsableResult:
     """Per (capture_id, url): the qualifying attempt with the smallest number.
 
     A qualifying attempt has HTTP 200; for Trendyol review pages it is any
-    attempt with a body.  This is one aggregation keyed by (capture_id, url)
-    (with the URL's source and kind carried as keys): partial aggregation runs before the shuffle, so exact
-    duplicate rows and losing attempts are dropped map-side, and no key can
-    be hot because a URL has only a handful of attempts.
+    attempt with a body.  This is one shuffle keyed by (capture_id, url) (with
+    the URL's source and kind carried as grouping keys) and no key can be hot,
+    because a URL has only a handful of attempts.
     """
     cand = F.when(
         usable_flag(responses),
@@ -42,7 +57,7 @@ def usable_responses(responses: DataFrame) -> UsableResult:
     )
     # source and kind follow from the URL; keeping them as grouping keys lets
     # per-source filters downstream reach the scan below the aggregation.
-    per_url = responses.groupBy("capture_id", "source", "kind", "url").agg(F.min(cand).alias("pick"))
+    per_url = spread_by_url(responses).groupBy("capture_id", "source", "kind", "url").agg(F.min(cand).alias("pick"))
     rows = per_url.where(F.col("pick").isNotNull()).select(
         "capture_id",
         "source",
