@@ -98,8 +98,11 @@ def scan_responses_job(spark, root):
     return scan_responses(spark, f"{root}/responses.parquet").rows
 
 
-def usable_responses_job(spark, root):
-    return usable_responses(CaptureTables(spark, root).responses).rows
+def usable_responses_job(spark, root, rejects_path: str | None = None):
+    """The usable response per captured URL; URLs without one are written as rejects."""
+    res = usable_responses(CaptureTables(spark, root).responses)
+    res.rejects.write.mode("overwrite").parquet(rejects_path or scratch_path(spark, "usable-rejects"))
+    return res.rows
 
 
 def usable_rejects_job(spark, root):
@@ -472,12 +475,16 @@ def capture_completeness_job(spark, root):
 
 def capture_rejects_job(spark, root):
     r = _all_parity(spark, root).rejects
-    return r.select("capture_id", "source", "url", "pos", "reason")
+    return r.select("capture_id", "source", "url", "pos", "reason").distinct()
 
 
-def advance_cutoffs_job(spark, root):
+def advance_cutoffs_job(spark, root, state_path: str | None = None):
+    """Cutoff rows of every committed capture, written to the state table partitioned by run."""
     res = _all_parity(spark, root)
-    return C.advance_cutoffs(res.captures, res.completeness)
+    path = state_path or scratch_path(spark, "cutoff-state")
+    ST.write_run_partition(C.advance_cutoffs(res.captures, res.completeness), path, ["run_id"])
+    from yorumflow.schemas import CUTOFFS_SCHEMA
+    return ST.read_or_empty(spark, path, CUTOFFS_SCHEMA).select("source", "run_id", "cutoff")
 
 
 # ---- store jobs -------------------------------------------------------------------
