@@ -33,16 +33,18 @@ class Workspace:
     """Lazily built, shared pieces of one job over one table folder."""
 
     def __init__(self, spark: SparkSession, root: str, capture_ids=None, finished_only: bool = False,
-                 full: bool = False):
+                 full: bool = False, sources=None):
         self.spark = spark
         self.tables = CaptureTables(spark, root)
         self.capture_ids = capture_ids
         self.finished_only = finished_only
         self.full = full
+        self.sources = list(sources) if sources is not None else None
 
     @cached_property
     def _inputs(self):
-        return I.make_inputs(self.tables, self.capture_ids, self.finished_only)
+        # Only the chosen sources' responses are read and parsed.
+        return I.make_inputs(self.tables, self.capture_ids, self.finished_only, sources=self.sources)
 
     @property
     def inputs(self) -> Inputs:
@@ -181,49 +183,49 @@ def extract_fields(spark, root):
 # ---- listings, products and plans ----------------------------------------
 
 def hepsiburada_products(spark, root):
-    ws = Workspace(spark, root)
+    ws = Workspace(spark, root, sources=["HepsiBurada"])
     return HB.products(HB.listing_pages(ws.inputs)).drop("variant_list")
 
 
 def hepsiburada_variants(spark, root):
-    return Workspace(spark, root).flow("HepsiBurada").parts["variants"]
+    return Workspace(spark, root, sources=["HepsiBurada"]).flow("HepsiBurada").parts["variants"]
 
 
 def hepsiburada_listing_plan(spark, root):
-    return Workspace(spark, root).flow("HepsiBurada").parts["listing_plan"]
+    return Workspace(spark, root, sources=["HepsiBurada"]).flow("HepsiBurada").parts["listing_plan"]
 
 
 def hepsiburada_review_plan(spark, root):
-    p = Workspace(spark, root).flow("HepsiBurada").parts["review_plan"]
+    p = Workspace(spark, root, sources=["HepsiBurada"]).flow("HepsiBurada").parts["review_plan"]
     return p.select("capture_id", "listing_page", "product_pos", "variant_pos", "offset", "url")
 
 
 def amazon_listing_walk(spark, root):
-    return Workspace(spark, root).flow("Amazon").parts["listing_walk"]
+    return Workspace(spark, root, sources=["Amazon"]).flow("Amazon").parts["listing_walk"]
 
 
 def amazon_products(spark, root):
-    return Workspace(spark, root).flow("Amazon").parts["products"]
+    return Workspace(spark, root, sources=["Amazon"]).flow("Amazon").parts["products"]
 
 
 def amazon_review_links(spark, root):
-    return Workspace(spark, root).flow("Amazon").parts["review_links"]
+    return Workspace(spark, root, sources=["Amazon"]).flow("Amazon").parts["review_links"]
 
 
 def amazon_review_walk(spark, root):
-    return Workspace(spark, root).flow("Amazon").parts["review_walk"]
+    return Workspace(spark, root, sources=["Amazon"]).flow("Amazon").parts["review_walk"]
 
 
 def n11_products(spark, root):
-    return Workspace(spark, root).flow("N11").parts["products"]
+    return Workspace(spark, root, sources=["N11"]).flow("N11").parts["products"]
 
 
 def n11_product_ids(spark, root):
-    return Workspace(spark, root).flow("N11").parts["product_ids"]
+    return Workspace(spark, root, sources=["N11"]).flow("N11").parts["product_ids"]
 
 
 def n11_review_plan(spark, root):
-    return Workspace(spark, root).flow("N11").parts["review_plan"]
+    return Workspace(spark, root, sources=["N11"]).flow("N11").parts["review_plan"]
 
 
 def trendyol_listing_plan(spark, root):
@@ -232,16 +234,16 @@ def trendyol_listing_plan(spark, root):
 
 
 def trendyol_products(spark, root):
-    return Workspace(spark, root).flow("Trendyol").parts["products"]
+    return Workspace(spark, root, sources=["Trendyol"]).flow("Trendyol").parts["products"]
 
 
 def trendyol_review_keys(spark, root):
-    k = Workspace(spark, root).flow("Trendyol").parts["review_keys"]
+    k = Workspace(spark, root, sources=["Trendyol"]).flow("Trendyol").parts["review_keys"]
     return k.select("capture_id", "listing_page", "product_pos", "content_id", "merchant_id", "review_url_page0")
 
 
 def trendyol_review_plan(spark, root, full: bool = False):
-    return Workspace(spark, root, full=full).flow("Trendyol").parts["review_plan"]
+    return Workspace(spark, root, full=full, sources=["Trendyol"]).flow("Trendyol").parts["review_plan"]
 
 
 def ok_payloads_job(spark, root):
@@ -257,24 +259,24 @@ def ok_payloads_job(spark, root):
 # ---- review records --------------------------------------------------------
 
 def hepsiburada_reviews(spark, root):
-    return Workspace(spark, root).reviews("HepsiBurada")
+    return Workspace(spark, root, sources=["HepsiBurada"]).reviews("HepsiBurada")
 
 
 def amazon_reviews(spark, root):
-    return Workspace(spark, root).reviews("Amazon")
+    return Workspace(spark, root, sources=["Amazon"]).reviews("Amazon")
 
 
 def n11_reviews(spark, root):
-    return Workspace(spark, root).reviews("N11")
+    return Workspace(spark, root, sources=["N11"]).reviews("N11")
 
 
 def trendyol_reviews(spark, root):
-    return Workspace(spark, root).reviews("Trendyol")
+    return Workspace(spark, root, sources=["Trendyol"]).reviews("Trendyol")
 
 
 def iso_day_dates(spark, root):
     """Day keys of every entry of every usable HepsiBurada review page."""
-    ws = Workspace(spark, root)
+    ws = Workspace(spark, root, sources=["HepsiBurada"])
     pages = ws.inputs.docs("HepsiBurada", "reviews")
     entries = HB.review_entries(pages, ws.inputs.captures)
     key, day = D.iso_day(F.col("e.createdAt"))
@@ -285,7 +287,7 @@ def iso_day_dates(spark, root):
 
 def turkish_dates(spark, root):
     """Day keys of every review block of every usable Amazon review page."""
-    ws = Workspace(spark, root)
+    ws = Workspace(spark, root, sources=["Amazon"])
     pages = ws.inputs.docs("Amazon", "reviews")
     b = pages.select("capture_id", F.col("url").alias("page_url"), F.posexplode("doc.blocks").alias("pos", "b"))
     key, day = D.turkish_date(F.col("b.date"))
@@ -295,7 +297,7 @@ def turkish_dates(spark, root):
 
 def dayfirst_dates(spark, root):
     """Day keys of dated comment items of every usable N11 review page; bad dates left out."""
-    ws = Workspace(spark, root)
+    ws = Workspace(spark, root, sources=["N11"])
     pages = ws.inputs.docs("N11", "reviews")
     it = pages.select("capture_id", F.col("url").alias("page_url"), F.posexplode("doc.items").alias("pos", "it")) \
         .where(F.col("it.has_date"))
@@ -306,7 +308,7 @@ def dayfirst_dates(spark, root):
 
 def iso_timestamps(spark, root):
     """Keys of every review on Trendyol pages with in-body status 200; zoned or bad values left out."""
-    ws = Workspace(spark, root)
+    ws = Workspace(spark, root, sources=["Trendyol"])
     pages = TY.ok_payloads(ws.inputs.docs("Trendyol", "reviews"))
     c = pages.select("capture_id", F.col("url").alias("page_url"),
                      F.posexplode("doc.result.productReviews.content").alias("pos", "c"))
@@ -322,7 +324,7 @@ def _hb_entries(ws: Workspace) -> DataFrame:
 
 
 def buyer_profiles(spark, root):
-    ws = Workspace(spark, root)
+    ws = Workspace(spark, root, sources=["HepsiBurada"])
     e = F.col("e")
     return _hb_entries(ws).select(
         "capture_id", "page_url", F.col("pos").cast("int"),
@@ -330,7 +332,7 @@ def buyer_profiles(spark, root):
 
 
 def vote_counts(spark, root):
-    ws = Workspace(spark, root)
+    ws = Workspace(spark, root, sources=["HepsiBurada"])
     e = F.col("e")
     return _hb_entries(ws).select(
         "capture_id", "page_url", F.col("pos").cast("int"),
@@ -391,7 +393,7 @@ def attach_pages_job(spark, root):
 
 def attach_product_job(spark, root):
     """Trendyol: listing product fields attached to every review of the pages it planned."""
-    ws = Workspace(spark, root)
+    ws = Workspace(spark, root, sources=["Trendyol"])
     f = ws.flow("Trendyol")
     plan = f.parts["review_plan"]
     prods = f.parts["products"]
