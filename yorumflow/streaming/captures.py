@@ -3,7 +3,7 @@
 The capture manifest is read with Structured Streaming.  Each micro-batch is
 handled in ``foreachBatch``: announced-twice captures count once, unfinished
 ones wait, and the rest run one by one per source in (as_of, capture_id)
-order.  A capture's cutoff is the last committed cutoff of its source among
+order, the sources side by side.  A capture's cutoff is the last committed cutoff of its source among
 captures ordered before it (its own row is ignored, so a replay after a crash
 sees the same cutoff), else the recorded state.  The stream checkpoint keeps
 the manifest offsets; the store, cutoff state, rejects, pending pages and
@@ -68,15 +68,24 @@ def process_batch(spark: SparkSession, tables: CaptureTables, paths: StreamPaths
         .dropDuplicates(["capture_id"]).select("capture_id", "source", "as_of")
         .orderBy("source", "as_of", "capture_id").collect()
     )
+    by_source: dict = {}
     for cap in todo:
-        cuts = current_cutoffs(spark, tables, paths.run.state, cap.source, cap.as_of, cap.capture_id)
-        outcome = I.run_capture(tables, cap.capture_id, paths.run, sources=sources, cutoffs=cuts)
-        if outcome.committed:
-            n_rows = outcome.records.count()
-            n_rej = ST.read_or_empty(spark, paths.run.rejects, "capture_id string, run_id string") \
-                .where(F.col("run_id") == cap.capture_id).count()
-            row = spark.createDataFrame([(cap.source, cap.as_of, cap.capture_id, n_rows, n_rej)], COUNTS_SCHEMA)
-            ST.write_run_partition(row, paths.counts, ["run_id"])
+        by_source.setdefault(cap.source, []).append(cap)
+
+    def run_source(caps):
+        # Within a source each capture's cutoff depends on the previous one.
+        for cap in caps:
+            cuts = current_cutoffs(spark, tables, paths.run.state, cap.source, cap.as_of, cap.capture_id)
+            outcome = I.run_capture(tables, cap.capture_id, paths.run, sources=sources, cutoffs=cuts)
+            if outcome.committed:
+                n_rows = outcome.records.count()
+                n_rej = ST.read_or_empty(spark, paths.run.rejects, "capture_id string, run_id string") \
+                    .where(F.col("run_id") == cap.capture_id).count()
+                row = spark.createDataFrame([(cap.source, cap.as_of, cap.capture_id, n_rows, n_rej)], COUNTS_SCHEMA)
+                ST.write_run_partition(row, paths.counts, ["run_id"])
+
+    # Sources are independent of each other, so their sequences run side by side.
+    I.in_parallel({src: (lambda caps=caps: run_source(caps)) for src, caps in by_source.items()})
 
 
 def run_capture_stream(spark: SparkSession, tables: CaptureTables, manifest_path: str, paths: StreamPaths,
