@@ -105,7 +105,7 @@ def brute_force(root, capture_id, cutoff, listing_url, review_url):
     return sorted(map(repr, out))
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_hepsiburada_matches_brute_force(spark, data_dir, scale):
     root = f"{data_dir}/{scale}"
     t = CaptureTables(spark, root)
