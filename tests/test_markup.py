@@ -1,4 +1,7 @@
-"""Element tree rules: matching, recovery from broken markup, text and modes."""
+"""Element tree rules: matching, recovery from broken markup, text and modes.
+
+All pages here are small made-up snippets, written for the test.
+"""
 
 from yorumflow.functions import markup as M
 

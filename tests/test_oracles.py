@@ -1,4 +1,4 @@
-"""Queries compared with their reference SQL, run by DuckDB over the same tables."""
+"""Queries compared with SQL stating the same result, run by DuckDB over the same tables."""
 
 import math
 

@@ -35,6 +35,7 @@ def test_missing_store_is_empty(spark):
 
 
 def test_export_round_trip_keeps_quotes_newlines_null_and_empty(spark):
+    # Made-up comment texts for the test, chosen for quoting and NULL handling.
     texts = ['say "hi"', "two\nlines", "", None, "şekerli, ılık"]
     store = _reviews(spark, "r1", texts)
     path = tempfile.mkdtemp(prefix="export-") + "/out"
