@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yorumflow.functions import dates as D
-from yorumflow.operators import amazon, cutoff as C, hepsiburada as HB, n11, trendyol as TY
+from yorumflow.operators import amazon, cutoff as C, hepsiburada as HB, trendyol as TY
 from yorumflow.operators.inputs import Inputs
 from yorumflow.operators.parsed import parse_usable
-from yorumflow.operators.records import RULE_COMPLETE, RULE_NONE, RULE_PARITY, assemble
+from yorumflow.operators.records import RULE_NONE, RULE_PARITY, assemble
 from yorumflow.plans import ingest as I
 from yorumflow.plans import monitoring as M
 from yorumflow.plans import store_analytics as A
@@ -107,10 +107,6 @@ def usable_responses_job(spark, root, rejects_path: str | None = None):
     return res.rows
 
 
-def usable_rejects_job(spark, root):
-    return usable_responses(CaptureTables(spark, root).responses).rejects
-
-
 def decode_json_pages(spark, root):
     """Decode status of every usable JSON page of the two JSON marketplaces."""
     t = CaptureTables(spark, root)
@@ -410,15 +406,6 @@ def attach_product_job(spark, root):
 
 # ---- ingest jobs --------------------------------------------------------------
 
-def _ingest_first(spark, root, source: str, complete: bool = False) -> DataFrame:
-    t = CaptureTables(spark, root)
-    cid = first_capture_id(t, source)
-    if cid is None:
-        return spark.createDataFrame([], REVIEW_SCHEMA)
-    res = I.ingest_capture(t, cid, complete=complete)
-    return res.records
-
-
 def run_first(spark, root, source: str, complete: bool = False) -> DataFrame:
     """Run (and commit when complete) the earliest capture of a source into a scratch store."""
     t = CaptureTables(spark, root)
