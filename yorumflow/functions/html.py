@@ -72,3 +72,28 @@ def page_text(body: Column) -> Column:
     inside the Python worker; empty bodies give empty text, NULL gives NULL.
     """
     return _page_text_udf(body)
+
+
+def explode_elements(pages: DataFrame, tag: str, attr: str | None = None, value: str | None = None,
+                     out_attr: str | None = None, keep=("capture_id", "url")) -> DataFrame:
+    """One row per element matching the selector, in document order per page.
+
+    Returns ``keep`` columns, ``elem_pos`` (0-based), the element's text and
+    the value of ``out_attr`` (NULL when absent).
+    """
+    spec = [("els", (tag, attr, value), "all_text", None), ("attrs", (tag, attr, value), "all_attr", out_attr)]
+    parsed = parse_pages(pages, spec, keep=keep)
+    pairs = F.arrays_zip(F.col("doc.els").alias("text"), F.col("doc.attrs").alias("attr"))
+    return parsed.select(*keep, F.posexplode(pairs).alias("elem_pos", "e")).select(
+        *keep, F.col("elem_pos").cast("int"), F.col("e.text").alias("text"), F.col("e.attr").alias("attr"))
+
+
+def extract_fields(pages: DataFrame, fields, keep=("capture_id", "url")) -> DataFrame:
+    """One row per page with one column per field, each read by selector and mode in one parse."""
+    parsed = parse_pages(pages, fields, keep=keep)
+    return parsed.select(*keep, *[F.col(f"doc.{name}").alias(name) for name, _, _, _ in fields])
+
+
+def page_texts(pages: DataFrame, keep=("capture_id", "url", "attempt")) -> DataFrame:
+    """Plain text of every page with a body, markup removed and entities decoded."""
+    return pages.where(F.col("body").isNotNull()).select(*keep, page_text(F.col("body")).alias("text"))

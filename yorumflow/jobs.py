@@ -131,9 +131,9 @@ def decode_json_pages(spark, root):
 
 def page_text_job(spark, root):
     """Plain text of every captured body (markup removed, entities decoded)."""
-    from yorumflow.functions.html import page_text
+    from yorumflow.functions.html import page_texts
     r = spark.read.schema("capture_id string, url string, attempt int, body string").parquet(f"{root}/responses.parquet")
-    return r.where(F.col("body").isNotNull()).select("capture_id", "url", "attempt", page_text(F.col("body")).alias("text"))
+    return page_texts(r)
 
 
 # Selector used by the registered element-explosion job: N11 review items.
@@ -143,20 +143,15 @@ EXPLODE_SELECTOR = ("li", "class", "comment", "class")
 def explode_elements(spark, root, tag=EXPLODE_SELECTOR[0], attr=EXPLODE_SELECTOR[1],
                      value=EXPLODE_SELECTOR[2], out_attr=EXPLODE_SELECTOR[3]):
     """One row per matching element of every usable HTML page: position, text, one attribute."""
-    from yorumflow.functions.html import parse_pages
+    from yorumflow.functions import html as H
     t = CaptureTables(spark, root)
     pages = usable_responses(t.responses).rows.where(F.col("source").isin("Amazon", "N11"))
-    spec = [("els", (tag, attr, value), "all_text", None), ("attrs", (tag, attr, value), "all_attr", out_attr)]
-    parsed = parse_pages(pages, spec)
-    return parsed.select(
-        "capture_id", "url",
-        F.posexplode(F.arrays_zip(F.col("doc.els").alias("text"), F.col("doc.attrs").alias("attr"))).alias("elem_pos", "e"),
-    ).select("capture_id", "url", F.col("elem_pos").cast("int"), F.col("e.text").alias("text"), F.col("e.attr").alias("attr"))
+    return H.explode_elements(pages, tag, attr, value, out_attr)
 
 
 def extract_fields(spark, root):
     """Page-level fields of every usable Amazon review page, read in one pass."""
-    from yorumflow.functions.html import parse_pages
+    from yorumflow.functions.html import extract_fields as extract
     t = CaptureTables(spark, root)
     pages = usable_responses(t.responses).rows.where((F.col("source") == "Amazon") & (F.col("kind") == "reviews"))
     spec = [
@@ -166,13 +161,11 @@ def extract_fields(spark, root):
         ("is_last", ("li", "class", "a-disabled a-last"), "exists", None),
         ("n_blocks", ("div", "class", "a-section celwidget"), "count", None),
     ]
-    parsed = parse_pages(pages, spec)
-    return parsed.select(
+    return extract(pages, spec).select(
         "capture_id", "url",
-        amazon.required_text(F.col("doc.total_rating")).alias("total_rating"),
-        amazon.required_text(F.col("doc.product_title")).alias("product_title"),
-        F.col("doc.has_bar").alias("has_bar"), F.col("doc.is_last").alias("is_last"),
-        F.col("doc.n_blocks").alias("n_blocks"),
+        amazon.required_text(F.col("total_rating")).alias("total_rating"),
+        amazon.required_text(F.col("product_title")).alias("product_title"),
+        "has_bar", "is_last", "n_blocks",
     )
 
 
@@ -497,9 +490,7 @@ def append_reviews_job(spark, root):
 
 def count_reviews(spark, root):
     t = CaptureTables(spark, root)
-    counts = t.review_store.groupBy("source").agg(F.count(F.lit(1)).alias("n_reviews"))
-    return t.sources.select("source").distinct().join(counts, "source", "left").select(
-        "source", F.coalesce(F.col("n_reviews"), F.lit(0).cast("long")).alias("n_reviews"))
+    return A.count_reviews(t.review_store, t.sources)
 
 
 def export_reviews_job(spark, root, source: str = "HepsiBurada"):

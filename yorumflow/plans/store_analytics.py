@@ -50,6 +50,13 @@ def typed_verified(source: Column, verification: Column) -> Column:
     return F.when(source == "Amazon", amazon).otherwise(plain)
 
 
+def count_reviews(store: DataFrame, sources: DataFrame) -> DataFrame:
+    """Stored rows per configured source (duplicates included), zero for a source with none."""
+    counts = store.groupBy("source").agg(F.count(F.lit(1)).alias("n_reviews"))
+    return sources.select("source").distinct().join(counts, "source", "left").select(
+        "source", F.coalesce(F.col("n_reviews"), F.lit(0).cast("long")).alias("n_reviews"))
+
+
 def typed_reviews(store: DataFrame) -> DataFrame:
     """One row per stored row with typed rating, likes, verified flag and day."""
     s = F.col("source")
