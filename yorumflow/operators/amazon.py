@@ -9,7 +9,7 @@ from yorumflow.functions.dates import turkish_date
 from yorumflow.operators.inputs import Inputs, attach_pages
 from yorumflow.operators.pages import page_number, planned_rows, walk
 from yorumflow.operators.records import SourceFlow, reject_rows
-from yorumflow.schemas import NA, NE
+from yorumflow.schemas import NE
 from yorumflow.session import materialize
 
 SOURCE = "Amazon"
@@ -114,13 +114,13 @@ def review_items(parsed: DataFrame, kept: DataFrame) -> tuple[DataFrame, DataFra
         F.coalesce(b["date"], F.lit(NE)).alias("date"),
         F.coalesce(b["comment"], F.lit(NE)).alias("comment"),
         F.coalesce(b["votesLike"], F.lit(NE)).alias("votesLike"),
-        F.lit(NA).alias("votesDislike"),
+        F.lit(None).cast("string").alias("votesDislike"),
         F.coalesce(b["rating"], F.lit(NE)).alias("rating"),
-        F.lit(NA).alias("buyerAge"),
-        F.lit(NA).alias("seller"),
+        F.lit(None).cast("string").alias("buyerAge"),
+        F.lit(None).cast("string").alias("seller"),
         F.coalesce(b["verification"], F.lit(NE)).alias("verification"),
         F.when(b["color"].isNull(), F.lit(NE)).otherwise(F.substring(b["color"], 7, 1 << 30)).alias("color"),
-        F.lit(NA).alias("buyerLocation"),
+        F.lit(None).cast("string").alias("buyerLocation"),
         required_text(F.col("total_rating")).alias("totalRating"),
         F.col("page_url").alias("productURL"),
         b["date"].alias("raw_date"),

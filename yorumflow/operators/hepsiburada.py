@@ -9,7 +9,7 @@ from yorumflow.functions.dates import iso_day
 from yorumflow.operators.inputs import Inputs, attach_pages
 from yorumflow.operators.pages import int_range, page_number, planned_rows
 from yorumflow.operators.records import SourceFlow, reject_rows
-from yorumflow.schemas import NA, NE
+from yorumflow.schemas import NE
 from yorumflow.session import materialize
 
 SOURCE = "HepsiBurada"
@@ -138,7 +138,7 @@ def review_items(entries: DataFrame) -> DataFrame:
     return entries.select(
         "capture_id", "page_url", "pos",
         e["product"]["name"].alias("productTitle"),
-        F.lit(NA).alias("commentTitle"),
+        F.lit(None).cast("string").alias("commentTitle"),
         buyer_name(e).alias("buyerName"),
         F.substring(e["createdAt"], 1, 10).alias("date"),
         F.when(e["contentType"] == 1, e["review"]["content"]).otherwise(F.lit(NE)).alias("comment"),

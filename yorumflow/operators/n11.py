@@ -9,7 +9,7 @@ from yorumflow.functions.dates import dayfirst_date
 from yorumflow.operators.inputs import Inputs, attach_pages
 from yorumflow.operators.pages import int_range, planned_rows
 from yorumflow.operators.records import SourceFlow, reject_rows
-from yorumflow.schemas import NA, NE
+from yorumflow.schemas import NE
 from yorumflow.session import materialize
 
 SOURCE = "N11"
@@ -82,14 +82,14 @@ def review_items(parsed: DataFrame, plan: DataFrame) -> DataFrame:
         it["date"].alias("date"),
         F.coalesce(it["comment"], F.lit(NE)).alias("comment"),
         F.coalesce(it["votesLike"], F.lit(NE)).alias("votesLike"),
-        F.lit(NA).alias("votesDislike"),
+        F.lit(None).cast("string").alias("votesDislike"),
         F.array_join(it["rating_classes"], " ").alias("rating"),
-        F.lit(NA).alias("buyerAge"),
-        F.lit(NA).alias("seller"),
-        F.lit(NA).alias("verification"),
-        F.lit(NA).alias("color"),
-        F.lit(NA).alias("buyerLocation"),
-        F.lit(NA).alias("totalRating"),
+        F.lit(None).cast("string").alias("buyerAge"),
+        F.lit(None).cast("string").alias("seller"),
+        F.lit(None).cast("string").alias("verification"),
+        F.lit(None).cast("string").alias("color"),
+        F.lit(None).cast("string").alias("buyerLocation"),
+        F.lit(None).cast("string").alias("totalRating"),
         F.lit(None).cast("string").alias("productURL"),
         it["date"].alias("raw_date"),
         key.alias("date_key"),

@@ -23,10 +23,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yorumflow.operators import cutoff as C
-from yorumflow.schemas import RECORD_COLUMNS, REVIEW_SCHEMA
+from yorumflow.schemas import NA, RECORD_COLUMNS, REVIEW_SCHEMA
 
 PAGE_KEYS = ["capture_id", "page_url"]
 
+# Record fields each source never provides; they are written as the n/a marker.
+NEVER_PROVIDED = {
+    "HepsiBurada": ("commentTitle",),
+    "Amazon": ("votesDislike", "buyerAge", "seller", "buyerLocation"),
+    "N11": ("votesDislike", "buyerAge", "seller", "verification", "color", "buyerLocation", "totalRating"),
+    "Trendyol": ("votesDislike", "buyerAge", "color", "buyerLocation", "totalRating"),
+}
+
+
+def fill_markers(df: DataFrame, source: str) -> DataFrame:
+    """Write the n/a marker into the fields ``source`` never provides."""
+    for c in NEVER_PROVIDED.get(source, ()):
+        df = df.withColumn(c, F.lit(NA))
+    return df
+
 # How an ingest run decides which reviews are new.
 RULE_NONE = "none"          # no cutoff filtering
 RULE_PARITY = "parity"      # the source's crawler rule
@@ -105,7 +120,7 @@ def assemble(flow: SourceFlow, rule: str = RULE_NONE, cutoffs: DataFrame | None
         "date_key",
         "review_date",
     )
-    return conform(records), date_rejects.unionByName(field_rejects)
+    return conform(fill_markers(records, flow.source)), date_rejects.unionByName(field_rejects)
 
 
 def conform(df: DataFrame) -> DataFrame:

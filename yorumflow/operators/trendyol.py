@@ -9,7 +9,6 @@ from yorumflow.functions.dates import iso_timestamp
 from yorumflow.operators.inputs import Inputs, attach_pages
 from yorumflow.operators.pages import int_range, page_number, planned_rows
 from yorumflow.operators.records import SourceFlow, reject_rows
-from yorumflow.schemas import NA
 from yorumflow.session import materialize
 
 SOURCE = "Trendyol"
@@ -127,14 +126,14 @@ def review_items(pages: DataFrame) -> DataFrame:
         c["commentDateISOtype"].alias("date"),
         c["comment"].alias("comment"),
         c["reviewLikeCount"].alias("votesLike"),
-        F.lit(NA).alias("votesDislike"),
+        F.lit(None).cast("string").alias("votesDislike"),
         c["rate"].alias("rating"),
-        F.lit(NA).alias("buyerAge"),
+        F.lit(None).cast("string").alias("buyerAge"),
         c["sellerName"].alias("seller"),
         c["trusted"].alias("verification"),
-        F.lit(NA).alias("color"),
-        F.lit(NA).alias("buyerLocation"),
-        F.lit(NA).alias("totalRating"),
+        F.lit(None).cast("string").alias("color"),
+        F.lit(None).cast("string").alias("buyerLocation"),
+        F.lit(None).cast("string").alias("totalRating"),
         F.lit(None).cast("string").alias("productURL"),
         c["commentDateISOtype"].alias("raw_date"),
         key.alias("date_key"),
