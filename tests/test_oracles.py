@@ -11,6 +11,8 @@ from yorumflow.plans import monitoring as M
 from yorumflow.plans import store_analytics as A
 from yorumflow.sources.responses import USABLE_RESPONSES_SQL
 
+SCALE = "sf0.01"
+
 TABLES = ("responses", "captures", "searches", "cutoffs", "sources", "review_store")
 
 CASES = {
@@ -22,6 +24,10 @@ CASES = {
     "daily_review_volume": (jobs.daily_review_volume, A.DAILY_REVIEW_VOLUME_SQL),
     "seller_rating_summary": (jobs.seller_rating_summary, A.SELLER_RATING_SUMMARY_SQL),
     "rating_by_color": (jobs.rating_by_color, A.RATING_BY_COLOR_SQL),
+    "product_rating_summary": (jobs.product_rating_summary, A.PRODUCT_RATING_SUMMARY_SQL),
+    "review_length_stats": (jobs.review_length_stats, A.REVIEW_LENGTH_STATS_SQL),
+    "buyer_age_bands": (jobs.buyer_age_bands, A.BUYER_AGE_BANDS_SQL),
+    "top_products_by_reviews": (jobs.top_products_by_reviews, A.TOP_PRODUCTS_BY_REVIEWS_SQL),
     "fetch_health": (jobs.fetch_health, M.FETCH_HEALTH_SQL),
     "late_responses": (jobs.late_responses, M.LATE_RESPONSES_SQL),
 }
@@ -41,14 +47,14 @@ def _rows(rows):
 def duck(data_dir):
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/sf0.01/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{SCALE}/{t}.parquet')")
     return con
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_sql(spark, duck, data_dir, name):
     fn, sql = CASES[name]
-    df = fn(spark, f"{data_dir}/sf0.01")
+    df = fn(spark, f"{data_dir}/{SCALE}")
     got = _rows(df.collect())
     rel = duck.sql(sql)
     want = _rows(rel.fetchall())

@@ -322,3 +322,46 @@ SELECT source, split_part(productURL, '&pageNumber=', 1) AS product_key, color,
        CAST(count(*) AS BIGINT) AS n_reviews, avg(rating_value) AS avg_rating
 FROM t WHERE color IS NOT NULL AND color NOT IN ('n/a', 'NE', '') GROUP BY ALL
 """
+
+PRODUCT_RATING_SUMMARY_SQL = _DISTINCT_SQL + """
+SELECT source, split_part(productURL, '&pageNumber=', 1) AS product_key,
+       CAST(count(*) AS BIGINT) AS n_reviews, CAST(count(rating_value) AS BIGINT) AS n_rated,
+       avg(rating_value) AS avg_rating,
+       CAST(sum(CASE WHEN round(rating_value) = 1 THEN 1 ELSE 0 END) AS BIGINT) AS n_1,
+       CAST(sum(CASE WHEN round(rating_value) = 2 THEN 1 ELSE 0 END) AS BIGINT) AS n_2,
+       CAST(sum(CASE WHEN round(rating_value) = 3 THEN 1 ELSE 0 END) AS BIGINT) AS n_3,
+       CAST(sum(CASE WHEN round(rating_value) = 4 THEN 1 ELSE 0 END) AS BIGINT) AS n_4,
+       CAST(sum(CASE WHEN round(rating_value) = 5 THEN 1 ELSE 0 END) AS BIGINT) AS n_5,
+       max(review_day) AS last_day
+FROM t GROUP BY ALL
+"""
+
+REVIEW_LENGTH_STATS_SQL = _DISTINCT_SQL + """
+, l AS (SELECT *, CASE WHEN comment IS NOT NULL AND comment <> 'NE' THEN length(comment) END AS len FROM t)
+SELECT source, CAST(round(rating_value) AS INTEGER) AS stars, CAST(count(*) AS BIGINT) AS n_reviews,
+       CAST(sum(CASE WHEN len IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS n_missing,
+       CAST(sum(CASE WHEN len = 0 THEN 1 ELSE 0 END) AS BIGINT) AS n_empty,
+       avg(len) AS avg_len, CAST(max(len) AS INTEGER) AS max_len
+FROM l GROUP BY ALL
+"""
+
+BUYER_AGE_BANDS_SQL = _DISTINCT_SQL + """
+SELECT source, CAST(floor(CAST(buyerAge AS INTEGER) / 10) * 10 AS INTEGER) AS band,
+       CAST(count(*) AS BIGINT) AS n_reviews, avg(rating_value) AS avg_rating
+FROM t WHERE regexp_full_match(buyerAge, '-?[0-9]+') GROUP BY ALL
+"""
+
+TOP_PRODUCTS_BY_REVIEWS_SQL = f"""
+WITH d AS (SELECT source, {_RECORD_LIST} FROM review_store GROUP BY source, {_RECORD_LIST}),
+c AS (SELECT source, split_part(productURL, '&pageNumber=', 1) AS product_key, count(*) AS n_reviews
+      FROM d GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY source ORDER BY n_reviews DESC, product_key) AS rank FROM c),
+w AS (SELECT source, split_part(productURL, '&pageNumber=', 1) AS product_key, productTitle, written_at,
+             max(written_at) OVER (PARTITION BY source, split_part(productURL, '&pageNumber=', 1)) AS last_w
+      FROM review_store),
+ti AS (SELECT source, product_key, min(productTitle) AS productTitle FROM w
+       WHERE written_at = last_w OR (written_at IS NULL AND last_w IS NULL) GROUP BY ALL)
+SELECT r.source, CAST(r.rank AS INTEGER) AS rank, r.product_key, ti.productTitle, CAST(r.n_reviews AS BIGINT) AS n_reviews
+FROM r LEFT JOIN ti ON r.source = ti.source AND r.product_key = ti.product_key
+WHERE r.rank <= 10
+"""
