@@ -28,6 +28,10 @@ CASES = {
     "review_length_stats": (jobs.review_length_stats, A.REVIEW_LENGTH_STATS_SQL),
     "buyer_age_bands": (jobs.buyer_age_bands, A.BUYER_AGE_BANDS_SQL),
     "top_products_by_reviews": (jobs.top_products_by_reviews, A.TOP_PRODUCTS_BY_REVIEWS_SQL),
+    "typed_reviews": (jobs.typed_reviews, A.TYPED_REVIEWS_SQL),
+    "verified_share_by_product": (jobs.verified_share_by_product, A.VERIFIED_SHARE_BY_PRODUCT_SQL),
+    "buyer_location_counts": (jobs.buyer_location_counts, A.BUYER_LOCATION_COUNTS_SQL),
+    "repeat_buyers": (jobs.repeat_buyers, A.REPEAT_BUYERS_SQL),
     "fetch_health": (jobs.fetch_health, M.FETCH_HEALTH_SQL),
     "late_responses": (jobs.late_responses, M.LATE_RESPONSES_SQL),
 }

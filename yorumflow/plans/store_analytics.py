@@ -365,3 +365,45 @@ SELECT r.source, CAST(r.rank AS INTEGER) AS rank, r.product_key, ti.productTitle
 FROM r LEFT JOIN ti ON r.source = ti.source AND r.product_key = ti.product_key
 WHERE r.rank <= 10
 """
+
+_TYPED_VERIFIED_SQL = """CASE
+    WHEN source = 'Amazon' THEN (CASE WHEN verification = 'NE' THEN false WHEN verification = 'n/a' THEN NULL
+                                      WHEN verification IS NOT NULL THEN true END)
+    ELSE (CASE WHEN lower(verification) = 'true' THEN true WHEN lower(verification) = 'false' THEN false END) END"""
+
+_TYPED_LIKES_SQL = """CASE WHEN source = 'Amazon' AND votesLike = 'NE' THEN 0
+    ELSE TRY_CAST(regexp_extract(votesLike, '^\\s*(\\d+)', 1) AS INTEGER) END"""
+
+TYPED_REVIEWS_SQL = f"""
+SELECT source, run_id, page_url, pos, productTitle, {_TYPED_RATING_SQL} AS rating,
+       {_TYPED_LIKES_SQL} AS likes, {_TYPED_VERIFIED_SQL} AS verified, review_date AS review_day
+FROM review_store
+"""
+
+VERIFIED_SHARE_BY_PRODUCT_SQL = _DISTINCT_SQL + f"""
+, v AS (SELECT *, {_TYPED_VERIFIED_SQL} AS ver FROM t)
+SELECT source, split_part(productURL, '&pageNumber=', 1) AS product_key,
+       CAST(sum(CASE WHEN ver THEN 1 ELSE 0 END) AS BIGINT) AS n_verified,
+       CAST(sum(CASE WHEN NOT ver THEN 1 ELSE 0 END) AS BIGINT) AS n_unverified,
+       sum(CASE WHEN ver THEN 1 ELSE 0 END) / count(*) AS verified_share,
+       avg(CASE WHEN ver THEN rating_value END) AS avg_verified,
+       avg(CASE WHEN NOT ver THEN rating_value END) AS avg_unverified
+FROM v WHERE ver IS NOT NULL GROUP BY ALL
+"""
+
+BUYER_LOCATION_COUNTS_SQL = _DISTINCT_SQL + """
+, c AS (SELECT *, lower(replace(replace(regexp_replace(buyerLocation, '^\\s+|\\s+$', '', 'g'), 'İ', 'i'), 'I', 'ı'))
+                  AS city
+        FROM t WHERE buyerLocation IS NOT NULL AND buyerLocation NOT IN ('n/a', 'NE', ''))
+SELECT source, city, CAST(count(*) AS BIGINT) AS n_reviews, avg(rating_value) AS avg_rating
+FROM c WHERE city <> '' GROUP BY ALL
+"""
+
+REPEAT_BUYERS_SQL = _DISTINCT_SQL + """
+, b AS (SELECT *, regexp_replace(buyerName, '^\\s+|\\s+$', '', 'g') AS buyer,
+               split_part(productURL, '&pageNumber=', 1) AS product_key FROM t)
+SELECT source, buyer, CAST(count(DISTINCT product_key) AS BIGINT) AS n_products,
+       CAST(count(*) AS BIGINT) AS n_reviews, avg(rating_value) AS avg_rating
+FROM b WHERE buyer IS NOT NULL AND buyer NOT IN ('n/a', 'NE', '')
+GROUP BY ALL HAVING count(DISTINCT product_key) >= 2
+"""
