@@ -9,13 +9,21 @@ from yorumflow import jobs
 from yorumflow.operators.cutoff import LOAD_CUTOFFS_SQL
 from yorumflow.plans import monitoring as M
 from yorumflow.plans import store_analytics as A
+from yorumflow.operators.trendyol import TRENDYOL_LISTING_PLAN_SQL
 from yorumflow.sources.responses import USABLE_RESPONSES_SQL
+from yorumflow.sources.store import EXPORT_HEPSIBURADA_SQL, OPEN_STORE_SQL
+from yorumflow.sources.tables import SCAN_RESPONSES_SQL
 
 SCALE = "sf0.01"
 
 TABLES = ("responses", "captures", "searches", "cutoffs", "sources", "review_store")
 
 CASES = {
+    "scan_responses": (jobs.scan_responses_job, SCAN_RESPONSES_SQL),
+    "open_store": (jobs.open_store_job, OPEN_STORE_SQL),
+    "export_reviews": (jobs.export_reviews_job, EXPORT_HEPSIBURADA_SQL),
+    "trendyol_listing_plan": (jobs.trendyol_listing_plan, TRENDYOL_LISTING_PLAN_SQL),
+    "stream_usable_responses": (jobs.stream_usable_responses, USABLE_RESPONSES_SQL),
     "usable_responses": (jobs.usable_responses_job, USABLE_RESPONSES_SQL),
     "load_cutoffs": (jobs.load_cutoffs_job, LOAD_CUTOFFS_SQL),
     "count_reviews": (jobs.count_reviews, A.COUNT_REVIEWS_SQL),

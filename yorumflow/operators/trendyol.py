@@ -175,3 +175,13 @@ def flow(inp: Inputs, full: bool = False) -> SourceFlow:
              "review_pages": rpages, "page_products": page_products}
     return SourceFlow(SOURCE, items, occurrences, planned, page_rejects, take_while=True,
                       parts=parts, plan_rows=plan_rows)
+
+
+TRENDYOL_LISTING_PLAN_SQL = """
+WITH s AS (
+  SELECT s.search_id, s.url, coalesce(c.query_page, 21) AS qp
+  FROM searches AS s LEFT JOIN sources AS c ON c.source = s.source
+  WHERE s.source = 'Trendyol')
+SELECT search_id, CAST(n AS INTEGER) AS page_no, url || '&pi=' || CAST(n AS VARCHAR) AS url
+FROM s, LATERAL (SELECT unnest(range(1, qp)) AS n)
+"""

@@ -91,3 +91,17 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     """Read an export back with the record schema."""
     from yorumflow.schemas import RECORD_SCHEMA
     return spark.read.schema(RECORD_SCHEMA).options(**EXPORT_READ_OPTIONS).csv(path)
+
+
+OPEN_STORE_SQL = """
+SELECT productTitle, commentTitle, buyerName, date, comment, votesLike, votesDislike, rating, buyerAge, seller,
+       verification, color, buyerLocation, totalRating, productURL, source, run_id, page_url, pos, date_key, review_date
+FROM review_store
+"""
+
+# The export of HepsiBurada's stored records.
+EXPORT_HEPSIBURADA_SQL = """
+SELECT productTitle, commentTitle, buyerName, date, comment, votesLike, votesDislike, rating, buyerAge, seller,
+       verification, color, buyerLocation, totalRating, productURL
+FROM review_store WHERE source = 'HepsiBurada'
+"""

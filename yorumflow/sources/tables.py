@@ -87,3 +87,10 @@ class CaptureTables:
     @cached_property
     def review_store(self) -> DataFrame:
         return read_table(self.spark, self.path("review_store"), S.STORE_SCHEMA)
+
+
+SCAN_RESPONSES_SQL = """
+SELECT capture_id, source, kind, url, attempt, status, body, fetched_at FROM responses
+WHERE kind IN ('listing', 'product', 'reviews') AND capture_id IS NOT NULL AND source IS NOT NULL
+  AND url IS NOT NULL AND attempt IS NOT NULL
+"""
