@@ -16,7 +16,9 @@ import math
 import os
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +27,16 @@ from pyspark.sql import functions as F
 from yorumflow.llm.corpus import documents, fresh_name, texts
 
 SPACE = "▁"
-KNOWN_WORDS = 400_000  # that a task remembers at once
-UNKNOWN = -1
+KNOWN_WORDS = 300_000  # that a task remembers
+KNOWN_PAIRS = 400_000
+UNKNOWN, PREFIX = -1, -2
+
+
+LETTERS = "[a-zA-Zß-öø-ÿ]"
+
+
+def _kind(char: str) -> str:
+    return "space" if char == SPACE else "letter" if re.match(LETTERS, char) else "other"
 
 
 class PieceEncoder:
@@ -38,20 +48,27 @@ class PieceEncoder:
         self.text = [sp.id_to_piece(i) for i in range(size)]
         plain = [i for i in range(size) if not (sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i) or sp.is_unused(i))]
         self.bytes = {int(self.text[i][3:5], 16): i for i in range(size) if sp.is_byte(i)}
-        self.from_byte = {i: b for b, i in self.bytes.items()}
+        self.spelled = [p.encode() for p in self.text]
+        for byte, i in self.bytes.items():
+            self.spelled[i] = bytes([byte])
         self.unknown_id = sp.unk_id()
         self.ids = {self.text[i]: i for i in plain}
         self.score = {i: sp.get_score(i) for i in plain}
         #: Merge models number their merges; unigram models store logarithms of probabilities.
         self.merges = all(score.is_integer() for score in self.score.values())
         self.unknown_score = min(self.score.values(), default=0.0) - 10
-        self.starts = {p[:n] for p in self.ids for n in range(1, len(p) + 1)}
+        #: The id of every piece, and a mark for what only begins one.
+        self.table = {p[:n]: PREFIX for p in self.ids for n in range(1, len(p))} | self.ids
         self.longest = max(map(len, self.ids), default=1)
-        #: No piece holds a space behind another character, so every path has a boundary there.
-        self.cuts = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids)
+        #: Where no piece crosses from one kind of character to another, every path has a boundary.
+        inside = {(_kind(a), _kind(b)) for p in self.ids for a, b in pairwise(p)}
+        self.cuts = not any(b == "space" and a != "space" for a, b in inside)
+        self.words = re.compile(
+            f"{SPACE}*{LETTERS}+|{SPACE}*[^{SPACE}a-zA-Zß-öø-ÿ]+|{SPACE}+" if self.cuts and ("letter", "other") not in inside
+            and ("other", "letter") not in inside else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.parts: dict[int, tuple[int, int] | None] = {}
-        self.apart: dict[tuple[int, int], bool] = {}
-        self.known: dict[str, list[int]] = {}
+        self.apart: dict[int, bool] = {}
+        self.known: dict[str, bytes] = {}
 
     def _order(self, piece: int) -> float:
         """When merging makes a piece; single characters are there from the start."""
@@ -90,27 +107,31 @@ class PieceEncoder:
                 right_until, right = self._order(right), b[0]
 
     def _valid(self, left: int, right: int) -> bool:
-        pair = (left, right)
-        if pair not in self.apart:
-            if len(self.apart) > 2 * KNOWN_WORDS:
-                self.apart.clear()
-            self.apart[pair] = self._stay_apart(left, right)
-        return self.apart[pair]
+        pair = left * len(self.text) + right
+        valid = self.apart.get(pair)
+        if valid is None:
+            valid = self._stay_apart(left, right)
+            if len(self.apart) < KNOWN_PAIRS:
+                self.apart[pair] = valid
+        return valid
 
     def search(self, text: str) -> Iterator[int]:
         """Pieces of a text, given out as soon as they are final."""
         paths: dict[int, tuple[float, int, int]] = {0: (0.0, UNKNOWN, -1)}  # by end: score, piece, start
-        final, size = 0, len(text)
+        final, size, table, merges = 0, len(text), self.table, self.merges
         for start in range(size):
             score, before, _ = paths[start]
             for end in range(start + 1, min(size, start + self.longest) + 1):
-                part = text[start:end]
-                if part not in self.starts and end > start + 1:
-                    break
-                piece = self.ids.get(part, UNKNOWN if end == start + 1 else None)
+                piece = table.get(text[start:end])
                 if piece is None:
-                    continue
-                if self.merges:
+                    if end > start + 1:
+                        break
+                    piece = UNKNOWN
+                elif piece == PREFIX:
+                    if end > start + 1:
+                        continue
+                    piece = UNKNOWN
+                if merges:
                     if end not in paths and (start == 0 or self._valid(before, piece)):
                         paths[end] = (0.0, piece, start)
                 else:
@@ -138,7 +159,7 @@ class PieceEncoder:
         while at > final:
             pieces.append(paths[at][1] if paths[at][1] != UNKNOWN else ~at)
             at = paths[at][2]
-        for old in [e for e in paths if e < end]:
+        for old in [e for e in paths if e < end] if end - final > self.longest else ():
             del paths[old]
         return pieces[::-1]
 
@@ -151,28 +172,23 @@ class PieceEncoder:
                 out += [self.bytes[b] for b in text[~piece - 1].encode()] if self.bytes else [self.unknown_id]
         return out
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """The ids of a text; an empty text has none."""
         if not text:
-            return []
+            return np.zeros(0, np.int32)
         text = SPACE + text.replace(" ", SPACE)
-        if not self.cuts:
-            return self._ids(text)
-        out: list[int] = []
-        for word in re.findall(f"{SPACE}+[^{SPACE}]*", text):
-            ids = self.known.get(word)
-            if ids is None:
-                ids = self._ids(word)
-                if len(self.known) > KNOWN_WORDS:
-                    self.known.clear()
-                if len(word) < 100:
-                    self.known[word] = ids
-            out += ids
-        return out
+        words = self.words.findall(text) if self.cuts else [text]
+        return np.frombuffer(b"".join([self.known.get(w) or self._word(w) for w in words]), np.int32)
+
+    def _word(self, word: str) -> bytes:
+        ids = np.array(self._ids(word), np.int32).tobytes()
+        if len(self.known) < KNOWN_WORDS and len(word) < 100:
+            self.known[word] = ids
+        return ids
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of some ids."""
-        out = b"".join(bytes([self.from_byte[i]]) if i in self.from_byte else self.text[i].encode() for i in ids)
+        out = b"".join(map(self.spelled.__getitem__, ids.tolist()))
         return out.decode(errors="replace").replace(SPACE, " ")[1:]
 
 

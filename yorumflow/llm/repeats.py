@@ -27,7 +27,7 @@ from yorumflow.session import scratch_path
 LENGTH = 200  # bytes
 GRAM = 32  # bytes hashed for an anchor
 PIECE = 1 << 22  # windows handled at once
-GATHER = 8 << 20  # bytes of text put in order at once
+GATHER = 2 << 20  # bytes of text put in order at once
 KEY = ["key1", "key2"]  # 128 bits of hash name a text
 
 
@@ -111,6 +111,16 @@ def _repeated(segments: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """Runs of repeated bytes (key1, key2, first, end) from segments sorted by anchor."""
 
     def judge(rows: pd.DataFrame) -> pd.DataFrame:
+        """Equal segments are copies as a whole; only one of each has to be compared with others."""
+        again = rows.duplicated(["anchor", "segment"]).to_numpy()
+        whole = again if keep_first else rows.duplicated(["anchor", "segment"], keep=False).to_numpy()
+        several = rows[~again].duplicated("anchor", keep=False).to_numpy()
+        equal = rows[whole]
+        found = pd.DataFrame({"key1": equal["key1"], "key2": equal["key2"], "first": equal["first"],
+                              "end": equal["first"] + equal["segment"].map(len)})
+        return pd.concat([found, compare(rows[~again][several])]) if several.any() else found
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
         sizes = rows["segment"].map(len).to_numpy()
         windows = sizes - length + 1
         offsets = np.cumsum(sizes) - sizes

@@ -8,6 +8,7 @@ token can be read, counted or located without decoding the rest.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,9 +26,9 @@ from yorumflow.llm.shards import ordered_blocks
 from yorumflow.session import scratch_path
 
 END_ID = 2
-SHARD_BYTES = 48 << 20  # of text
+SHARD_BYTES = 24 << 20  # of text
 BLOCK = 64  # bytes of a plane between two entries of its directory
-KNOWN_WORDS = 600_000  # that a task remembers at once
+KNOWN_WORDS = 300_000  # that a task remembers
 
 
 class WaveletMatrix:
@@ -118,33 +120,53 @@ class WaveletMatrix:
 
 
 class WordEncoder:
-    """Encodes texts with a byte-level tokenizer that splits words before a space.
+    """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
 
-    Such a tokenizer never joins a space to the visible character before it.  So text is cut
-    there, and each distinct part goes through the tokenizer once.
+    Such a tokenizer first splits a text by ``PARTS`` and never joins a space to the visible character
+    before it.  So texts are cut there, and the model sees only words that are new.
     """
 
     CUT = re.compile(r"(?<!\s) ")
     CROWDED = re.compile(r"\s ")
+    #: How byte-level tokenizers split text before they look at its bytes.
+    PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.known: dict[str, bytes] = {}
+        tokenizer = Tokenizer.from_str(definition)
+        split = json.loads(definition)["pre_tokenizer"]
+        if tokenizer.normalizer is not None or split["type"] != "ByteLevel" or split["add_prefix_space"]:
+            raise ValueError("only byte-level tokenizers that keep text as it is are supported")
+        self.model = tokenizer.model
+        # The characters that stand for bytes: visible Latin-1 is itself, the rest follows from 256 on.
+        visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        hidden = (b for b in range(256) if b not in visible)
+        self.letters = {b: 256 + i for i, b in enumerate(hidden)}
+        self.known: dict[str, bytes] = {}  # words, without the space before them
+        self.parts: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit integers."""
-        parts = self.CUT.split(text) if self.CROWDED.search(text) else text.split(" ")
-        return self._joined([parts[0], *(f" {p}" for p in parts[1:])])
-
-    def _joined(self, parts: list[str]) -> bytes:
-        if new := [p for p in dict.fromkeys(parts) if p not in self.known]:
-            if len(self.known) > KNOWN_WORDS:
-                self.known.clear()
-                new = list(dict.fromkeys(parts))
-            for part, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-                self.known[part] = np.array(found.ids, dtype="<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, parts))
+        first, *words = self.CUT.split(text) if self.CROWDED.search(text) else text.split(" ")
+        found = list(map(self.known.get, words))
+        if None in found:
+            found = [self._word(w) if f is None else f for w, f in zip(words, found, strict=True)]
+        return b"".join([self._parts(first), *found])
+
+    def _word(self, word: str) -> bytes:
+        ids = self.known.get(word) or self._parts(f" {word}")
+        if len(self.known) < KNOWN_WORDS:
+            self.known[word] = ids
+        return ids
+
+    def _parts(self, text: str) -> bytes:
+        return b"".join([self.parts.get(p) or self._part(p) for p in self.PARTS.findall(text)])
+
+    def _part(self, part: str) -> bytes:
+        tokens = self.model.tokenize(part.encode().decode("latin-1").translate(self.letters))
+        ids = np.array([t.id for t in tokens], dtype="<u4").tobytes()
+        if len(self.parts) < KNOWN_WORDS:
+            self.parts[part] = ids
+        return ids
 
 
 def write_token_shards(docs: DataFrame, tokenizer_file: str, path: str, end_id: int = END_ID, shard_bytes: int = SHARD_BYTES) -> None:
