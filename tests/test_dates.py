@@ -53,3 +53,13 @@ def test_iso_timestamps(spark):
     assert rows[None][2] == "bad_date"
     assert rows["garbage"][2] == "bad_date"
     assert rows["2022-12-21T09:30:00.250"][0] == "2022-12-21T09:30:00.250"
+
+
+def test_iso_timestamps_ignore_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = {r[0]: r[1] for r in _eval(spark, ["2022-03-13T02:30:00", "2022-03-13T02:30", "2022-03-13"], D.iso_timestamp)}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert rows == {"2022-03-13T02:30:00": "2022-03-13T02:30:00", "2022-03-13T02:30": "2022-03-13T02:30:00", "2022-03-13": "2022-03-13"}

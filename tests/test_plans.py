@@ -27,3 +27,11 @@ def test_source_filter_reaches_the_scan(spark, data_dir):
     plan = _plan(df)
     assert "PushedFilters" in plan and "Trendyol" in plan
     assert "body" not in plan.split("ReadSchema")[-1].split("\n")[0]
+
+
+def test_counting_queries_move_no_bodies(spark, data_dir):
+    from yorumflow import jobs
+    for job in (jobs.fetch_health, jobs.late_responses):
+        plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+        above_scan = [line for line in plan.splitlines() if "Exchange" in line or "Aggregate" in line]
+        assert above_scan and not any("body" in line for line in above_scan)

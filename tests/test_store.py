@@ -44,3 +44,28 @@ def test_export_round_trip_keeps_quotes_newlines_null_and_empty(spark):
     assert back.columns == list(RECORD_COLUMNS)
     assert sorted(map(repr, (r.comment for r in back.collect()))) == sorted(map(repr, texts))
     assert back.where(F.col("commentTitle").isNotNull()).count() == 0
+
+
+def test_replay_without_rows_clears_the_run(spark):
+    path = tempfile.mkdtemp(prefix="store-") + "/store"
+    ST.append_reviews(_reviews(spark, "r1", ["a", "b"]), path, run_id="r1")
+    ST.append_reviews(_reviews(spark, "r2", ["c"]), path, run_id="r2")
+    ST.append_reviews(_reviews(spark, "r1", []), path, run_id="r1")
+    assert [(r.run_id, r.comment) for r in ST.open_store(spark, path).collect()] == [("r2", "c")]
+
+
+def test_rejects_of_an_earlier_try_do_not_stay(spark):
+    path = tempfile.mkdtemp(prefix="rejects-") + "/rejects"
+    rows = spark.createDataFrame([("u1",), ("u2",)], "url string")
+    ST.replace_run(rows, path, "r1")
+    ST.replace_run(rows, path, "r2")
+    ST.replace_run(rows.limit(0), path, "r1")
+    assert {r.run_id for r in spark.read.parquet(path).collect()} == {"r2"}
+
+
+def test_export_keeps_outer_white_space(spark):
+    # Made-up comment texts for the test.
+    texts = [" lead trail ", "\nline"]
+    path = tempfile.mkdtemp(prefix="export-") + "/out"
+    ST.export_reviews(_reviews(spark, "r1", texts), "Trendyol", path)
+    assert sorted(r.comment for r in ST.read_export(spark, path).collect()) == sorted(texts)

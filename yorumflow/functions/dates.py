@@ -91,10 +91,12 @@ def iso_timestamp(raw: Column) -> tuple[Column, Column, Column]:
     """
     ts = F.when(raw.rlike(_LOCAL), raw.try_cast("timestamp_ntz"))
     frac = F.regexp_extract(raw, r"(\.\d+)$", 1)
-    midnight = (F.date_format(ts, "HH:mm:ss") == "00:00:00") & (F.regexp_replace(frac, r"[.0]", "") == "")
-    key = F.when(midnight, F.date_format(ts, "yyyy-MM-dd")).otherwise(
-        F.concat(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss"), frac)
-    )
+    # Built from the text: formatting would pass through the session's time zone.
+    clock = F.rpad(F.substring(raw, 12, 8), 8, ":00")
+    clock = F.when(F.length(raw) <= 10, F.lit("00:00:00")).otherwise(clock)
+    midnight = (clock == "00:00:00") & (F.regexp_replace(frac, r"[.0]", "") == "")
+    day = F.substring(raw, 1, 10)
+    key = F.when(midnight, day).otherwise(F.concat(day, F.lit("T"), clock, frac))
     reason = (
         F.when(raw.isNull(), F.lit("bad_date"))
         .when(raw.rlike(_ZONED), F.lit("zoned_timestamp"))

@@ -82,17 +82,31 @@ def json_text(body: Column, via_html: bool) -> Column:
     return page_text(body) if via_html else body
 
 
+#: A bare number after a key.  The quote of a key is never escaped.
+_KEYED_NUMBER = r'(?<!\\)("\s*:\s*)(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])'
+
+
+def _as_text(kind: T.DataType) -> T.DataType:
+    """The same shape with every number as text."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _as_text(f.dataType)) for f in kind.fields])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_as_text(kind.elementType))
+    return S if kind == I else kind
+
+
 def decode(text: Column, schema: T.StructType) -> Column:
-    """Decode text into ``schema``; failures leave a struct with ``_corrupt`` set."""
-    return F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    """Decode text into ``schema``; failures leave a struct with ``_corrupt`` set, or null.
+
+    Numbers keep their spelling where the schema has text, and numbers that a feed
+    writes as text are read as numbers where the schema has them.
+    """
+    spelled = F.regexp_replace(text, _KEYED_NUMBER, '$1"$2"')
+    doc = F.from_json(spelled, _as_text(schema), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    return doc.try_cast(schema)
 
 
 def decoded_ok(text: Column, doc: Column) -> Column:
-    """True when the text is exactly one JSON object of the expected shape."""
-    t = F.trim(text)
-    return (
-        doc.isNotNull()
-        & doc[CORRUPT].isNull()
-        & t.startswith("{")
-        & t.endswith("}")
-    )
+    """True when the text is exactly one JSON object of the expected shape, with or without white space around it."""
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(S))
+    return doc.isNotNull() & doc[CORRUPT].isNull() & text.rlike(r"^\s*\{") & F.coalesce(F.size(alone) == 1, F.lit(False))

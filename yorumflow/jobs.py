@@ -25,7 +25,7 @@ from yorumflow.plans import store_analytics as A
 from yorumflow.schemas import NA, NE, RECORD_COLUMNS, REVIEW_SCHEMA, SOURCES
 from yorumflow.session import materialize, scratch_path
 from yorumflow.sources import store as ST
-from yorumflow.sources.responses import usable_responses
+from yorumflow.sources.responses import usable_responses, usable_urls
 from yorumflow.sources.tables import CaptureTables, scan_responses
 
 
@@ -124,7 +124,7 @@ def decode_json_pages(spark, root):
     ok = F.coalesce(F.col("ok"), F.lit(False))
     return parsed.select(
         "capture_id", "url", "source", "kind", ok.alias("ok"),
-        F.when(ok, F.when(items < 0, F.lit(0)).otherwise(items)).cast("int").alias("n_items"),
+        F.when(ok, F.coalesce(items, F.lit(0))).cast("int").alias("n_items"),
         F.when(ok, status).cast("int").alias("status_code"),
     )
 
@@ -267,7 +267,7 @@ def iso_day_dates(spark, root):
     """Day keys of every entry of every usable HepsiBurada review page."""
     ws = Workspace(spark, root, sources=["HepsiBurada"])
     pages = ws.inputs.docs("HepsiBurada", "reviews")
-    entries = HB.review_entries(pages, ws.inputs.captures)
+    entries = HB.review_entries(pages, ws.inputs.captures, counted_only=False)
     key, day = D.iso_day(F.col("e.createdAt"))
     return entries.where(F.col("e.createdAt").isNotNull()).select(
         "capture_id", "page_url", F.col("pos").cast("int"), F.col("e.createdAt").alias("raw"),
@@ -309,7 +309,7 @@ def iso_timestamps(spark, root):
 
 def _hb_entries(ws: Workspace) -> DataFrame:
     pages = ws.inputs.docs("HepsiBurada", "reviews")
-    return HB.review_entries(pages, ws.inputs.captures)
+    return HB.review_entries(pages, ws.inputs.captures, counted_only=False)
 
 
 def buyer_profiles(spark, root):
@@ -595,7 +595,7 @@ def approx_heavy_products(spark, root, share: float = 0.01):
     scalar brought to the driver.
     """
     t = CaptureTables(spark, root)
-    pages = usable_responses(t.responses).rows.where(F.col("kind") == "reviews")
+    pages = usable_urls(t.responses).where(F.col("kind") == "reviews")
     counts = pages.groupBy("source", product_code(F.col("source"), F.col("url")).alias("product_code")).agg(
         F.count(F.lit(1)).alias("n_pages_est"))
     counts = materialize(counts)

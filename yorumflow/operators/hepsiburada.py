@@ -98,11 +98,11 @@ def review_pages(inp: Inputs, plan: DataFrame) -> DataFrame:
     return attach_pages(urls, inp.docs(SOURCE, "reviews"))
 
 
-def review_entries(pages: DataFrame, captures: DataFrame) -> DataFrame:
-    """The first min(currentItemCount, list length) entries of each page, with as_of."""
+def review_entries(pages: DataFrame, captures: DataFrame, counted_only: bool = True) -> DataFrame:
+    """The entries of each page, with as_of; with ``counted_only`` the first ``currentItemCount`` of them."""
     lst = F.col("doc.data.approvedUserContent.approvedUserContentList")
     n = F.least(F.coalesce(F.col("doc.currentItemCount"), F.lit(0)), F.coalesce(F.size(lst), F.lit(0)))
-    picked = F.when(n > 0, F.slice(lst, 1, n))
+    picked = F.when(n > 0, F.slice(lst, 1, n)) if counted_only else lst
     return pages.where("ok").join(captures.select("capture_id", "as_of"), "capture_id").select(
         "capture_id", F.col("url").alias("page_url"), "as_of", F.posexplode(picked).alias("pos", "e"),
     )

@@ -235,13 +235,10 @@ def run_capture(tables: CaptureTables, capture_id: str, paths: RunPaths, sources
     spark = tables.spark
     res = ingest_capture(tables, capture_id, sources=sources, complete=complete, cutoffs=cutoffs)
     staging = scratch_path(spark, "staged-records")
-    run_rows = F.lit(capture_id)
     done = in_parallel({
         "records": lambda: res.records.write.mode("overwrite").parquet(staging),
-        "rejects": lambda: store.write_run_partition(
-            res.rejects.withColumn("run_id", run_rows), paths.rejects, ["run_id"]),
-        "pending": lambda: store.write_run_partition(
-            res.pending.withColumn("run_id", run_rows), paths.pending, ["run_id"]),
+        "rejects": lambda: store.replace_run(res.rejects, paths.rejects, capture_id),
+        "pending": lambda: store.replace_run(res.pending, paths.pending, capture_id),
         "gate": lambda: res.completeness.where(F.col("capture_id") == capture_id).select("complete").collect(),
     })
     staged = conform(spark.read.schema(REVIEW_SCHEMA).parquet(staging))
@@ -254,13 +251,6 @@ def run_capture(tables: CaptureTables, capture_id: str, paths: RunPaths, sources
     return RunOutcome(capture_id, committed, staged)
 
 
-def read_state(spark: SparkSession, path: str, seed: DataFrame | None = None) -> DataFrame:
-    """Cutoff rows written by runs, plus the seed state when given."""
-    from yorumflow.schemas import CUTOFFS_SCHEMA
-    written = store.read_or_empty(spark, path, CUTOFFS_SCHEMA)
-    return written if seed is None else seed.select(*CUTOFFS_SCHEMA.fieldNames()).unionByName(written)
-
-
 __all__ = [
     "RULE_COMPLETE", "RULE_NONE", "RULE_PARITY", "IngestResult", "RunPaths", "RunOutcome",
     "ingest", "ingest_capture", "run_capture", "pending_pages", "capture_completeness", "make_inputs",

@@ -2,23 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yorumflow.sources.responses import usable_flag
 
 
+#: One fetch attempt; rows equal in these are copies.
+ATTEMPT = ["capture_id", "url", "attempt"]
+
+
+def _local_micros(stamp: Column) -> Column:
+    """Microseconds of a zone-less timestamp since 1970, whatever the session's time zone."""
+    days = F.date_diff(stamp.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = (days * 24 + F.hour(stamp)) * 3600 + F.minute(stamp) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), stamp) * 1_000_000).cast("long")
+
+
 def fetch_health(responses: DataFrame) -> DataFrame:
     """Per source and page kind: attempts, retries, timeouts and URLs never usable.
 
     Exact duplicate rows count once.  One aggregation per URL, then one per
     (source, kind), both with map-side partial aggregation.
     """
-    r = responses.dropDuplicates()
+    r = responses.select("source", "kind", "capture_id", "url", "attempt", "status", usable_flag(responses).alias("usable")) \
+        .dropDuplicates(ATTEMPT)  # page bodies stay out of the shuffle
     per_url = r.groupBy("source", "kind", "capture_id", "url").agg(
         F.count(F.lit(1)).alias("n"),
         F.max(((F.col("attempt") == 1) & F.coalesce(F.col("status") == 200, F.lit(False))).cast("int")).alias("first_ok"),
-        F.max(usable_flag(r).cast("int")).alias("usable"),
+        F.max(F.col("usable").cast("int")).alias("usable"),
         F.sum(F.col("status").isNull().cast("long")).alias("timeouts"),
     )
     out = per_url.groupBy("source", "kind").agg(
@@ -55,11 +67,11 @@ FROM u GROUP BY source, kind
 
 def late_responses(responses: DataFrame, captures: DataFrame) -> DataFrame:
     """Attempts recorded after their (finished) capture ended, with the delay in seconds."""
-    r = responses.dropDuplicates()
+    r = responses.select("capture_id", "url", "attempt", "status", "fetched_at").dropDuplicates(ATTEMPT)
     caps = captures.dropDuplicates(["capture_id"]).where(F.col("finished_at").isNotNull()) \
         .select("capture_id", "finished_at")
     late = r.join(caps, "capture_id").where(F.col("fetched_at") > F.col("finished_at"))
-    micros = F.unix_micros(F.col("fetched_at").cast("timestamp")) - F.unix_micros(F.col("finished_at").cast("timestamp"))
+    micros = _local_micros(F.col("fetched_at")) - _local_micros(F.col("finished_at"))
     return late.select("capture_id", "url", "attempt", "status", "fetched_at", "finished_at",
                        F.floor(micros / 1_000_000).cast("long").alias("late_seconds"))
 

@@ -209,7 +209,7 @@ def review_length_stats(store: DataFrame) -> DataFrame:
     return d.groupBy("source", stars(F.col("rating_value")).alias("stars")).agg(
         F.count(F.lit(1)).alias("n_reviews"),
         F.sum(ln.isNull().cast("long")).alias("n_missing"),
-        F.sum((ln == 0).cast("long")).alias("n_empty"),
+        F.coalesce(F.sum((ln == 0).cast("long")), F.lit(0)).alias("n_empty"),
         F.avg(ln).alias("avg_len"),
         F.max(ln).cast("int").alias("max_len"),
     )

@@ -43,10 +43,10 @@ def _words(text):
 
 
 def near_duplicate_comments(store: DataFrame, num_hashes: int = 32, bands: int = 8,
-                            threshold: float = 0.6, min_words: int = 5) -> DataFrame:
+                            threshold: float = 0.6) -> DataFrame:
     """Groups of distinct stored comments that are near copies of each other.
 
-    Comments become sets of word bigrams; ``num_hashes`` MinHash values are
+    Comments become sets of word bigrams, or the whole text below two words; ``num_hashes`` MinHash values are
     computed as minimum aggregates of seeded 64-bit hashes.  Comments that
     share a band of signature values are candidates; each is linked to the
     smallest comment of its band bucket and kept when the signatures agree on
@@ -59,9 +59,9 @@ def near_duplicate_comments(store: DataFrame, num_hashes: int = 32, bands: int =
     d = d.withColumn("doc", F.sha2(F.concat_ws("\u0001", *[F.coalesce(F.col(c), F.lit("\u0002"))
                                                            for c in ("source", "productURL", "buyerName",
                                                                      "date", "comment")]), 256))
-    w = d.select("doc", _words(F.col("comment")).alias("w")).where(F.size("w") >= min_words)
-    grams = w.select("doc", F.explode(F.expr("transform(sequence(1, size(w) - 1), i -> concat(w[i - 1], ' ', w[i]))"))
-                     .alias("g")).distinct()
+    w = d.select("doc", _words(F.col("comment")).alias("w"), F.col("comment"))
+    grams = w.select("doc", F.explode(F.when(F.size("w") < 2, F.array("comment")).otherwise(
+        F.expr("transform(sequence(1, greatest(size(w) - 1, 1)), i -> concat(get(w, i - 1), ' ', get(w, i)))"))).alias("g")).distinct()
     sig_cols = [F.min(F.xxhash64(F.lit(i), F.col("g"))).alias(f"h{i}") for i in range(num_hashes)]
     sigs = grams.groupBy("doc").agg(*sig_cols)
     sigs = sigs.select("doc", F.array(*[F.col(f"h{i}") for i in range(num_hashes)]).alias("sig"))

@@ -78,9 +78,9 @@ def usable_responses(responses: DataFrame) -> UsableResult:
     return UsableResult(rows=rows, rejects=rejects)
 
 
-def attempted_urls(responses: DataFrame) -> DataFrame:
-    """Distinct (capture_id, url) that have at least one attempt row."""
-    return responses.select("capture_id", "url").distinct()
+def usable_urls(responses: DataFrame) -> DataFrame:
+    """Each URL with a usable response, once, without its body: enough for counting."""
+    return responses.where(usable_flag(responses)).select("capture_id", "source", "kind", "url").distinct()
 
 
 # The same choice stated as SQL over the raw table.

@@ -1,15 +1,14 @@
 """The review store: a Parquet table partitioned by source and run id.
 
-Appends replace only the partitions of the run being written (dynamic
-partition overwrite), so replaying a run after a failure leaves the store
-exactly as one successful run would.
+Appends replace all partitions of the run being written and no others, so
+replaying a run after a failure leaves the store exactly as one successful run
+would, even when the replay has fewer rows or none.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from yorumflow.schemas import RECORD_COLUMNS, REVIEW_SCHEMA, STORE_SCHEMA
 
@@ -24,10 +23,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """A table at ``path`` read with ``schema``; an empty table when it is absent."""
     if _exists(spark, path):
-        try:
-            return spark.read.schema(schema).parquet(path)
-        except AnalysisException:
-            pass
+        return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
 
@@ -61,20 +57,30 @@ def append_reviews(reviews: DataFrame, path: str, run_id: str | None = None,
     df = df.withColumn("written_at", stamp)
     df = df.select(*[F.col(f.name).cast(f.dataType) for f in STORE_SCHEMA.fields])
     write_run_partition(df, path, ["source", "run_id"], max_rows=max_rows)
+    if run_id is not None:
+        spark = reviews.sparkSession
+        now = [r["source"] for r in df.select("source").distinct().collect()]  # a row per marketplace
+        stored = spark.read.schema(STORE_SCHEMA).parquet(path).where(F.col("run_id") == run_id)
+        for row in stored.where(~F.col("source").isin(now)).select("source").distinct().collect():
+            _replace_partition(df.limit(0).drop("source", "run_id"), path, source=row["source"], run_id=run_id)
+
+
+def _replace_partition(df: DataFrame, path: str, **values: str) -> None:
+    """Overwrite one partition folder, which also works when ``df`` has no rows."""
+    escape = df.sparkSession._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    df.write.mode("overwrite").parquet("/".join([path, *(f"{k}={escape(v)}" for k, v in values.items())]))
 
 
-def store_after_append(store: DataFrame, run: DataFrame, run_id: str) -> DataFrame:
-    """The store as it reads after appending ``run`` under ``run_id`` (lazily)."""
-    keep = store.where(F.col("run_id").isNull() | (F.col("run_id") != run_id))
-    new = run.withColumn("run_id", F.lit(run_id))
-    cols = REVIEW_SCHEMA.fieldNames()
-    return keep.select(*cols).unionByName(new.select(*cols))
+def replace_run(df: DataFrame, path: str, run_id: str) -> None:
+    """Make ``df`` the rows of a run in a table partitioned by run_id; no rows clear it."""
+    _replace_partition(df, path, run_id=run_id)
 
 
 # Delimited export: quotes doubled inside quoted fields, NULL written as an
 # unquoted empty field and the empty string as "".  On reading, a NUL
 # character stands for NULL, so quoted empty fields stay empty strings.
-EXPORT_WRITE_OPTIONS = {"header": "true", "escape": '"', "encoding": "UTF-8"}
+EXPORT_WRITE_OPTIONS = {"header": "true", "escape": '"', "encoding": "UTF-8",
+                        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 EXPORT_READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "encoding": "UTF-8",
                        "nullValue": "\u0000"}
 
