@@ -352,6 +352,11 @@ def load_cutoffs_job(spark, root):
     return C.load_cutoffs(t.cutoffs, t.sources)
 
 
+def cutoff_history_job(spark, root):
+    """The sequence of committed cutoffs per source, with reused run ids marked."""
+    return C.cutoff_history(CaptureTables(spark, root).cutoffs)
+
+
 def attach_cutoff_job(spark, root):
     ws = Workspace(spark, root)
     out = C.attach_cutoff(ws.all_reviews(), ws.cutoffs)

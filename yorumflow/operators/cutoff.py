@@ -22,6 +22,20 @@ def cutoff_text(cutoff: Column) -> Column:
     return F.date_format(cutoff, "yyyy-MM-dd")
 
 
+def cutoff_history(cutoffs: DataFrame) -> DataFrame:
+    """Each source's committed cutoffs in order, with the runs that set them.
+
+    State recorded twice counts once, and empty state is no commit.  ``run_id_reused`` marks a
+    run id that stands with several cutoffs, under whichever source.
+    """
+    commits = cutoffs.where(F.col("cutoff").isNotNull()).select("source", "run_id", "cutoff").distinct()
+    reused = commits.groupBy("run_id").agg((F.countDistinct("cutoff") > 1).alias("run_id_reused"))
+    order = Window.partitionBy("source").orderBy("cutoff", "run_id")
+    return commits.join(reused, "run_id").select(
+        "source", F.row_number().over(order).alias("seq"), "run_id", "cutoff",
+        F.lag("cutoff").over(order).alias("previous_cutoff"), "run_id_reused")
+
+
 def load_cutoffs(cutoffs: DataFrame, sources: DataFrame) -> DataFrame:
     """Current cutoff per configured source: the latest non-NULL one, else 1900-01-01.
 
