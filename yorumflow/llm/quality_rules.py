@@ -2,8 +2,8 @@
 
 Every line is judged on its own by three rules.
 
-* Punctuation: a line of prose ends with a terminal mark and is not full of symbols
-  or exclamation marks.
+* Punctuation: a line of prose ends with a terminal mark, or holds two finished sentences,
+  and is not full of symbols or exclamation marks.
 * Navigation: a line is not a row of menu entries between separators.
 * Boilerplate: a line holds no site notice such as a cookie or script message.
 
@@ -29,6 +29,8 @@ SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 #: A line may end with these marks, and a closing quote or bracket may follow them.
 TERMINAL = r"""[.!?:;…。！？]["'”’»)\]]*[\x20\x09-\x0D]*$"""
+#: Two finished sentences make a line prose even if its last one is cut off.
+SENTENCES = r"[.!?] [^.!?]*[.!?] "
 #: Entries between separators, three times or more.
 NAVIGATION = r"^([^|»›•]*[|»›•]){3}"
 #: Notices that sites add to their pages.
@@ -45,7 +47,7 @@ def _share(line: Column, pattern: str, most: float) -> Column:
 def line_passes(line: Column) -> Column:
     """True for a line that no rule removes."""
     return (
-        line.rlike(TERMINAL) & ~_share(line, SYMBOLS, 0.05) & ~_share(line, "!", 0.05)
+        (line.rlike(TERMINAL) | line.rlike(SENTENCES)) & ~_share(line, SYMBOLS, 0.05) & ~_share(line, "!", 0.05)
         & ~line.rlike(NAVIGATION) & ~line.rlike(BOILERPLATE)
     )
 
