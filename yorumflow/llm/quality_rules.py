@@ -15,7 +15,9 @@ it is column expressions over one scan: no shuffle and no Python.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import NGram
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from yorumflow.llm.corpus import documents, let, texts
 
 MIN_WORDS = 20
 MAX_REPEATED = 30  # percent
-RUN = 8  # words in a repeated run
+RUN = 8  # words in a repeated run; a power of two
 
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
@@ -31,53 +33,62 @@ SYMBOLS = r"[#*$%&|<>]"
 TERMINAL = r"""[.!?:;…。！？]["'”’»)\]]*[\x20\x09-\x0D]*$"""
 #: Two finished sentences make a line prose even if its last one is cut off.
 SENTENCES = r"[.!?] [^.!?]*[.!?] "
-#: Entries between separators, three times or more.
-NAVIGATION = r"^([^|»›•]*[|»›•]){3}"
-#: Notices that sites add to their pages.
+#: Entries of a menu stand between these; a line with three or more is a menu.
+SEPARATORS = ("|", "»", "›", "•")
+#: Notices that sites add to their pages, in lower case.
 BOILERPLATE = (
-    "(?i)(enable javascript|cookie policy|use of cookies|uses cookies|privacy policy|terms of (use|service)"
-    "|all rights reserved|lorem ipsum|click here to|sign up for our|subscribe to our)"
+    "enable javascript", "cookie policy", "use of cookies", "uses cookies", "privacy policy", "terms of use", "terms of service",
+    "all rights reserved", "lorem ipsum", "click here to", "sign up for our", "subscribe to our",
 )
 
 
-def _share(line: Column, pattern: str, most: float) -> Column:
-    return F.regexp_count(line, F.lit(pattern)) > most * F.char_length(line)
+def _contains_any(text: Column, phrases: tuple[str, ...]) -> Column:
+    return reduce(or_, [F.contains(text, F.lit(p)) for p in phrases])
 
 
 def line_passes(line: Column) -> Column:
     """True for a line that no rule removes."""
+    most = 0.05 * F.char_length(line)
+    menu = _contains_any(line, SEPARATORS) & (F.regexp_count(line, F.lit(f"[{''.join(SEPARATORS)}]")) >= 3)
     return (
-        (line.rlike(TERMINAL) | line.rlike(SENTENCES)) & ~_share(line, SYMBOLS, 0.05) & ~_share(line, "!", 0.05)
-        & ~line.rlike(NAVIGATION) & ~line.rlike(BOILERPLATE)
+        (line.rlike(TERMINAL) | line.rlike(SENTENCES)) & (F.regexp_count(line, F.lit(SYMBOLS)) <= most)
+        & (F.char_length(line) - F.char_length(F.replace(line, F.lit("!"), F.lit(""))) <= most)
+        & ~menu & ~let(F.lower(line), lambda x: _contains_any(x, BOILERPLATE))
     )
 
 
-def repeated_run_words(runs: Column, run: int = RUN) -> Column:
-    """How many words stand in a run that occurs twice or more among ``runs``.
+def word_runs(words: Column) -> Column:
+    """A 64-bit hash of the run of ``RUN`` words that starts at each word, where one fits.
 
-    ``runs`` holds the run of ``run`` words that starts at each word.
+    Hashes of neighbouring runs are joined into those of runs twice as long.
     """
+    runs, length = F.transform(words, lambda w: F.xxhash64(w)), 1
+    while length < RUN:
+        runs = let(runs, lambda x: F.zip_with(x, F.slice(x, F.lit(length + 1), F.size(x)), lambda a, b: F.xxhash64(a, b)))
+        length *= 2
+    return F.slice(runs, F.lit(1), F.greatest(F.size(words) - (RUN - 1), F.lit(0)))
+
+
+def repeated_runs(runs: Column) -> Column:
+    """The runs with their places, equal ones side by side; null if no run occurs twice."""
+    placed = F.transform(runs, lambda run, i: F.struct(run.alias("run"), i.alias("at")))
+    return F.when(F.size(F.array_distinct(runs)) < F.size(runs), F.sort_array(placed))
+
+
+def covered_words(ordered: Column) -> Column:
+    """How many words stand in a run that has an equal neighbour in ``ordered``."""
+
+    def starts(ordered: Column) -> Column:
+        twins = F.transform(ordered, lambda x, i: F.when(
+            (x["run"] == F.get(ordered, i - 1)["run"]) | (x["run"] == F.get(ordered, i + 1)["run"]), x["at"]))
+        return F.sort_array(F.filter(twins, lambda at: at.isNotNull()))
 
     def covered(starts: Column) -> Column:
-        nexts = F.concat(F.slice(starts, F.lit(2), F.size(starts)), F.array(F.lit(None).cast("int")))
         return F.aggregate(
-            F.zip_with(starts, nexts, lambda at, after: F.least(F.lit(run), F.coalesce(after - at, F.lit(run)))),
+            F.transform(starts, lambda at, i: F.least(F.lit(RUN), F.get(starts, i + 1) - at)),
             F.lit(0).cast("long"), lambda total, n: total + n)
 
-    def repeated(ordered: Column) -> Column:
-        """Start positions, in order, of the runs that have an equal neighbour."""
-        own = F.transform(ordered, lambda x: x["run"])
-        none = F.array(F.lit(None).cast("string"))
-        twins = F.filter(
-            F.arrays_zip(own.alias("own"), F.concat(none, own).alias("before"),
-                         F.concat(F.slice(own, F.lit(2), F.size(own)), none).alias("after"),
-                         F.transform(ordered, lambda x: x["at"]).alias("at")),
-            lambda x: (x["own"] == x["before"]) | (x["own"] == x["after"]))
-        return F.array_sort(F.transform(twins, lambda x: x["at"]))
-
-    pairs = F.transform(runs, lambda words, i: F.struct(words.alias("run"), i.alias("at")))
-    count = let(let(F.array_sort(pairs), repeated), covered)
-    return F.when(F.size(F.array_distinct(runs)) < F.size(runs), count).otherwise(F.lit(0).cast("long"))
+    return F.coalesce(let(let(ordered, starts), covered), F.lit(0).cast("long"))
 
 
 def clean_lines(docs: DataFrame, max_lost: float = 0.5) -> DataFrame:
@@ -89,14 +100,13 @@ def clean_lines(docs: DataFrame, max_lost: float = 0.5) -> DataFrame:
     parts = texts(docs).select(
         "doc_id", F.split("text", "\n", -1).alias("lines"), F.regexp_count("text", F.lit(SYMBOLS)).alias("n_symbols"),
         F.filter(F.split("text", SPACES, -1), lambda w: w != "").alias("words"))
-    parts = NGram(n=RUN, inputCol="words", outputCol="runs").transform(parts)
     worded = F.filter("lines", lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     rated = parts.select(
         "doc_id", F.size("words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
-        F.col("n_symbols").cast("long"),
-        repeated_run_words(F.col("runs")).alias("n_repeat_words"),
-        worded.alias("worded"), F.filter(worded, line_passes).alias("good"))
+        F.col("n_symbols").cast("long"), word_runs(F.col("words")).alias("runs"),
+        worded.alias("worded"), F.filter(worded, line_passes).alias("good")
+    ).withColumn("runs", repeated_runs(F.col("runs"))).withColumn("n_repeat_words", covered_words(F.col("runs")))
     counted = rated.select(
         "doc_id", F.array_join("good", "\n").alias("clean_text"), "n_words", "word_chars", "n_symbols",
         (F.size("worded") - F.size(F.array_distinct("worded"))).cast("long").alias("n_dup_lines"), "n_repeat_words",
