@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import zlib
+from array import array
+from codecs import charmap_decode
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -26,7 +28,7 @@ from yorumflow.llm.shards import ordered_blocks
 from yorumflow.session import scratch_path
 
 END_ID = 2
-SHARD_BYTES = 24 << 20  # of text
+SHARD_BYTES = 16 << 20  # of text
 BLOCK = 64  # bytes of a plane between two entries of its directory
 KNOWN_WORDS = 300_000  # that a task remembers
 
@@ -119,53 +121,38 @@ class WaveletMatrix:
         return ids
 
 
-class WordEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
+class WordEncoder(dict[str, bytes]):
+    """Encodes texts with a byte-level BPE tokenizer, and remembers the ids of words.
 
-    Such a tokenizer first splits a text by ``PARTS`` and never joins a space to the visible character
-    before it.  So texts are cut there, and the model sees only words that are new.
+    Such a tokenizer splits a text by ``PARTS`` and encodes each part on its own, so the model
+    sees only parts that are new.
     """
 
-    CUT = re.compile(r"(?<!\s) ")
-    CROWDED = re.compile(r"\s ")
     #: How byte-level tokenizers split text before they look at its bytes.
     PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
     def __init__(self, definition: str):
+        super().__init__()
         tokenizer = Tokenizer.from_str(definition)
         split = json.loads(definition)["pre_tokenizer"]
         if tokenizer.normalizer is not None or split["type"] != "ByteLevel" or split["add_prefix_space"]:
             raise ValueError("only byte-level tokenizers that keep text as it is are supported")
-        self.model = tokenizer.model
+        self.tokenize = tokenizer.model.tokenize
         # The characters that stand for bytes: visible Latin-1 is itself, the rest follows from 256 on.
         visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
-        hidden = (b for b in range(256) if b not in visible)
-        self.letters = {b: 256 + i for i, b in enumerate(hidden)}
-        self.known: dict[str, bytes] = {}  # words, without the space before them
-        self.parts: dict[str, bytes] = {}
+        hidden = count(256)
+        self.letters = "".join(chr(b if b in visible else next(hidden)) for b in range(256))
 
     def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian 32-bit integers."""
-        first, *words = self.CUT.split(text) if self.CROWDED.search(text) else text.split(" ")
-        found = list(map(self.known.get, words))
-        if None in found:
-            found = [self._word(w) if f is None else f for w, f in zip(words, found, strict=True)]
-        return b"".join([self._parts(first), *found])
-
-    def _word(self, word: str) -> bytes:
-        ids = self.known.get(word) or self._parts(f" {word}")
-        if len(self.known) < KNOWN_WORDS:
-            self.known[word] = ids
-        return ids
-
-    def _parts(self, text: str) -> bytes:
-        return b"".join([self.parts.get(p) or self._part(p) for p in self.PARTS.findall(text)])
-
-    def _part(self, part: str) -> bytes:
-        tokens = self.model.tokenize(part.encode().decode("latin-1").translate(self.letters))
-        ids = np.array([t.id for t in tokens], dtype="<u4").tobytes()
-        if len(self.parts) < KNOWN_WORDS:
-            self.parts[part] = ids
+        """The ids of a text as 32-bit integers."""
+        return b"".join(map(self.__getitem__, self.PARTS.findall(text)))
+
+    def __missing__(self, part: str) -> bytes:
+        spelled, _ = charmap_decode(part.encode(), "strict", self.letters)
+        ids = array("I", [t.id for t in self.tokenize(spelled)]).tobytes()
+        if len(self) >= KNOWN_WORDS:  # start again: frequent words are soon back
+            self.clear()
+        self[part] = ids
         return ids
 
 
@@ -179,7 +166,7 @@ def write_token_shards(docs: DataFrame, tokenizer_file: str, path: str, end_id:
         definition = file.read()
     docs = texts(docs)
     shard, shards = ordered_blocks(docs, shard_bytes)
-    end = np.array([end_id], dtype="<u4").tobytes()
+    end = array("I", [end_id]).tobytes()
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, current, ids, lengths, parts = WordEncoder(definition), None, [], [], []
@@ -195,7 +182,7 @@ def write_token_shards(docs: DataFrame, tokenizer_file: str, path: str, end_id:
                 if current is not None and number != current:
                     yield finished()
                     ids, lengths, parts = [], [], []
-                found = np.frombuffer(encoder.encode(text) + end, dtype="<u4")
+                found = np.frombuffer(encoder.encode(text) + end, dtype=np.uint32)
                 current = number
                 ids.append(None if pd.isna(doc_id) else doc_id)
                 lengths.append(len(found))
