@@ -35,25 +35,21 @@ TERMINAL = r"""[.!?:;…。！？]["'”’»)\]]*[\x20\x09-\x0D]*$"""
 SENTENCES = r"[.!?] [^.!?]*[.!?] "
 #: Entries of a menu stand between these; a line with three or more is a menu.
 SEPARATORS = ("|", "»", "›", "•")
-#: Notices that sites add to their pages, in lower case.
+#: Notices that sites add to their pages.
 BOILERPLATE = (
-    "enable javascript", "cookie policy", "use of cookies", "uses cookies", "privacy policy", "terms of use", "terms of service",
-    "all rights reserved", "lorem ipsum", "click here to", "sign up for our", "subscribe to our",
+    "(?i)(enable javascript|cookie policy|use of cookies|uses cookies|privacy policy|terms of (use|service)"
+    "|all rights reserved|lorem ipsum|click here to|sign up for our|subscribe to our)"
 )
 
 
-def _contains_any(text: Column, phrases: tuple[str, ...]) -> Column:
-    return reduce(or_, [F.contains(text, F.lit(p)) for p in phrases])
-
-
 def line_passes(line: Column) -> Column:
     """True for a line that no rule removes."""
     most = 0.05 * F.char_length(line)
-    menu = _contains_any(line, SEPARATORS) & (F.regexp_count(line, F.lit(f"[{''.join(SEPARATORS)}]")) >= 3)
+    menu = reduce(or_, [F.contains(line, F.lit(x)) for x in SEPARATORS]) & (F.regexp_count(line, F.lit(f"[{''.join(SEPARATORS)}]")) >= 3)
     return (
         (line.rlike(TERMINAL) | line.rlike(SENTENCES)) & (F.regexp_count(line, F.lit(SYMBOLS)) <= most)
         & (F.char_length(line) - F.char_length(F.replace(line, F.lit("!"), F.lit(""))) <= most)
-        & ~menu & ~let(F.lower(line), lambda x: _contains_any(x, BOILERPLATE))
+        & ~menu & ~line.rlike(BOILERPLATE)
     )
 
 
