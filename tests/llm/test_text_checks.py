@@ -87,6 +87,15 @@ def test_leaks_are_found_and_clean_text_stays(spark):
     assert leaks(docs, bench.limit(0)).count() == leaks(docs.limit(0), bench).count() == 0
 
 
+def test_edited_copies_are_found_however_many_there_are(spark):
+    words = ITEM.split()
+    for at in (4, 8, 12):  # one run of four words stays
+        words[at] = "changed"
+    docs = odd_documents(spark, [f"{i} {' '.join(words[:15])}" for i in range(30)])
+    bench = spark.createDataFrame([(7, " ".join(ITEM.split()[:15]))], "item_id int, text string")
+    assert sorted(r.doc_id for r in leaks(docs, bench).collect()) == [*range(30)]
+
+
 def test_alignment_scores():
     item = tuple("abcdef")
     assert align(item, tuple("xxabcdefxx")) == 1

@@ -1,9 +1,9 @@
 """Benchmark passages in training text, found by seeds and confirmed by alignment.
 
 Each benchmark item gives word n-grams as seeds.  Documents that hold a seed give the
-passage around it as a candidate.  The corpus frequency of the seeds then tells rare ones
-from stock phrases: one rare seed, or two different seeds of any kind, nominate a passage.
-A Smith-Waterman alignment of item and passage scores the copy, which may be edited.
+passage around it as a candidate, however common the seed is: copies of an item make its
+seeds common too.  A Smith-Waterman alignment of item and passage scores the copy, which may
+be edited.  Passages with too few of the item's words to reach the score are not aligned.
 
 The items are the queries.  They go to the executors in blocks of ``block`` items, one scan
 of the documents for each block, so a benchmark of any size takes bounded memory.
@@ -26,7 +26,6 @@ from yorumflow.session import materialize
 
 SEED = 4  # words
 SLACK = 10  # words on either side of where an item would lie
-COMMON = 0.001  # share of documents from which a seed is a stock phrase
 MIN_SCORE = 0.6  # of the score of an exact copy
 BLOCK = 20_000  # items
 
@@ -57,14 +56,18 @@ def align(item: tuple[str, ...], passage: tuple[str, ...]) -> float:
     return best / (2 * len(item)) if item else 0.0
 
 
-def _passages(docs: DataFrame, items: dict) -> DataFrame:
-    """Candidate passages: document, item, seeds found and the words around them."""
+def _scored(docs: DataFrame, items: dict, min_score: float) -> DataFrame:
+    """Copied passages: document, item, where the passage starts and its score."""
     index = defaultdict(list)
     for key, words in items.items():
         for at, seed in enumerate(_seeds(words)):
             index[seed].append((key, at))
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        @lru_cache(20_000)
+        def score(key: int, part: tuple[str, ...]) -> float:
+            return align(tuple(items[key]), part)
+
         for batch in batches:
             rows = []
             for doc, text in enumerate(batch["text"]):
@@ -72,26 +75,29 @@ def _passages(docs: DataFrame, items: dict) -> DataFrame:
                 for at, seed in enumerate(_seeds(words)):
                     if seed in index:
                         for key, inside in index[seed]:
-                            hits[key].append((at - inside, " ".join(seed)))
+                            hits[key].append(at - inside)
                 for key, found in hits.items():
                     found.sort()
-                    size, group = len(items[key]), [found[0]]
+                    size, start, last = len(items[key]), found[0], found[0]
                     for hit in [*found[1:], None]:  # far apart: another copy of the item
-                        if hit and hit[0] - group[-1][0] <= size:
-                            group.append(hit)
+                        if hit is not None and hit - last <= size:
+                            last = hit
                             continue
-                        first = max(0, group[0][0] - SLACK)
-                        part = words[first:group[-1][0] + size + SLACK]
-                        rows.append((doc, key, first, sorted({s for _, s in group}), part))
-                        group = [hit]
-            found = pd.DataFrame(rows, columns=["doc", "item", "first_word", "seeds", "words"])
+                        first = max(0, start - SLACK)
+                        part = words[first:last + size + SLACK]
+                        # The score is at most the share of the item's words that the passage holds.
+                        if sum(map(set(part).__contains__, items[key])) / size >= min_score:
+                            value = score(key, tuple(part))
+                            if value >= min_score:
+                                rows.append((doc, key, first, value))
+                        start = last = hit
+            found = pd.DataFrame(rows, columns=["doc", "item", "first_word", "score"])
             own = batch[["doc_id", "text_key"]].iloc[found["doc"].to_numpy(dtype=int)].reset_index(drop=True)
             yield pd.concat([own, found.drop(columns="doc")], axis=1)
 
     keyed = texts(docs).select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return keyed.mapInPandas(
-        find, f"doc_id {kind}, text_key long, item long, first_word long, seeds array<string>, words array<string>")
+    return keyed.mapInPandas(find, f"doc_id {kind}, text_key long, item long, first_word long, score double")
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE, block: int = BLOCK) -> DataFrame:
@@ -101,26 +107,11 @@ def leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE, b
     to recognise and are left out, as are null texts.  A document that holds an item
     twice has two rows.
     """
-    total = docs.count()
     found, items, ids = [], {}, []
 
     def search() -> None:
-        words = dict(items)
-        own = ids[:]
-        passages = materialize(_passages(docs, words))
-        common = passages.select("doc_id", "text_key", F.explode("seeds").alias("seed")).distinct() \
-            .groupBy("seed").count().where(F.col("count") > max(10, COMMON * total))
-        single = passages.where(F.size("seeds") == 1)
-        rare = single.join(common, single["seeds"][0] == common["seed"], "left_anti")
-        nominated = passages.where(F.size("seeds") > 1).unionByName(rare)
-
-        @F.pandas_udf("double")
-        def score(keys: pd.Series, parts: pd.Series) -> pd.Series:
-            cached = lru_cache(100_000)(lambda key, part: align(tuple(words[key]), part))
-            return pd.Series([cached(k, tuple(p)) for k, p in zip(keys, parts, strict=True)], dtype="float64")
-
-        scored = nominated.withColumn("score", score("item", "words")).where(F.col("score") >= min_score)
-        names = docs.sparkSession.createDataFrame(own, f"item long, item_id {benchmark.schema['item_id'].dataType.simpleString()}")
+        scored = materialize(_scored(docs, dict(items), min_score))
+        names = docs.sparkSession.createDataFrame(ids, f"item long, item_id {benchmark.schema['item_id'].dataType.simpleString()}")
         found.append(scored.join(names, "item").select("doc_id", "text_key", "item_id", "first_word", "score"))
         items.clear()
         ids.clear()
