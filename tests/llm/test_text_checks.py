@@ -115,6 +115,17 @@ def test_license_labels_and_places(spark):
     assert scan_licenses(odd_documents(spark, texts).limit(0)).count() == 0
 
 
+def test_all_licenses_of_a_text_are_found(spark):
+    gpl, mpl = "Licensed under the GNU General Public License, version 3", "subject to the terms of the Mozilla Public License, version 2.0"
+    bsd = "Redistribution and use in source and binary forms, with or without\n# modification, are permitted"
+    filler = " and so on" * 9
+    texts = [f"{gpl}; parts are {mpl}.", f"{gpl}{filler}. {mpl}{filler}", gpl.replace("GNU", "GNU Affero"), bsd, f"x{filler}\n{filler} {bsd}{filler}",
+             "Permission is\nhereby granted, free\nof charge, to any person\nobtaining a copy of\nthis software",
+             "Er kam mit.\nLicensed under the Apache License, Version 2.0."]
+    rows = scan_licenses(odd_documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == [["gpl-3", "mpl-2"], ["gpl-3", "mpl-2"], ["agpl-3"], ["bsd"], ["bsd"], ["mit"], ["apache-2"]]
+
+
 def repeated_words(words):
     runs = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
     return len({i + k for i, r in enumerate(runs) if runs.count(r) > 1 for k in range(8)})

@@ -1,11 +1,17 @@
 """License notices in text, by an exact set-similarity join with license templates.
 
-Each line is a set of words.  A template is found in a line when the line holds at least
-``threshold`` of its words, wherever they stand.  Words are ordered by how many documents of
-the corpus hold them, the rarest first.  A template with m words, of which k must match, then
-shares one of its first m - k + 1 words with every line that matches it (prefix filter); the
-line needs k template words in all (length filter); and after its first shared word enough
-words must be left on both sides (positional filter).  Only lines that pass are compared in full.
+Each block of text is a set of words.  Blocks are the lines, and also
+overlapping runs of words across them, since notices are often wrapped.  A template is found in
+a block that holds at least ``threshold`` of its words, wherever they stand in a line, but within
+the template's length in a run, where other lines would add stray words.  Words are ordered
+by how many documents of the corpus hold them, the rarest first.  A template with m words, of
+which k must match, then shares one of its first m - k + 1 words with every block that matches
+it (prefix filter); the block needs k template words in all (length filter); and after its first
+shared word enough words must be left on both sides (positional filter).  Only blocks that pass
+are compared in full.
+
+Templates that differ in one word match the same notice.  A match therefore counts only if some
+of its shared words are not among those of fuller matches in its block.
 
 Exact phrases are looked up as well, with their places.  Everything is DataFrame operations.
 """
@@ -67,32 +73,61 @@ def word_order(docs: DataFrame, vocabulary: list[str]) -> list[str]:
     return sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
 
 
+def _runs(words: Column, size: int) -> Column:
+    """Overlapping runs of words, so that any ``size`` words in a row lie within one of them."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - size, F.lit(1)), F.lit(size))
+    return F.transform(starts, lambda at: F.slice(words, at, 2 * size))
+
+
 def template_matches(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
-    """All pairs of line and template that meet the threshold: doc_id, text_key, line, license, score."""
-    sets = [(name, sorted(set(text.split()))) for name, text in templates]
-    order = word_order(docs.select(words_of(F.col("text")).alias("words")), sorted({w for _, s in sets for w in s}))
+    """All pairs of block and template that meet the threshold: doc_id, text_key, block, license, score, shared (words)."""
+    sets = [(name, sorted(set(text.split())), len(text.split())) for name, text in templates]
+    order = word_order(docs.select(words_of(F.col("text")).alias("words")), sorted({w for _, s, _ in sets for w in s}))
     rank = {w: i for i, w in enumerate(order)}
     index = []
-    for name, words in sets:
+    for name, words, length in sets:
         words = sorted(words, key=rank.__getitem__)
         need = math.ceil(threshold * len(words) - 1e-9)
-        index += [(name, words, need, at, word) for at, word in enumerate(words[:len(words) - need + 1])]
-    prefixes = docs.sparkSession.createDataFrame(index, "license string, template array<string>, need int, place int, word string")
-    rare = sorted({row[4] for row in index})
+        index += [(name, words, need, length, at, word) for at, word in enumerate(words[:len(words) - need + 1])]
+    prefixes = docs.sparkSession.createDataFrame(index, "license string, template array<string>, need int, length int, place int, word string")
+    rare = sorted({row[5] for row in index})
     # A document without any prefix word has no match.
     held = docs.where(F.translate("text", UPPER, LOWER).rlike("|".join(rare)))
-    lines = held.select("doc_id", "text_key", F.posexplode(F.split("text", "\n", -1)).alias("line", "body"))
-    # array_intersect keeps the order of its first argument: the line's template words, the rarest first.
-    ordered = lines.select("doc_id", "text_key", "line", F.array_intersect(F.array(*map(F.lit, order)), words_of(F.col("body"))).alias("words"))
+    longest = max(length for _, _, length in sets)
+
+    def blocks(lines: Column) -> Column:
+        runs = let(F.flatten(lines), lambda words: _runs(words, longest))
+        return F.concat(F.transform(lines, lambda line: F.struct(line.alias("body"), F.lit(None).cast("array<string>").alias("run"))),
+                        F.transform(runs, lambda run: F.struct(run.alias("body"), run.alias("run"))))
+
+    lines = F.transform(F.split("text", "\n", -1), words_of)
+    found = held.select("doc_id", "text_key", F.posexplode(let(lines, blocks)).alias("block", "piece"))
+    # array_intersect keeps the order of its first argument: the block's template words, the rarest first.
+    ordered = found.select("doc_id", "text_key", "block", "piece.run", F.array_intersect(F.array(*map(F.lit, order)), F.col("piece.body")).alias("words"))
     shared = ordered.where(F.size("words") >= min(row[2] for row in index)) \
         .select("*", F.posexplode("words").alias("at", "word")).join(F.broadcast(prefixes), "word")  # at most a row per template word
     possible = shared.where(
         (F.size("words") >= F.col("need"))
         & (F.size(F.array_intersect(F.slice("words", F.lit(1), F.col("at")), "template")) == 0)  # each pair once, at its first shared word
         & (F.least(F.size("words") - F.col("at"), F.size("template") - F.col("place")) >= F.col("need")))
-    common = F.size(F.array_intersect("words", "template"))
-    return possible.where(common >= F.col("need")).select(
-        "doc_id", "text_key", "line", "license", (common / F.size("template")).alias("score"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("run") - F.col("length") + 1, F.lit(1)))
+    close = F.transform(starts, lambda at: F.array_intersect(F.col("template"), F.slice("run", at, F.col("length"))))
+    most = F.array_max(F.transform(close, lambda words: F.struct(F.size(words).alias("n"), words.alias("words"))))["words"]
+    shared = F.when(F.col("run").isNull(), F.array_intersect("words", "template")).otherwise(most)
+    return possible.withColumn("shared", shared).where(F.size("shared") >= F.col("need")).select(
+        "doc_id", "text_key", "block", "license", (F.size("shared") / F.size("template")).alias("score"), "shared")
+
+
+def _fullest(matches: Column) -> Column:
+    """The matches of a block that share words with it which no fuller match shares."""
+    def others(own: Column) -> Column:
+        def fuller(m: Column) -> Column:
+            more = F.size(m["shared"]) - F.size(own["shared"])
+            return (more > 0) | ((more == 0) & (m["score"] > own["score"]))
+
+        return F.flatten(F.transform(F.filter(matches, fuller), lambda m: m["shared"]))
+
+    return F.filter(matches, lambda own: F.size(F.array_except(own["shared"], others(own))) > 0)
 
 
 def scan_licenses(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -116,11 +151,10 @@ def scan_licenses(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         "doc_id", "text_key", "n_words", F.coalesce(F.flatten("places"), F.array().cast("array<int>")).alias("places"),
         F.coalesce(F.filter(F.zip_with("places", names, lambda p, n: F.when(F.size(p) > 0, n)), lambda n: n.isNotNull()),
                    F.array().cast("array<string>")).alias("base_labels"))
-    # Templates that differ in one word match the same line; the fullest match names its license.
-    per_line = template_matches(keyed, threshold=threshold).groupBy("doc_id", "text_key", "line") \
-        .agg(F.max(F.struct("score", "license")).alias("top"))
-    found = per_line.groupBy("doc_id", "text_key").agg(
-        F.collect_set("top.license").alias("found"), F.max("top.score").alias("best")).toDF("found_id", "found_key", "found", "best")
+    per_block = template_matches(keyed, threshold=threshold).groupBy("doc_id", "text_key", "block") \
+        .agg(F.collect_set(F.struct("license", "score", "shared")).alias("matches"))
+    found = per_block.select("doc_id", "text_key", F.explode(_fullest(F.col("matches"))).alias("match")).groupBy("doc_id", "text_key").agg(
+        F.collect_set("match.license").alias("found"), F.max("match.score").alias("best")).toDF("found_id", "found_key", "found", "best")
     none = F.array().cast("array<string>")
     return based.join(found, based["doc_id"].eqNullSafe(found["found_id"]) & (based["text_key"] == found["found_key"]), "left").select(
         "doc_id", "n_words", "places", F.array_sort("base_labels").alias("base_labels"),
