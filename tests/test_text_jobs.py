@@ -72,3 +72,21 @@ def test_near_copies_group_edited_pastes(spark):
         groups.setdefault(r.group_id, set()).add(r.buyerName)
     assert {"A", "B"} <= max(groups.values(), key=len)
     assert all("D" not in g for g in groups.values())
+
+
+def test_copies_with_a_third_of_their_word_pairs_changed_are_found(spark):
+    # Made-up comments: 15 of 23 word pairs are shared.
+    rows = []
+    for i in range(12):
+        words = [f"kelime{i}x{k}" for k in range(20)]
+        rows += [("Trendyol", f"{i}a", "p1", " ".join(words)), ("Trendyol", f"{i}b", "p2", " ".join([*words[:16], *"abcd"]))]
+    groups = {}
+    for r in TX.near_duplicate_comments(_store(spark, rows)).collect():
+        groups.setdefault(r.group_id, set()).add(r.buyerName)
+    assert sorted(map(sorted, groups.values())) == sorted([f"{i}a", f"{i}b"] for i in range(12))
+
+
+def test_comments_unlike_the_first_of_their_bucket_are_linked(spark):
+    rows = [(0, 1, doc, grams) for doc, grams in [("a", [1, 2, 3]), ("b", [3, 4, 5, 6]), ("c", [3, 4, 5, 6, 7]), ("d", [1, 2, 3, 8])]]
+    found = TX._bucket_links(spark.createDataFrame(rows, "band int, key long, doc string, grams array<long>"), 0.6).collect()
+    assert sorted(map(tuple, found)) == [("c", "b"), ("d", "a")]

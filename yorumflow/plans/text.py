@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yorumflow.plans.graph import connected_components
 from yorumflow.plans.store_analytics import distinct_typed, present, turkish_lower
 from yorumflow.schemas import NE
+from yorumflow.session import materialize
 
 MIN_RING_COMMENT = 40
 
@@ -42,16 +46,40 @@ def _words(text):
     return F.regexp_extract_all(turkish_lower(text), F.lit(r"(?U)\w+"), 0)
 
 
-def near_duplicate_comments(store: DataFrame, num_hashes: int = 32, bands: int = 8,
+def _bucket_links(rows: DataFrame, threshold: float) -> DataFrame:
+    """Links (src, dst) from each comment of a bucket to the bucket's heads that are similar.
+
+    A comment that is similar to no head so far becomes a head itself.
+    """
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bucket, heads = None, []
+        for batch in batches:
+            links = []
+            for band, key, doc, grams in zip(batch["band"], batch["key"], batch["doc"], batch["grams"], strict=True):
+                if (band, key) != bucket:
+                    bucket, heads = (band, key), []
+                own, near = set(grams.tolist()), []
+                for head, other in heads:
+                    shared = len(own & other)
+                    if shared / (len(own) + len(other) - shared) >= threshold:
+                        near.append((doc, head))
+                if not near:
+                    heads.append((doc, own))
+                links += near
+            yield pd.DataFrame(links, columns=["src", "dst"])
+
+    return rows.repartition("band", "key").sortWithinPartitions("band", "key", "doc").mapInPandas(link, "src string, dst string")
+
+
+def near_duplicate_comments(store: DataFrame, num_hashes: int = 72, bands: int = 24,
                             threshold: float = 0.6) -> DataFrame:
     """Groups of distinct stored comments that are near copies of each other.
 
-    Comments become sets of word bigrams, or the whole text below two words; ``num_hashes`` MinHash values are
-    computed as minimum aggregates of seeded 64-bit hashes.  Comments that
-    share a band of signature values are candidates; each is linked to the
-    smallest comment of its band bucket and kept when the signatures agree on
-    at least ``threshold`` of their values (an estimate of Jaccard
-    similarity).  Groups are the connected components of those links.
+    Comments become sets of word bigrams, or the whole text below two words.  Equal sets are
+    linked directly.  Of the others, those that share a band of their ``num_hashes`` MinHash
+    values meet in a bucket, which 99.7 % of the pairs at a similarity of 0.6 do.  There they are
+    linked to the heads of the bucket from a Jaccard similarity of ``threshold`` on.  Groups are
+    the connected components of those links.
     Returns one row per grouped comment with its group id and size.
     """
     rows = num_hashes // bands
@@ -60,20 +88,16 @@ def near_duplicate_comments(store: DataFrame, num_hashes: int = 32, bands: int =
                                                            for c in ("source", "productURL", "buyerName",
                                                                      "date", "comment")]), 256))
     w = d.select("doc", _words(F.col("comment")).alias("w"), F.col("comment"))
-    grams = w.select("doc", F.explode(F.when(F.size("w") < 2, F.array("comment")).otherwise(
-        F.expr("transform(sequence(1, greatest(size(w) - 1, 1)), i -> concat(get(w, i - 1), ' ', get(w, i)))"))).alias("g")).distinct()
-    sig_cols = [F.min(F.xxhash64(F.lit(i), F.col("g"))).alias(f"h{i}") for i in range(num_hashes)]
-    sigs = grams.groupBy("doc").agg(*sig_cols)
-    sigs = sigs.select("doc", F.array(*[F.col(f"h{i}") for i in range(num_hashes)]).alias("sig"))
-    band_rows = sigs.select("doc", "sig", F.posexplode(F.expr(
+    grams = F.when(F.size("w") < 2, F.array("comment")).otherwise(
+        F.expr("transform(sequence(1, greatest(size(w) - 1, 1)), i -> concat(get(w, i - 1), ' ', get(w, i)))"))
+    sets = materialize(w.select("doc", F.array_sort(F.array_distinct(F.transform(grams, lambda g: F.xxhash64(g)))).alias("grams")))
+    firsts = materialize(sets.groupBy("grams").agg(F.min("doc").alias("head")))
+    equal = sets.join(firsts, "grams").where(F.col("doc") != F.col("head")).select(F.col("doc").alias("src"), F.col("head").alias("dst"))
+    sigs = firsts.select(F.col("head").alias("doc"), "grams", F.expr(
+        f"transform(sequence(0, {num_hashes - 1}), i -> array_min(transform(grams, g -> xxhash64(i, g))))").alias("sig"))
+    band_rows = sigs.select("doc", "grams", F.posexplode(F.expr(
         f"transform(sequence(0, {bands - 1}), b -> xxhash64(b, slice(sig, b * {rows} + 1, {rows})))")).alias("band", "key"))
-    heads = band_rows.groupBy("band", "key").agg(F.min("doc").alias("head"), F.count(F.lit(1)).alias("n"))
-    cand = band_rows.join(heads.where(F.col("n") >= 2), ["band", "key"]).where(F.col("doc") != F.col("head")) \
-        .select("doc", "head").distinct()
-    head_sigs = sigs.select(F.col("doc").alias("head"), F.col("sig").alias("hsig"))
-    cand = cand.join(sigs, "doc").join(head_sigs, "head")
-    agree = F.expr(f"size(filter(arrays_zip(sig, hsig), z -> z.sig = z.hsig)) / {num_hashes}")
-    edges = cand.where(agree >= threshold).select(F.col("doc").alias("src"), F.col("head").alias("dst"))
+    edges = equal.unionByName(_bucket_links(band_rows, threshold))
     comps = connected_components(edges)
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return comps.join(sizes, "component").join(d, comps["node"] == d["doc"]).select(
