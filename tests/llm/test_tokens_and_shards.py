@@ -45,6 +45,13 @@ def test_encoders_agree_with_their_libraries(text):
     assert PIECES.decode(PIECES.encode(text)) == text
 
 
+def test_added_tokens_keep_their_id():
+    text = "one <|endoftext|> two<|endoftext|>"
+    ids = np.frombuffer(WORDS.encode(text), "<u4").tolist()
+    assert ids == TOKENIZER.encode(text, add_special_tokens=False).ids
+    assert ids.count(TOKENIZER.token_to_id("<|endoftext|>")) == 2
+
+
 def test_paths_without_cuts_settle_on_the_way():
     text = "abcdefgh" * 4000
     assert PIECES.encode(text).tolist() == LIBRARY.encode(text)

@@ -125,7 +125,8 @@ class WordEncoder(dict[str, bytes]):
     """Encodes texts with a byte-level BPE tokenizer, and remembers the ids of words.
 
     Such a tokenizer splits a text by ``PARTS`` and encodes each part on its own, so the model
-    sees only parts that are new.
+    sees only parts that are new.  Texts that spell out an added token, such as an end mark, go
+    through the whole tokenizer, which gives the token its own id.
     """
 
     #: How byte-level tokenizers split text before they look at its bytes.
@@ -137,7 +138,9 @@ class WordEncoder(dict[str, bytes]):
         split = json.loads(definition)["pre_tokenizer"]
         if tokenizer.normalizer is not None or split["type"] != "ByteLevel" or split["add_prefix_space"]:
             raise ValueError("only byte-level tokenizers that keep text as it is are supported")
-        self.tokenize = tokenizer.model.tokenize
+        self.tokenizer, self.tokenize = tokenizer, tokenizer.model.tokenize
+        added = [regex.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
+        self.added = regex.compile("|".join(added) or r"(?!)")
         # The characters that stand for bytes: visible Latin-1 is itself, the rest follows from 256 on.
         visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
         hidden = count(256)
@@ -145,6 +148,8 @@ class WordEncoder(dict[str, bytes]):
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as 32-bit integers."""
+        if self.added.search(text):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         return b"".join(map(self.__getitem__, self.PARTS.findall(text)))
 
     def __missing__(self, part: str) -> bytes:
