@@ -1,5 +1,7 @@
 """Copy rings against a brute-force grouping, and near-copy groups on built rows."""
 
+from pyspark.sql import functions as F
+
 from yorumflow.plans import text as TX
 from yorumflow.schemas import RECORD_COLUMNS, STORE_SCHEMA
 
@@ -90,3 +92,12 @@ def test_comments_unlike_the_first_of_their_bucket_are_linked(spark):
     rows = [(0, 1, doc, grams) for doc, grams in [("a", [1, 2, 3]), ("b", [3, 4, 5, 6]), ("c", [3, 4, 5, 6, 7]), ("d", [1, 2, 3, 8])]]
     found = TX._bucket_links(spark.createDataFrame(rows, "band int, key long, doc string, grams array<long>"), 0.6).collect()
     assert sorted(map(tuple, found)) == [("c", "b"), ("d", "a")]
+
+
+def test_words_of_a_single_review_count(spark):
+    # Made-up reviews: each telling word occurs once before the split day.
+    store = _store(spark, [("Trendyol", f"B{i}", f"p{i}", word) for i, word in enumerate(["harika", "berbat"] * 2)])
+    late = F.col("pos") >= 2
+    store = store.withColumn("rating", F.when(F.col("comment") == "harika", "5").otherwise("1")) \
+        .withColumn("review_date", F.when(late, "2022-12-15").otherwise("2022-01-15").cast("date"))
+    assert sorted((r.stars, r.predicted) for r in TX.rating_from_text(store).collect()) == [(1, 1), (5, 5)]

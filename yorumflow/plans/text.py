@@ -118,19 +118,19 @@ def labelled_reviews(store: DataFrame) -> DataFrame:
         .withColumn("stars", r.cast("int")).withColumn("text", turkish_lower(text))
 
 
-def rating_from_text(store: DataFrame, train_before: str = TRAIN_BEFORE, vocab_size: int = 1 << 18,
-                     min_df: float = 2.0, max_iter: int = 100, reg: float = 0.05) -> DataFrame:
+def rating_from_text(store: DataFrame, train_before: str = TRAIN_BEFORE, num_features: int = 1 << 18,
+                     max_iter: int = 100, reg: float = 0.05) -> DataFrame:
     """Predict whole-star ratings from comment and title words.
 
-    A Spark ML pipeline (word tokens, a vocabulary of words seen in at least
-    ``min_df`` training reviews, IDF weights, multinomial logistic regression)
-    is fitted on every labelled review dated before ``train_before`` and
+    A Spark ML pipeline (word tokens, hashed word counts, IDF weights,
+    multinomial logistic regression) is fitted on every labelled review dated before ``train_before`` and
     applied to the rest, which are returned with their true and predicted
-    stars.  The vocabulary is bounded by ``vocab_size``.
+    stars.  Every word counts, however rare; words whose hashes agree in
+    ``num_features`` places share a weight.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import IDF, CountVectorizer, RegexTokenizer
+    from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
 
     data = labelled_reviews(store).withColumn("label", (F.col("stars") - 1).cast("double"))
     day = F.col("review_day")
@@ -139,7 +139,7 @@ def rating_from_text(store: DataFrame, train_before: str = TRAIN_BEFORE, vocab_s
     test = data.where(~is_train)
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"(?U)\W+"),
-        CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=vocab_size, minDF=min_df),
+        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
         IDF(inputCol="tf", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
                            maxIter=max_iter, regParam=reg),
