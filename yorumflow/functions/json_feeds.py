@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from yorumflow.functions.html import page_text
 
 S, I = T.StringType(), T.IntegerType()
 
@@ -76,14 +75,15 @@ TRENDYOL_REVIEWS = _st(
     (CORRUPT, S),
 )
 
+# The status that a Trendyol review page reports in its body.
+IN_BODY_STATUS = _st(("statusCode", I), (CORRUPT, S))
 
-def json_text(body: Column, via_html: bool) -> Column:
-    """The text that is decoded: bodies of HTML-wrapped feeds lose markup first."""
-    return page_text(body) if via_html else body
 
-
-#: A bare number after a key.  The quote of a key is never escaped.
-_KEYED_NUMBER = r'(?<!\\)("\s*:\s*)(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])'
+#: A key with a bare number, or else a whole string.  Strings are passed over as a whole, so what they
+#: hold never counts as a key.  The key's own quote is captured to put it around the number.
+_STRING = r'"(?:[^"\\]|\\.)*+"'
+_KEYED_NUMBER_OR_STRING = (
+    r'((")(?:[^"\\]|\\.)*+"\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,}])|(' + _STRING + ")")
 
 
 def _as_text(kind: T.DataType) -> T.DataType:
@@ -101,12 +101,18 @@ def decode(text: Column, schema: T.StructType) -> Column:
     Numbers keep their spelling where the schema has text, and numbers that a feed
     writes as text are read as numbers where the schema has them.
     """
-    spelled = F.regexp_replace(text, _KEYED_NUMBER, '$1"$2"')
+    spelled = F.regexp_replace(text, _KEYED_NUMBER_OR_STRING, "$1$2$3$2$4")
     doc = F.from_json(spelled, _as_text(schema), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     return doc.try_cast(schema)
 
 
-def decoded_ok(text: Column, doc: Column) -> Column:
-    """True when the text is exactly one JSON object of the expected shape, with or without white space around it."""
-    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(S))
-    return doc.isNotNull() & doc[CORRUPT].isNull() & text.rlike(r"^\s*\{") & F.coalesce(F.size(alone) == 1, F.lit(False))
+def is_object(text: Column) -> Column:
+    """True when the text is exactly one JSON object, whatever its fields, with or without white space around it."""
+    # Between brackets and before an end mark, one object gives a list of two.
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(',"end"]')), T.ArrayType(S))
+    return F.coalesce(text.rlike(r"^\s*\{") & (F.size(listed) == 2), F.lit(False))
+
+
+def fits(doc: Column) -> Column:
+    """True when a text was decoded without a field of another shape than the schema's."""
+    return doc.isNotNull() & doc[CORRUPT].isNull()

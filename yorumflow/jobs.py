@@ -121,7 +121,7 @@ def decode_json_pages(spark, root):
               F.size("ty_reviews.result.productReviews.content"))
     )
     status = F.when((F.col("source") == "Trendyol") & (F.col("kind") == "reviews"), F.col("ty_reviews.statusCode"))
-    ok = F.coalesce(F.col("ok"), F.lit(False))
+    ok = F.coalesce("is_object", F.lit(False))
     return parsed.select(
         "capture_id", "url", "source", "kind", ok.alias("ok"),
         F.when(ok, F.coalesce(items, F.lit(0))).cast("int").alias("n_items"),
@@ -240,9 +240,8 @@ def ok_payloads_job(spark, root):
     t = CaptureTables(spark, root)
     pages = usable_responses(t.responses).rows.where((F.col("source") == "Trendyol") & (F.col("kind") == "reviews"))
     from yorumflow.functions import json_feeds as J
-    status = J.decode(F.col("body"), J.TRENDYOL_REVIEWS)
-    ok = J.decoded_ok(F.col("body"), status)
-    return pages.where(ok & (status["statusCode"] == 200)).select("capture_id", "url", "body")
+    status = J.decode(F.col("body"), J.IN_BODY_STATUS)["statusCode"]
+    return pages.where(J.is_object(F.col("body")) & (status == 200)).select("capture_id", "url", "body")
 
 
 # ---- review records --------------------------------------------------------

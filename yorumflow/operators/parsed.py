@@ -55,7 +55,11 @@ def _python_pass(pages: DataFrame) -> DataFrame:
 
 
 def parse_usable(usable: DataFrame) -> DataFrame:
-    """Parse every usable page once; JSON rows get a typed doc and ``ok``."""
+    """Parse every usable page once.
+
+    JSON rows get a typed doc, ``is_object`` (the text is one JSON object) and ``ok`` (it also has the
+    shape of its feed).
+    """
     is_json_raw = (F.col("source") == "Trendyol") & (F.col("kind") == "reviews")
     python_side = _python_pass(usable.where(~is_json_raw))
     html_names = [name for name, _, _ in HTML_SPECS.values()]
@@ -64,11 +68,12 @@ def parse_usable(usable: DataFrame) -> DataFrame:
         F.col("body").alias("json_text"))
     both = python_side.unionByName(raw_side)
     text = F.col("json_text")
-    json_cols, oks = [], []
+    is_json = F.struct("source", "kind").isin([F.struct(F.lit(s), F.lit(k)) for s, k in JSON_SPECS])
+    json_cols, fits = [], []
     for (src, kind), (name, schema, _) in JSON_SPECS.items():
         hit = (F.col("source") == src) & (F.col("kind") == kind)
         doc = F.when(hit, J.decode(text, schema))
         json_cols.append(doc.alias(name))
-        oks.append(F.when(hit, J.decoded_ok(text, J.decode(text, schema))))
-    ok = F.coalesce(*oks)
-    return both.select(*KEYS, *html_names, *json_cols, ok.alias("ok"))
+        fits.append(F.when(hit, J.fits(F.col(name))))
+    parsed = both.select(*KEYS, *html_names, *json_cols, F.when(is_json, J.is_object(text)).alias("is_object"))
+    return parsed.withColumn("ok", F.coalesce(*fits) & F.col("is_object"))
