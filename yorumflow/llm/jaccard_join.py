@@ -46,6 +46,10 @@ WORDS = 5
 PERCENT = 80
 #: Shingles held by at least so many sets have their frequency looked up when they are put in order.
 FREQUENT = 32
+#: First shingles, rare and frequent ones each, under which a set looks for a head.
+HEAD_KEYS = 6
+#: Shingles counted together in memory.
+COUNTED_AT_ONCE = 4_000_000
 #: Tables of up to so many rows of one or two numbers are sent to all tasks; larger ones are joined by a shuffle.
 SENT_ROWS = 2_000_000
 
@@ -75,7 +79,7 @@ def _sent(table: DataFrame, limit: int) -> DataFrame:
 def set_sizes(docs: DataFrame, words: int = WORDS) -> DataFrame:
     """Per document: doc_id, n_shingles and a digest of its set."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             sizes, digests = [], []
             for text in batch.column(1):
                 own = shingle_set(text.as_py() or b"", words)
@@ -91,29 +95,57 @@ def set_sizes(docs: DataFrame, words: int = WORDS) -> DataFrame:
 def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """The sets of the documents in ``wanted``: doc_id and shingles."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             sets = [shingle_set(text.as_py() or b"", words) for text in batch.column(1)]
             ends = np.cumsum([0, *map(len, sets)])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*sets, np.empty(0, np.int64)])))],
-                names=["doc_id", "shingles"])
+            shingles = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*sets, np.empty(0, np.int64)])))
+            yield pa.RecordBatch.from_arrays([batch.column(0), shingles], names=["doc_id", "shingles"])
 
     chosen = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).join(wanted, "doc_id", "left_semi")
     return chosen.mapInArrow(build, "doc_id long, shingles array<long>")
 
 
-def _folded(shingle: Column) -> Column:
-    """A shingle's place in the frequency table; places are shared by chance, which only changes the order."""
-    return shingle.bitwiseAND(F.lit((1 << 31) - 1)).cast("int")
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, which bounds what a task holds at once."""
+    return (batch.slice(start, rows) for batch in batches for start in range(0, batch.num_rows, rows))
+
+
+def _folded(shingles: np.ndarray) -> np.ndarray:
+    """Places in the frequency table; shingles share a place by chance, which only changes their order."""
+    return shingles & ((1 << 31) - 1)
 
 
-def _starts(sets: DataFrame, percent: int, frequent_from: int, sent_rows: int) -> DataFrame:
-    """Per set: doc_id, size, its first shingles in the common order, and the lists' length under those for ``l`` = 1.
+def _frequencies(sets: DataFrame, total: int, frequent_from: int) -> DataFrame:
+    """How many sets hold the shingles of a place, for places with at least ``frequent_from``.
 
-    The order is by frequency, then by hash; shingles below ``frequent_from`` count as equally rare.
+    Tasks count their own sets first and send sorted runs of places, cut into ranges of about
+    :data:`COUNTED_AT_ONCE` shingles, so that a row holds many shingles and each range fits in memory.
+    """
+    ranges = max(1, total // COUNTED_AT_ONCE)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, held = np.unique(_folded(batch.column(0).flatten().to_numpy()), return_counts=True)
+            ends = np.searchsorted(places, [(i << 31) // ranges for i in range(ranges + 1)])
+            lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(v, pa.int32())) for v in (places, held)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(ranges), pa.int32()), *lists], names=["range", "places", "held"])
+
+    def add(rows: pa.Table) -> pa.Table:
+        places, at = np.unique(rows["places"].combine_chunks().flatten().to_numpy(), return_inverse=True)
+        held = np.bincount(at, weights=rows["held"].combine_chunks().flatten().to_numpy()).astype(np.int64)
+        often = held >= frequent_from
+        return pa.table({"place": places[often].astype(np.int64), "held": held[often]})
+
+    return sets.select("shingles").mapInArrow(count, "range int, places array<int>, held array<int>") \
+        .groupBy("range").applyInArrow(add, "place long, held long")
+
+
+def _starts(sets: DataFrame, counts: DataFrame, percent: int, sent_rows: int) -> DataFrame:
+    """Per set: doc_id, size, its first shingles in the common order, how many of them are rare, and how long the
+    lists under them are for ``l`` = 1.
+
+    The order is by frequency, then by hash; shingles missing in ``counts`` are rare.
     """
-    counts = materialize(sets.select(F.explode("shingles").alias("shingle")).groupBy(_folded(F.col("shingle")).alias("place"))
-                         .agg(F.count(F.lit(1)).alias("held")).where(F.col("held") >= frequent_from))
     size = F.size("shingles")
     length = size - F.ceil(size * percent / 100).cast("int") + 2
     if counts.limit(sent_rows + 1).count() <= sent_rows:
@@ -125,11 +157,10 @@ def _starts(sets: DataFrame, percent: int, frequent_from: int, sent_rows: int) -
             for batch in batches:
                 ordered = []
                 for shingles in batch:
-                    n = len(shingles)
-                    own = np.ones(n, dtype=np.int64)
+                    n, own = len(shingles), np.ones(len(shingles), dtype=np.int64)
                     if len(places):
-                        at = np.minimum(np.searchsorted(places, shingles & ((1 << 31) - 1)), len(places) - 1)
-                        own = np.where(places[at] == shingles & ((1 << 31) - 1), held[at], 1)
+                        at = np.minimum(np.searchsorted(places, _folded(shingles)), len(places) - 1)
+                        own = np.where(places[at] == _folded(shingles), held[at], 1)
                     first = np.lexsort((shingles, own))[:n - -(-n * percent // 100) + 2]
                     ordered.append({"first": shingles[first], "held": own[first]})
                 yield pd.DataFrame(ordered, columns=["first", "held"])
@@ -138,14 +169,14 @@ def _starts(sets: DataFrame, percent: int, frequent_from: int, sent_rows: int) -
         ordered = sets.select("doc_id", size.alias("size"), ordering("shingles").alias("s")).select("doc_id", "size", "s.first", "s.held")
     else:
         each = sets.select("doc_id", size.alias("size"), length.alias("length"), F.explode("shingles").alias("shingle"))
-        each = each.join(counts, _folded(F.col("shingle")) == F.col("place"), "left")
+        each = each.join(counts, F.col("shingle").bitwiseAND(F.lit((1 << 31) - 1)) == F.col("place"), "left")
         entry = F.struct(F.coalesce("held", F.lit(1)).alias("held"), "shingle")
         ordered = each.groupBy("doc_id", "size", "length").agg(F.array_sort(F.collect_list(entry)).alias("all")) \
             .select("doc_id", "size", F.slice("all", 1, F.col("length")).alias("s")) \
             .select("doc_id", "size", F.col("s.shingle").alias("first"), F.col("s.held").alias("held"))
     # The last shingle serves pairs only.
     listed = F.aggregate(F.slice("held", 1, F.size("held") - 1), F.lit(0).cast("long"), lambda total, held: total + held)
-    return ordered.select("doc_id", "size", "first", listed.alias("listed"))
+    return ordered.select("doc_id", "size", "first", F.size(F.filter("held", lambda h: h == 1)).alias("rare"), listed.alias("listed"))
 
 
 def _boundary(starts: DataFrame) -> int:
@@ -183,22 +214,30 @@ def _may_link(a: str, b: str, percent: int) -> Column:
             & (after * (100 + percent) >= (size_a + size_b) * percent))
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int, sent_rows: int) -> DataFrame:
+def _links(pairs: DataFrame, docs: DataFrame, words: int, percent: int, sent_rows: int) -> DataFrame:
     """The pairs (src, dst) whose sets are similar."""
-    by_src = sets.withColumnRenamed("doc_id", "src").join(_sent(pairs, sent_rows), "src").withColumnRenamed("shingles", "a")
-    by_dst = sets.withColumnRenamed("doc_id", "dst").join(_sent(pairs.select("dst").distinct(), sent_rows), "dst", "left_semi") \
-        .withColumnRenamed("shingles", "b")
+    def sets(end: str) -> DataFrame:
+        ids = pairs.select(F.col(end).alias("doc_id")).distinct()
+        return _sets(docs, _sent(ids, sent_rows), words).withColumnRenamed("doc_id", end)
+
+    one = sets("src").withColumnRenamed("shingles", "a").join(_sent(pairs, sent_rows), "src")
+    other = sets("dst").withColumnRenamed("shingles", "b")
     both = F.size(F.array_intersect("a", "b"))
-    return by_src.join(by_dst, "dst").where(both * (100 + percent) >= (F.size("a") + F.size("b")) * percent).select("src", "dst")
+    return one.join(other, "dst").where(both * (100 + percent) >= (F.size("a") + F.size("b")) * percent).select("src", "dst")
+
 
+def _best_heads(starts: DataFrame) -> DataFrame:
+    """For each set the head that it shares most of a few keys with, a key's head being its smallest document.
 
-def _best_heads(filed: DataFrame, percent: int) -> DataFrame:
-    """For each set the head that it shares most keys with, a key's head being its smallest document."""
-    heads = filed.groupBy("key").agg(F.min(F.struct("doc_id", "size", "position", "large")).alias("head"), F.count(F.lit(1)).alias("n")) \
-        .where(F.col("n") > 1).select("key", F.col("head.*"))
-    met = filed.alias("a").join(heads.alias("b"), "key").where((F.col("a.doc_id") != F.col("b.doc_id")) & _may_link("a", "b", percent))
-    shared = met.groupBy(F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst")).agg(F.count(F.lit(1)).alias("keys"))
-    return shared.groupBy("src").agg(F.max_by("dst", F.struct("keys", -F.col("dst"))).alias("dst")).select("src", "dst")
+    The keys are the set's first rare and first frequent shingles: small groups of copies meet under the
+    former, large ones under the latter.
+    """
+    keys = F.array_union(F.slice("first", 1, HEAD_KEYS), F.slice("first", F.col("rare") + 1, HEAD_KEYS))
+    filed = starts.select(F.explode(keys).alias("key"), "doc_id", "size")
+    heads = filed.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where(F.col("head") < F.col("last"))
+    met = filed.join(heads, "key").where(F.col("doc_id") != F.col("head"))
+    shared = met.groupBy("doc_id", "head").agg(F.count(F.lit(1)).alias("keys"))
+    return shared.groupBy("doc_id").agg(F.max_by("head", F.struct("keys", -F.col("head"))).alias("dst")).select(F.col("doc_id").alias("src"), "dst")
 
 
 def _across(filed: DataFrame, parts: DataFrame, percent: int, sent_rows: int) -> DataFrame:
@@ -209,10 +248,11 @@ def _across(filed: DataFrame, parts: DataFrame, percent: int, sent_rows: int) ->
     """
     entries = filed.join(_sent(parts, sent_rows), filed["doc_id"] == parts["node"], "left") \
         .select("key", "doc_id", "size", "position", "large", F.coalesce("component", "doc_id").alias("part"))
-    per_part = entries.groupBy("key", "part").agg(F.count(F.lit(1)).alias("n"))
-    largest = per_part.groupBy("key").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.count(F.lit(1)).alias("parts")) \
-        .where(F.col("parts") > 1).select("key", "main")
-    entries = materialize(entries.join(largest, "key"))
+    mixed = entries.groupBy("key").agg(F.min("part").alias("one"), F.max("part").alias("other")).where(F.col("one") < F.col("other")).select("key")
+    entries = materialize(entries.join(_sent(materialize(mixed), sent_rows), "key"))
+    largest = entries.groupBy("key", "part").agg(F.count(F.lit(1)).alias("n")) \
+        .groupBy("key").agg(F.max_by("part", F.struct("n", "part")).alias("main"))
+    entries = entries.join(largest, "key")
     outside = entries.where(F.col("part") != F.col("main")).alias("a")
     met = outside.join(entries.alias("b"), "key").where(
         (F.col("a.part") != F.col("b.part")) & ((F.col("b.part") == F.col("b.main")) | (F.col("a.doc_id") < F.col("b.doc_id")))
@@ -231,13 +271,14 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
     firsts = sizes.where(F.col("n_shingles") > 0).groupBy("digest").agg(F.min("doc_id").alias("first"), F.min("n_shingles").alias("n"))
     firsts = materialize(firsts)
     # A set of one shingle is similar to equal sets only.
-    wanted = firsts.where(F.col("n") > 1).select(F.col("first").alias("doc_id"))
-    sets = materialize(_sets(docs, _sent(wanted, sent_rows), words))
-    starts = materialize(_starts(sets, percent, frequent_from, sent_rows))
-    filed = materialize(_filed(starts, boundary if boundary is not None else _boundary(starts), percent))
-    near = materialize(_links(materialize(_best_heads(filed, percent)), sets, percent, sent_rows))
+    wanted = firsts.where(F.col("n") > 1)
+    sets = _sets(docs, _sent(wanted.select(F.col("first").alias("doc_id")), sent_rows), words)
+    counts = materialize(_frequencies(sets, wanted.agg(F.sum("n")).first()[0] or 0, frequent_from))
+    starts = materialize(_starts(sets, counts, percent, sent_rows))
+    near = _links(materialize(_best_heads(starts)), docs, words, percent, sent_rows)
     parts = connected_components(near)
-    across = _links(materialize(_across(filed, parts, percent, sent_rows)), sets, percent, sent_rows)
+    filed = _filed(starts, boundary if boundary is not None else _boundary(starts), percent)
+    across = _links(materialize(_across(filed, parts, percent, sent_rows)), docs, words, percent, sent_rows)
     joined = connected_components(parts.select(F.col("node").alias("src"), F.col("component").alias("dst")).unionByName(across))
     classes = firsts.join(joined, firsts["first"] == joined["node"], "left").select("digest", F.coalesce("component", "first").alias("component"))
     return sizes.join(classes, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
