@@ -27,10 +27,9 @@ empty tables need no care: a null text has an empty set, and empty sets are link
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,7 +48,7 @@ FREQUENT = 32
 #: First shingles, rare and frequent ones each, under which a set looks for a head.
 HEAD_KEYS = 6
 #: Shingles counted together in memory.
-COUNTED_AT_ONCE = 4_000_000
+COUNTED_AT_ONCE = 1_000_000
 #: Tables of up to so many rows of one or two numbers are sent to all tasks; larger ones are joined by a shuffle.
 SENT_ROWS = 2_000_000
 
@@ -92,22 +91,29 @@ def set_sizes(docs: DataFrame, words: int = WORDS) -> DataFrame:
         measure, "doc_id long, n_shingles long, digest binary")
 
 
-def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """The sets of the documents in ``wanted``: doc_id and shingles."""
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, which bounds what a task holds at once."""
+    return (batch.slice(start, rows) for batch in batches for start in range(0, batch.num_rows, rows))
+
+
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    """One list for each array of whole numbers."""
+    ends = np.cumsum([0, *map(len, arrays)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*arrays, np.empty(0, np.int64)])))
+
+
+def _from_sets(docs: DataFrame, wanted: DataFrame, words: int, make: Callable[[pa.Array, list[np.ndarray]], dict], schema: str) -> DataFrame:
+    """What ``make`` returns for the ids and sets of the documents in ``wanted``, some hundred at a time."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            sets = [shingle_set(text.as_py() or b"", words) for text in batch.column(1)]
-            ends = np.cumsum([0, *map(len, sets)])
-            shingles = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*sets, np.empty(0, np.int64)])))
-            yield pa.RecordBatch.from_arrays([batch.column(0), shingles], names=["doc_id", "shingles"])
+            yield pa.RecordBatch.from_pydict(make(batch.column(0), [shingle_set(text.as_py() or b"", words) for text in batch.column(1)]))
 
-    chosen = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).join(wanted, "doc_id", "left_semi")
-    return chosen.mapInArrow(build, "doc_id long, shingles array<long>")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).join(wanted, "doc_id", "left_semi").mapInArrow(build, schema)
 
 
-def _slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches, which bounds what a task holds at once."""
-    return (batch.slice(start, rows) for batch in batches for start in range(0, batch.num_rows, rows))
+def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """The sets of the documents in ``wanted``: doc_id and shingles."""
+    return _from_sets(docs, wanted, words, lambda ids, sets: {"doc_id": ids, "shingles": _lists(sets)}, "doc_id long, shingles array<long>")
 
 
 def _folded(shingles: np.ndarray) -> np.ndarray:
@@ -115,20 +121,19 @@ def _folded(shingles: np.ndarray) -> np.ndarray:
     return shingles & ((1 << 31) - 1)
 
 
-def _frequencies(sets: DataFrame, total: int, frequent_from: int) -> DataFrame:
+def _frequencies(docs: DataFrame, wanted: DataFrame, words: int, total: int, frequent_from: int) -> DataFrame:
     """How many sets hold the shingles of a place, for places with at least ``frequent_from``.
 
-    Tasks count their own sets first and send sorted runs of places, cut into ranges of about
+    Tasks count some sets at a time and send sorted runs of places, cut into ranges of about
     :data:`COUNTED_AT_ONCE` shingles, so that a row holds many shingles and each range fits in memory.
     """
     ranges = max(1, total // COUNTED_AT_ONCE)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places, held = np.unique(_folded(batch.column(0).flatten().to_numpy()), return_counts=True)
-            ends = np.searchsorted(places, [(i << 31) // ranges for i in range(ranges + 1)])
-            lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(v, pa.int32())) for v in (places, held)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(ranges), pa.int32()), *lists], names=["range", "places", "held"])
+    def count(_: pa.Array, sets: list[np.ndarray]) -> dict:
+        places, held = np.unique(_folded(np.concatenate(sets)), return_counts=True)
+        ends = pa.array(np.searchsorted(places, [(i << 31) // ranges for i in range(ranges + 1)]), pa.int32())
+        return {"range": pa.array(range(ranges), pa.int32()), "places": pa.ListArray.from_arrays(ends, pa.array(places, pa.int32())),
+                "held": pa.ListArray.from_arrays(ends, pa.array(held, pa.int32()))}
 
     def add(rows: pa.Table) -> pa.Table:
         places, at = np.unique(rows["places"].combine_chunks().flatten().to_numpy(), return_inverse=True)
@@ -136,43 +141,42 @@ def _frequencies(sets: DataFrame, total: int, frequent_from: int) -> DataFrame:
         often = held >= frequent_from
         return pa.table({"place": places[often].astype(np.int64), "held": held[often]})
 
-    return sets.select("shingles").mapInArrow(count, "range int, places array<int>, held array<int>") \
+    return _from_sets(docs, wanted, words, count, "range int, places array<int>, held array<int>") \
         .groupBy("range").applyInArrow(add, "place long, held long")
 
 
-def _starts(sets: DataFrame, counts: DataFrame, percent: int, sent_rows: int) -> DataFrame:
+def _starts(docs: DataFrame, wanted: DataFrame, words: int, counts: DataFrame, percent: int, sent_rows: int) -> DataFrame:
     """Per set: doc_id, size, its first shingles in the common order, how many of them are rare, and how long the
     lists under them are for ``l`` = 1.
 
     The order is by frequency, then by hash; shingles missing in ``counts`` are rare.
     """
-    size = F.size("shingles")
-    length = size - F.ceil(size * percent / 100).cast("int") + 2
     if counts.limit(sent_rows + 1).count() <= sent_rows:
         table = counts.toPandas().sort_values("place")
-        known = sets.sparkSession.sparkContext.broadcast((table["place"].to_numpy(np.int64), table["held"].to_numpy(np.int64)))
+        known = docs.sparkSession.sparkContext.broadcast((table["place"].to_numpy(np.int64), table["held"].to_numpy(np.int64)))
 
-        def order(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        def order(ids: pa.Array, sets: list[np.ndarray]) -> dict:
             places, held = known.value
-            for batch in batches:
-                ordered = []
-                for shingles in batch:
-                    n, own = len(shingles), np.ones(len(shingles), dtype=np.int64)
-                    if len(places):
-                        at = np.minimum(np.searchsorted(places, _folded(shingles)), len(places) - 1)
-                        own = np.where(places[at] == _folded(shingles), held[at], 1)
-                    first = np.lexsort((shingles, own))[:n - -(-n * percent // 100) + 2]
-                    ordered.append({"first": shingles[first], "held": own[first]})
-                yield pd.DataFrame(ordered, columns=["first", "held"])
-
-        ordering = F.pandas_udf(order, "first array<long>, held array<long>")
-        ordered = sets.select("doc_id", size.alias("size"), ordering("shingles").alias("s")).select("doc_id", "size", "s.first", "s.held")
+            first, first_held = [], []
+            for shingles in sets:
+                n, own = len(shingles), np.ones(len(shingles), dtype=np.int64)
+                if len(places):
+                    at = np.minimum(np.searchsorted(places, _folded(shingles)), len(places) - 1)
+                    own = np.where(places[at] == _folded(shingles), held[at], 1)
+                chosen = np.lexsort((shingles, own))[:n - -(-n * percent // 100) + 2]
+                first.append(shingles[chosen])
+                first_held.append(own[chosen])
+            return {"doc_id": ids, "size": pa.array(map(len, sets), pa.int32()), "first": _lists(first), "held": _lists(first_held)}
+
+        ordered = _from_sets(docs, wanted, words, order, "doc_id long, size int, first array<long>, held array<long>")
     else:
-        each = sets.select("doc_id", size.alias("size"), length.alias("length"), F.explode("shingles").alias("shingle"))
+        size = F.size("shingles")
+        each = _sets(docs, wanted, words).select("doc_id", size.alias("size"), F.explode("shingles").alias("shingle"))
         each = each.join(counts, F.col("shingle").bitwiseAND(F.lit((1 << 31) - 1)) == F.col("place"), "left")
         entry = F.struct(F.coalesce("held", F.lit(1)).alias("held"), "shingle")
-        ordered = each.groupBy("doc_id", "size", "length").agg(F.array_sort(F.collect_list(entry)).alias("all")) \
-            .select("doc_id", "size", F.slice("all", 1, F.col("length")).alias("s")) \
+        length = F.col("size") - F.ceil(F.col("size") * percent / 100).cast("int") + 2
+        ordered = each.groupBy("doc_id", "size").agg(F.array_sort(F.collect_list(entry)).alias("all")) \
+            .select("doc_id", "size", F.slice("all", 1, length).alias("s")) \
             .select("doc_id", "size", F.col("s.shingle").alias("first"), F.col("s.held").alias("held"))
     # The last shingle serves pairs only.
     listed = F.aggregate(F.slice("held", 1, F.size("held") - 1), F.lit(0).cast("long"), lambda total, held: total + held)
@@ -272,9 +276,10 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
     firsts = materialize(firsts)
     # A set of one shingle is similar to equal sets only.
     wanted = firsts.where(F.col("n") > 1)
-    sets = _sets(docs, _sent(wanted.select(F.col("first").alias("doc_id")), sent_rows), words)
-    counts = materialize(_frequencies(sets, wanted.agg(F.sum("n")).first()[0] or 0, frequent_from))
-    starts = materialize(_starts(sets, counts, percent, sent_rows))
+    total = wanted.agg(F.sum("n")).first()[0] or 0
+    wanted = _sent(wanted.select(F.col("first").alias("doc_id")), sent_rows)
+    counts = materialize(_frequencies(docs, wanted, words, total, frequent_from))
+    starts = materialize(_starts(docs, wanted, words, counts, percent, sent_rows))
     near = _links(materialize(_best_heads(starts)), docs, words, percent, sent_rows)
     parts = connected_components(near)
     filed = _filed(starts, boundary if boundary is not None else _boundary(starts), percent)
