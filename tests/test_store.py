@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from yorumflow.schemas import RECORD_COLUMNS, REVIEW_SCHEMA
 from yorumflow.sources import store as ST
+from yorumflow.sources.runs import RunFolder
 
 
 def _reviews(spark, run_id, texts):
@@ -54,13 +55,22 @@ def test_replay_without_rows_clears_the_run(spark):
     assert [(r.run_id, r.comment) for r in ST.open_store(spark, path).collect()] == [("r2", "c")]
 
 
-def test_rejects_of_an_earlier_try_do_not_stay(spark):
-    path = tempfile.mkdtemp(prefix="rejects-") + "/rejects"
-    rows = spark.createDataFrame([("u1",), ("u2",)], "url string")
-    ST.replace_run(rows, path, "r1")
-    ST.replace_run(rows, path, "r2")
-    ST.replace_run(rows.limit(0), path, "r1")
-    assert {r.run_id for r in spark.read.parquet(path).collect()} == {"r2"}
+def test_an_attempt_counts_as_a_whole_once_recorded(spark):
+    folder = RunFolder(tempfile.mkdtemp(prefix="runs-"))
+    rows = spark.createDataFrame([("r1", "X", "u1", 1, "bad_date"), ("r2", "X", "u2", 1, "bad_date")],
+                                 "run_id string, source string, url string, pos int, reason string").withColumn("capture_id", F.col("run_id"))
+
+    def rejects():
+        return {(r.run_id, r.url) for r in folder.read(spark, "rejects").collect()}
+
+    folder.write("rejects", rows, "first")
+    assert rejects() == set()
+    folder.record(rows.select("run_id"), "first")
+    assert rejects() == {("r1", "u1"), ("r2", "u2")}
+    folder.write("rejects", rows.withColumn("url", F.lit("new")), "crashed")
+    assert rejects() == {("r1", "u1"), ("r2", "u2")}
+    folder.record(rows.select("run_id").where("run_id = 'r1'"), "without rows")
+    assert rejects() == {("r2", "u2")}
 
 
 def test_export_keeps_outer_white_space(spark):

@@ -11,21 +11,22 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from yorumflow.functions import dates as D
-from yorumflow.operators import amazon, cutoff as C, hepsiburada as HB, trendyol as TY
+from yorumflow.operators import amazon, cutoff as C, hepsiburada as HB, n11 as N11, trendyol as TY
 from yorumflow.operators.inputs import Inputs
 from yorumflow.operators.parsed import parse_usable
-from yorumflow.operators.records import RULE_NONE, RULE_PARITY, assemble
+from yorumflow.operators.records import RULE_LEADING, RULE_NONE, RULE_PARITY, assemble
 from yorumflow.plans import ingest as I
 from yorumflow.plans import monitoring as M
 from yorumflow.plans import store_analytics as A
-from yorumflow.schemas import NA, NE, RECORD_COLUMNS, REVIEW_SCHEMA, SOURCES
+from yorumflow.schemas import CUTOFFS_SCHEMA, NA, NE, RECORD_COLUMNS, REVIEW_SCHEMA, SOURCES
 from yorumflow.session import materialize, scratch_path
 from yorumflow.sources import store as ST
 from yorumflow.sources.responses import usable_responses, usable_urls
+from yorumflow.sources.runs import RunFolder, read_or_empty
 from yorumflow.sources.tables import CaptureTables, scan_responses
 
 
@@ -71,8 +72,12 @@ class Workspace:
             self.flows[source] = I.FLOWS[source](self.inputs, full=self.full)
         return self.flows[source]
 
+    @cached_property
+    def capture_cutoffs(self) -> DataFrame:
+        return I.current_cutoffs(self.tables, self.inputs.captures)
+
     def reviews(self, source: str, rule: str = RULE_NONE) -> DataFrame:
-        return assemble(self.flow(source), rule=rule, cutoffs=self.cutoffs, captures=self.inputs.captures)[0]
+        return assemble(self.flow(source), rule, self.capture_cutoffs if rule != RULE_NONE else None)[0]
 
     def all_reviews(self, rule: str = RULE_NONE) -> DataFrame:
         out = None
@@ -95,9 +100,13 @@ def first_capture_id(tables: CaptureTables, source: str) -> str | None:
 
 # ---- sources and responses ------------------------------------------------
 
-def scan_responses_job(spark, root):
-    """All valid response rows with the fixed schema (malformed rows counted apart)."""
-    return scan_responses(spark, f"{root}/responses.parquet").rows
+def scan_responses_job(spark, root, sources=None, report: Observation | None = None):
+    """Valid response rows with the fixed schema, optionally of some sources only.
+
+    The scan itself counts valid and malformed rows.  Once the rows have been read, ``report.get`` holds
+    ``n_valid`` and ``n_invalid``.
+    """
+    return scan_responses(spark, f"{root}/responses.parquet", sources, report or Observation("scan_responses")).rows
 
 
 def usable_responses_job(spark, root, rejects_path: str | None = None):
@@ -287,8 +296,7 @@ def dayfirst_dates(spark, root):
     """Day keys of dated comment items of every usable N11 review page; bad dates left out."""
     ws = Workspace(spark, root, sources=["N11"])
     pages = ws.inputs.docs("N11", "reviews")
-    it = pages.select("capture_id", F.col("url").alias("page_url"), F.posexplode("doc.items").alias("pos", "it")) \
-        .where(F.col("it.has_date"))
+    it = pages.select("capture_id", F.col("url").alias("page_url"), F.posexplode(N11.dated_items(F.col("doc.items"))).alias("pos", "it"))
     key, day = D.dayfirst_date(F.col("it.date"))
     return it.select("capture_id", "page_url", F.col("pos").cast("int"), F.col("it.date").alias("raw"),
                      key.alias("date_key"), day.alias("review_date")).where(F.col("date_key").isNotNull())
@@ -369,8 +377,7 @@ def newer_than_cutoff_job(spark, root):
 
 def take_while_new_job(spark, root):
     ws = Workspace(spark, root)
-    return C.take_while_new(ws.all_reviews(), ws.cutoffs, page_cols=("run_id", "page_url")).select(
-        *REVIEW_SCHEMA.fieldNames(), "cutoff")
+    return C.attach_cutoff(ws.all_reviews(RULE_LEADING), ws.cutoffs).select(*REVIEW_SCHEMA.fieldNames(), "cutoff")
 
 
 def attach_pages_job(spark, root):
@@ -403,42 +410,43 @@ def attach_product_job(spark, root):
 
 # ---- ingest jobs --------------------------------------------------------------
 
-def run_first(spark, root, source: str, complete: bool = False) -> DataFrame:
-    """Run (and commit when complete) the earliest capture of a source into a scratch store."""
-    t = CaptureTables(spark, root)
-    cid = first_capture_id(t, source)
-    if cid is None:
+def _ingest(spark, root, capture_id: str | None, default_source: str, sources, complete: bool, target: str | None) -> DataFrame:
+    tables = CaptureTables(spark, root)
+    capture_id = capture_id or first_capture_id(tables, default_source)
+    if capture_id is None:
         return spark.createDataFrame([], REVIEW_SCHEMA)
-    paths = I.RunPaths.under(scratch_path(spark, "run"))
-    return I.run_capture(t, cid, paths, complete=complete).records
+    folder = RunFolder(target or scratch_path(spark, "run"))
+    return I.run_capture(tables, capture_id, folder, sources=sources, complete=complete).records
 
 
-def ingest_hepsiburada_capture(spark, root):
-    return run_first(spark, root, "HepsiBurada")
+def ingest_hepsiburada_capture(spark, root, capture_id: str | None = None, target: str | None = None):
+    """Run one HepsiBurada capture (default: the earliest) into the run folder ``target``; returns its records."""
+    return _ingest(spark, root, capture_id, "HepsiBurada", ["HepsiBurada"], False, target)
 
 
-def ingest_amazon_capture(spark, root):
-    return run_first(spark, root, "Amazon")
+def ingest_amazon_capture(spark, root, capture_id: str | None = None, target: str | None = None):
+    """Run one Amazon capture (default: the earliest) into the run folder ``target``; returns its records."""
+    return _ingest(spark, root, capture_id, "Amazon", ["Amazon"], False, target)
 
 
-def ingest_n11_capture(spark, root):
-    return run_first(spark, root, "N11")
+def ingest_n11_capture(spark, root, capture_id: str | None = None, target: str | None = None):
+    """Run one N11 capture (default: the earliest) into the run folder ``target``; returns its records."""
+    return _ingest(spark, root, capture_id, "N11", ["N11"], False, target)
 
 
-def ingest_trendyol_capture(spark, root):
-    return run_first(spark, root, "Trendyol")
+def ingest_trendyol_capture(spark, root, capture_id: str | None = None, target: str | None = None):
+    """Run one Trendyol capture (default: the earliest) into the run folder ``target``; returns its records."""
+    return _ingest(spark, root, capture_id, "Trendyol", ["Trendyol"], False, target)
 
 
-def ingest_capture(spark, root, capture_id: str | None = None, sources=SOURCES, complete: bool = False):
+def ingest_capture(spark, root, capture_id: str | None = None, sources=SOURCES, complete: bool = False, target: str | None = None):
     """Ingest one capture (default: the earliest Trendyol capture) with source dispatch."""
-    t = CaptureTables(spark, root)
-    cid = capture_id or first_capture_id(t, "Trendyol")
-    paths = I.RunPaths.under(scratch_path(spark, "run"))
-    return I.run_capture(t, cid, paths, sources=sources, complete=complete).records
+    return _ingest(spark, root, capture_id, "Trendyol", sources, complete, target)
 
 
-def ingest_capture_complete(spark, root, capture_id: str | None = None):
-    return ingest_capture(spark, root, capture_id, complete=True)
+def ingest_capture_complete(spark, root, capture_id: str | None = None, target: str | None = None):
+    """Ingest one capture and keep every review after the cutoff and before the run day."""
+    return ingest_capture(spark, root, capture_id, complete=True, target=target)
 
 
 def union_reviews(spark, root):
@@ -447,30 +455,31 @@ def union_reviews(spark, root):
     return ws.all_reviews(RULE_PARITY)
 
 
-def _all_parity(spark, root):
-    return I.ingest(CaptureTables(spark, root), rule=RULE_PARITY)
-
-
 def pending_pages_job(spark, root):
-    return _all_parity(spark, root).pending
+    """Planned pages of every capture that have no usable response."""
+    return I.crawl(CaptureTables(spark, root)).pending
 
 
 def capture_completeness_job(spark, root):
-    return _all_parity(spark, root).completeness
+    """Whether each capture has every planned page, which lets its run commit."""
+    return I.crawl(CaptureTables(spark, root)).completeness
 
 
 def capture_rejects_job(spark, root):
-    r = _all_parity(spark, root).rejects
-    return r.select("capture_id", "source", "url", "pos", "reason").distinct()
+    """What the runs of all captures could not turn into records."""
+    tables = CaptureTables(spark, root)
+    pages = I.crawl(tables)
+    rejects = pages.records(RULE_PARITY, I.current_cutoffs(tables, pages.captures))[1]
+    return rejects.select("capture_id", "source", "url", "pos", "reason").distinct()
 
 
 def advance_cutoffs_job(spark, root, state_path: str | None = None):
     """Cutoff rows of every committed capture, written to the state table partitioned by run."""
-    res = _all_parity(spark, root)
+    pages = I.crawl(CaptureTables(spark, root))
     path = state_path or scratch_path(spark, "cutoff-state")
-    ST.write_run_partition(C.advance_cutoffs(res.captures, res.completeness), path, ["run_id"])
-    from yorumflow.schemas import CUTOFFS_SCHEMA
-    return ST.read_or_empty(spark, path, CUTOFFS_SCHEMA).select("source", "run_id", "cutoff")
+    C.advance_cutoffs(pages.captures, pages.completeness).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path)
+    return read_or_empty(spark, path, CUTOFFS_SCHEMA).select("source", "run_id", "cutoff")
 
 
 # ---- store jobs -------------------------------------------------------------------
@@ -483,12 +492,10 @@ def append_reviews_job(spark, root):
     """The store after appending the earliest Trendyol run, written for real and read back."""
     t = CaptureTables(spark, root)
     base = scratch_path(spark, "store")
-    seed = t.review_store
-    ST.write_run_partition(seed, base, ["source", "run_id"])
+    ST.append_reviews(t.review_store, base)
     cid = first_capture_id(t, "Trendyol")
     if cid is not None:
-        run = materialize(I.ingest_capture(t, cid).records)
-        ST.append_reviews(run, base, run_id=cid)
+        ST.append_reviews(I.ingest_capture(t, cid).records, base, run_id=cid)
     return ST.open_store(spark, base)
 
 
@@ -613,18 +620,18 @@ def stream_captures(spark, root):
     """Final committed rows after streaming the capture manifest through ingestion."""
     from yorumflow.streaming import captures as SC
     t = CaptureTables(spark, root)
-    paths = SC.StreamPaths(scratch_path(spark, "capture-stream"))
-    SC.run_capture_stream(spark, t, f"{root}/captures.parquet", paths)
-    return SC.committed_rows(spark, paths)
+    folder = RunFolder(scratch_path(spark, "capture-stream"))
+    SC.run_capture_stream(spark, t, f"{root}/captures.parquet", folder)
+    return SC.committed_rows(spark, folder)
 
 
 def stream_review_counts(spark, root):
     """Committed captures, rows and rejects per source and run date, from the capture stream."""
     from yorumflow.streaming import captures as SC
     t = CaptureTables(spark, root)
-    paths = SC.StreamPaths(scratch_path(spark, "capture-stream"))
-    SC.run_capture_stream(spark, t, f"{root}/captures.parquet", paths)
-    return SC.review_counts(spark, paths)
+    folder = RunFolder(scratch_path(spark, "capture-stream"))
+    SC.run_capture_stream(spark, t, f"{root}/captures.parquet", folder)
+    return SC.review_counts(spark, folder)
 
 
 def stream_usable_responses(spark, root):

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yorumflow.functions.dates import turkish_date
-from yorumflow.operators.inputs import Inputs, attach_pages
+from yorumflow.operators.cutoff import leading_new
+from yorumflow.operators.inputs import Inputs, attach_pages, with_cutoffs
 from yorumflow.operators.pages import page_number, planned_rows, walk
 from yorumflow.operators.records import SourceFlow, reject_rows
 from yorumflow.schemas import NE
@@ -97,15 +98,22 @@ def required_text(c) -> F.Column:
 
 
 def review_items(parsed: DataFrame, kept: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The reviews of the walked pages, and the pages that lack a required text.
+
+    Pages with a ``cutoff`` give the reviews before the first that is not new.
+    """
     pages = parsed.join(kept.select("capture_id", "url").distinct(), ["capture_id", "url"])
     missing = F.col("doc.total_rating").isNull() | F.col("doc.product_title").isNull()
     rejects = reject_rows(pages.where(missing), SOURCE, "url", F.lit(None), F.lit("missing_field"))
     b = F.col("b")
     key, day = turkish_date(b["date"])
+    blocks = F.col("doc.blocks")
+    if "cutoff" in pages.columns:
+        blocks = leading_new(blocks, lambda e: turkish_date(e["date"])[0], lambda e: F.lit(False))
     items = pages.where(~missing).select(
         "capture_id", F.col("url").alias("page_url"),
         F.col("doc.total_rating").alias("total_rating"), F.col("doc.product_title").alias("product_title"),
-        F.posexplode("doc.blocks").alias("pos", "b"),
+        F.posexplode(blocks).alias("pos", "b"),
     ).select(
         "capture_id", "page_url", "pos",
         required_text(F.col("product_title")).alias("productTitle"),
@@ -139,7 +147,7 @@ def flow(inp: Inputs, full: bool = False) -> SourceFlow:
     links = materialize(review_links(inp, prods))
     parsed = materialize(review_pages(inp, links))
     rkept, rnext = review_walk(parsed, links)
-    items, rejects = review_items(parsed, rkept)
+    rejects = review_items(parsed, rkept)[1]
     occurrences = rkept.select("capture_id", "review_link", F.col("url").alias("page_url")).join(
         links.select("capture_id", "review_link", "listing_page", "product_pos"), ["capture_id", "review_link"]
     ).drop("review_link")
@@ -160,9 +168,11 @@ def flow(inp: Inputs, full: bool = False) -> SourceFlow:
         .unionByName(prods.select("capture_id", F.col("product_url").alias("url"), F.lit("product").alias("kind")))
         .unionByName(rkept.select("capture_id", "url", F.lit("reviews").alias("kind")))
     )
-    page_products = first_review.unionByName(rkept.select("capture_id", "url")) \
-        .unionByName(rnext.select("capture_id", "url")).select("capture_id", "url", F.col("url").alias("productURL"))
+    first_page = links.select("capture_id", "review_link", F.concat(F.col("review_link"), F.lit("&pageNumber=1")).alias("url"))
+    page_products = first_page.unionByName(rkept.select("capture_id", "review_link", "url")) \
+        .unionByName(rnext.select("capture_id", "review_link", "url")) \
+        .select("capture_id", "url", F.col("review_link").alias("productURL"))
     parts = {"listings": listings, "listing_walk": lkept, "products": prods, "review_links": links,
              "review_pages": parsed, "review_walk": rkept, "page_products": page_products}
-    return SourceFlow(SOURCE, items, occurrences, planned, rejects, take_while=True,
+    return SourceFlow(SOURCE, lambda cutoffs: review_items(with_cutoffs(parsed, cutoffs), rkept)[0], occurrences, planned, rejects, take_while=True,
                       parts=parts, plan_rows=plan_rows)

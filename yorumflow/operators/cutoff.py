@@ -8,6 +8,8 @@ not new, which is how the crawler stops reading a page.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,19 +69,22 @@ def attach_cutoff(reviews: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def cutoff_for(current: DataFrame, source: str):
-    """The current cutoff of one source as a value (one row of a per-source table)."""
-    rows = current.where(F.col("source") == source).select("cutoff").collect()
-    return rows[0][0] if rows and rows[0][0] is not None else None
+def capture_cutoffs(captures: DataFrame, current: DataFrame) -> DataFrame:
+    """Per capture: capture_id, as_of and its source's current cutoff."""
+    return captures.join(current.select("source", "cutoff"), "source", "left").select(
+        "capture_id", "as_of", F.coalesce("cutoff", default_cutoff()).alias("cutoff"))
 
 
-def attach_fixed_cutoff(reviews: DataFrame, cutoff) -> DataFrame:
-    """Add ``cutoff`` and ``is_new`` when every row shares one cutoff (a single source)."""
-    value = F.lit(cutoff).cast("date") if cutoff is not None else default_cutoff()
-    return (
-        reviews.withColumn("cutoff", value)
-        .withColumn("is_new", F.col("date_key") > cutoff_text(F.col("cutoff")))
-    )
+def chained_cutoffs(runs: DataFrame, current: DataFrame) -> DataFrame:
+    """Per capture the cutoff it has when captures run one after another: capture_id, as_of, cutoff.
+
+    ``runs`` holds capture_id, source, as_of and complete, a row per capture.  A complete capture leaves its
+    run date as cutoff to those after it in its source, by run date and id; before the first, ``current`` holds.
+    """
+    earlier = Window.partitionBy("source").orderBy("as_of", "capture_id").rowsBetween(Window.unboundedPreceding, -1)
+    left = F.last(F.when(F.col("complete"), F.col("as_of")), ignorenulls=True).over(earlier)
+    return runs.withColumn("left", left).join(current.select("source", "cutoff"), "source", "left").select(
+        "capture_id", "as_of", F.coalesce("left", "cutoff", default_cutoff()).alias("cutoff"))
 
 
 def newer_than_cutoff(reviews: DataFrame, current: DataFrame) -> DataFrame:
@@ -87,19 +92,24 @@ def newer_than_cutoff(reviews: DataFrame, current: DataFrame) -> DataFrame:
     return attach_cutoff(reviews, current).where(F.col("is_new")).drop("is_new")
 
 
-def newer_than_fixed(reviews: DataFrame, cutoff) -> DataFrame:
-    return attach_fixed_cutoff(reviews, cutoff).where(F.col("is_new")).drop("is_new")
+def leading_new(entries: Column, key: Callable[[Column], Column], passed_over: Callable[[Column], Column]) -> Column:
+    """The entries of a page's array before the first that is not new, judged by the row's ``cutoff``.
+
+    ``key`` gives an entry's date key; a NULL key is not new.  Entries that ``passed_over`` marks, those with a
+    rejected date, end nothing.  The array is cut before it is exploded, so no review text is shuffled.
+    """
+    ends = F.transform(entries, lambda e: ~passed_over(e) & ~F.coalesce(key(e) > cutoff_text(F.col("cutoff")), F.lit(False)))
+    end = F.array_position(ends, F.lit(True)).cast("int")
+    return F.when(end > 0, F.slice(entries, 1, F.greatest(end - 1, F.lit(0)))).otherwise(entries)
 
 
-def take_while_new(reviews: DataFrame, current: DataFrame | None,
-                   page_cols=("run_id", "page_url"), fixed=None) -> DataFrame:
+def take_while_new(reviews: DataFrame, current: DataFrame, page_cols=("run_id", "page_url")) -> DataFrame:
     """Per page, keep rows positioned before the first row that is not new.
 
-    A NULL key counts as not new.  Pages hold a bounded number of reviews, so
-    the window partition per page is small; rows of one page are judged
-    together, later pages of the same product on their own.
+    A NULL key counts as not new.  This is the rule for tables that hold a row per review; pages
+    that are still arrays are cut by :func:`leading_new`, without a shuffle.
     """
-    marked = attach_cutoff(reviews, current) if current is not None else attach_fixed_cutoff(reviews, fixed)
+    marked = attach_cutoff(reviews, current)
     stop = F.min(F.when(~F.coalesce(F.col("is_new"), F.lit(False)), F.col("pos"))).over(
         Window.partitionBy(*page_cols)
     )

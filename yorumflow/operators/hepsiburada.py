@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yorumflow.functions.dates import iso_day
-from yorumflow.operators.inputs import Inputs, attach_pages
+from yorumflow.operators.cutoff import leading_new
+from yorumflow.operators.inputs import Inputs, attach_pages, with_cutoffs
 from yorumflow.operators.pages import int_range, page_number, planned_rows
 from yorumflow.operators.records import SourceFlow, reject_rows
 from yorumflow.schemas import NE
@@ -98,11 +99,21 @@ def review_pages(inp: Inputs, plan: DataFrame) -> DataFrame:
     return attach_pages(urls, inp.docs(SOURCE, "reviews"))
 
 
+def bad_day(created: Column) -> Column:
+    """Whether a creation stamp gives no real day."""
+    return iso_day(created)[1].isNull()
+
+
 def review_entries(pages: DataFrame, captures: DataFrame, counted_only: bool = True) -> DataFrame:
-    """The entries of each page, with as_of; with ``counted_only`` the first ``currentItemCount`` of them."""
+    """The entries of each page, with as_of; with ``counted_only`` the first ``currentItemCount`` of them.
+
+    Pages with a ``cutoff`` give the entries before the first that is not new.
+    """
     lst = F.col("doc.data.approvedUserContent.approvedUserContentList")
     n = F.least(F.coalesce(F.col("doc.currentItemCount"), F.lit(0)), F.coalesce(F.size(lst), F.lit(0)))
     picked = F.when(n > 0, F.slice(lst, 1, n)) if counted_only else lst
+    if "cutoff" in pages.columns:
+        picked = leading_new(picked, lambda e: iso_day(e["createdAt"])[0], lambda e: bad_day(e["createdAt"]))
     return pages.where("ok").join(captures.select("capture_id", "as_of"), "capture_id").select(
         "capture_id", F.col("url").alias("page_url"), "as_of", F.posexplode(picked).alias("pos", "e"),
     )
@@ -155,7 +166,7 @@ def review_items(entries: DataFrame) -> DataFrame:
         e["createdAt"].alias("raw_date"),
         key.alias("date_key"),
         day.alias("review_date"),
-        F.when(e["createdAt"].isNull(), F.lit("bad_date")).alias("date_reject"),
+        F.when(bad_day(e["createdAt"]), F.lit("bad_date")).alias("date_reject"),
         F.lit(None).cast("string").alias("field_reject"),
     )
 
@@ -167,7 +178,6 @@ def flow(inp: Inputs, full: bool = False) -> SourceFlow:
     vars_ = variants(prods)
     rplan = materialize(review_plan(inp, vars_))
     rpages = review_pages(inp, rplan)
-    items = review_items(review_entries(rpages, inp.captures))
     occurrences = rplan.select(
         "capture_id", F.col("url").alias("page_url"), "listing_page", "product_pos", "variant_pos",
         "color", F.col("total_rating").alias("totalRating"),
@@ -190,5 +200,5 @@ def flow(inp: Inputs, full: bool = False) -> SourceFlow:
         .select("capture_id", "url", F.col("product_url").alias("productURL"))
     parts = {"listings": listings, "listing_plan": lplan, "variants": vars_, "review_plan": rplan,
              "review_pages": rpages, "page_products": page_products}
-    return SourceFlow(SOURCE, items, occurrences, planned, page_rejects, take_while=True,
+    return SourceFlow(SOURCE, lambda cutoffs: review_items(review_entries(with_cutoffs(rpages, cutoffs), inp.captures)), occurrences, planned, page_rejects, take_while=True,
                       parts=parts, plan_rows=plan_rows)

@@ -45,6 +45,11 @@ class Inputs:
         return self.source_captures(source).join(s, "search_id", "inner")
 
 
+def with_cutoffs(pages: DataFrame, cutoffs: DataFrame | None) -> DataFrame:
+    """Pages with their capture's ``cutoff``, or as they are without cutoffs."""
+    return pages if cutoffs is None else pages.join(cutoffs.select("capture_id", "cutoff"), "capture_id")
+
+
 def attach_pages(plan: DataFrame, pages: DataFrame, cols=("doc", "ok")) -> DataFrame:
     """Planned (capture_id, url) rows matched exactly to usable responses."""
     return plan.join(pages.select("capture_id", "url", *cols), ["capture_id", "url"], "inner")

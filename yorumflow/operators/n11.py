@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yorumflow.functions.dates import dayfirst_date
-from yorumflow.operators.inputs import Inputs, attach_pages
+from yorumflow.operators.cutoff import leading_new
+from yorumflow.operators.inputs import Inputs, attach_pages, with_cutoffs
 from yorumflow.operators.pages import int_range, planned_rows
 from yorumflow.operators.records import SourceFlow, reject_rows
 from yorumflow.schemas import NE
@@ -67,14 +68,23 @@ def review_plan(inp: Inputs, ids: DataFrame, parsed: DataFrame) -> DataFrame:
              review_url(F.col("base"), F.col("page_no"), F.col("product_id")).alias("url"))
 
 
+def dated_items(items: Column) -> Column:
+    """A page's comment items that carry a date; positions count these only."""
+    return F.filter(items, lambda it: it["has_date"])
+
+
 def review_items(parsed: DataFrame, plan: DataFrame) -> DataFrame:
+    """The dated items of each planned page; pages with a ``cutoff`` give those before the first that is not new."""
+    dated = dated_items(F.col("doc.items"))
+    if "cutoff" in parsed.columns:
+        dated = leading_new(dated, lambda e: dayfirst_date(e["date"])[0], lambda e: dayfirst_date(e["date"])[0].isNull())
     pages = parsed.join(plan.select("capture_id", "url").distinct(), ["capture_id", "url"])
     it = F.col("it")
     key, day = dayfirst_date(it["date"])
     field_reject = F.when(it["buyerName"].isNull() | ~it["has_rating"], F.lit("missing_field"))
     return pages.select(
-        "capture_id", F.col("url").alias("page_url"), F.posexplode("doc.items").alias("pos", "it")
-    ).where(F.col("it.has_date")).select(
+        "capture_id", F.col("url").alias("page_url"), F.posexplode(dated).alias("pos", "it")
+    ).select(
         "capture_id", "page_url", "pos",
         F.lit(None).cast("string").alias("productTitle"),
         F.coalesce(it["commentTitle"], F.lit(NE)).alias("commentTitle"),
@@ -105,7 +115,6 @@ def flow(inp: Inputs, full: bool = False) -> SourceFlow:
     ids = materialize(product_ids(inp, prods, ppages))
     parsed = review_pages(inp)
     plan = materialize(review_plan(inp, ids, parsed))
-    items = review_items(parsed, plan)
     occurrences = plan.select("capture_id", "product_id", F.col("url").alias("page_url")).join(
         ids.select("capture_id", "product_id", "product_pos"), ["capture_id", "product_id"]
     ).join(prods.select("capture_id", "product_pos", F.col("title").alias("productTitle"),
@@ -134,5 +143,5 @@ def flow(inp: Inputs, full: bool = False) -> SourceFlow:
     )
     parts = {"products": prods, "product_ids": ids, "review_plan": plan, "review_pages": parsed,
              "page_products": page_products}
-    return SourceFlow(SOURCE, items, occurrences, planned, page_rejects, take_while=False,
+    return SourceFlow(SOURCE, lambda cutoffs: review_items(with_cutoffs(parsed, cutoffs), plan), occurrences, planned, page_rejects, take_while=False,
                       parts=parts, plan_rows=plan_rows)

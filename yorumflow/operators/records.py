@@ -17,7 +17,9 @@ product listed twice never mixes two copies of a page in one window.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,13 +47,14 @@ def fill_markers(df: DataFrame, source: str) -> DataFrame:
 # How an ingest run decides which reviews are new.
 RULE_NONE = "none"          # no cutoff filtering
 RULE_PARITY = "parity"      # the source's crawler rule
+RULE_LEADING = "leading"    # per page, the reviews before the first old one, for every source
 RULE_COMPLETE = "complete"  # every review after the cutoff and before the run day
 
 
 @dataclass
 class SourceFlow:
     source: str
-    items: DataFrame
+    items_of: Callable[[DataFrame | None], DataFrame]   # review items; given cutoffs per capture, the leading new ones
     occurrences: DataFrame
     planned: DataFrame          # capture_id, source, kind, url
     page_rejects: DataFrame     # capture_id, source, url, pos, reason
@@ -59,6 +62,11 @@ class SourceFlow:
     parts: dict = field(default_factory=dict)   # named intermediate tables
     plan_rows: DataFrame | None = None          # planned (capture_id, url, kind), repeats kept
 
+    @cached_property
+    def items(self) -> DataFrame:
+        """Every review on the planned pages."""
+        return self.items_of(None)
+
 
 def reject_rows(df: DataFrame, source: str, url_col: str, pos_col, reason_col) -> DataFrame:
     pos = F.col(pos_col) if isinstance(pos_col, str) else pos_col
@@ -72,34 +80,24 @@ def reject_rows(df: DataFrame, source: str, url_col: str, pos_col, reason_col) -
     )
 
 
-def assemble(flow: SourceFlow, rule: str = RULE_NONE, cutoffs: DataFrame | None = None,
-             captures: DataFrame | None = None):
+def assemble(flow: SourceFlow, rule: str = RULE_NONE, cutoffs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply the new-review rule, reject checks and the listing join.
 
+    ``cutoffs`` holds capture_id, as_of and cutoff, a row per capture.
     Returns (records with the 21 review columns, item rejects).
     """
-    items = flow.items.withColumn("source", F.lit(flow.source))
-    date_rejects = reject_rows(items.where(F.col("date_reject").isNotNull()),
+    date_rejects = reject_rows(flow.items.where(F.col("date_reject").isNotNull()),
                                flow.source, "page_url", "pos", "date_reject")
-    ok = items.where(F.col("date_reject").isNull())
-    # One source, one cutoff: it is read once, like the crawler reads its state.
-    cut = C.cutoff_for(cutoffs, flow.source) if rule != RULE_NONE else None
-    if rule == RULE_PARITY:
-        if flow.take_while:
-            ok = C.take_while_new(ok, None, page_cols=PAGE_KEYS, fixed=cut)
-        else:
-            ok = C.newer_than_fixed(ok, cut)
-    elif rule == RULE_COMPLETE:
-        as_of = captures.select("capture_id", "as_of")
-        ok = (
-            C.newer_than_fixed(ok, cut)
-            .join(as_of, "capture_id")
-            .where(
-                F.col("review_date").isNotNull()
-                & (F.col("review_date") > F.col("cutoff"))
-                & (F.col("review_date") < F.col("as_of"))
-            )
-        )
+    # Without a rule, an unreadable day that can still be compared as text stays.
+    sound = F.col("date_reject").isNull() | (F.lit(rule == RULE_NONE) & F.col("date_key").isNotNull())
+    if rule == RULE_LEADING or (rule == RULE_PARITY and flow.take_while):
+        ok = flow.items_of(cutoffs).where(sound)
+    else:
+        ok = flow.items.where(sound)
+        if rule != RULE_NONE:
+            ok = ok.join(cutoffs, "capture_id").where(F.col("date_key") > C.cutoff_text(F.col("cutoff")))
+        if rule == RULE_COMPLETE:  # a NULL day is dropped
+            ok = ok.where((F.col("review_date") > F.col("cutoff")) & (F.col("review_date") < F.col("as_of")))
     field_rejects = reject_rows(ok.where(F.col("field_reject").isNotNull()),
                                 flow.source, "page_url", "pos", "field_reject")
     ok = ok.where(F.col("field_reject").isNull())

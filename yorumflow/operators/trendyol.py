@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yorumflow.functions.dates import iso_timestamp
-from yorumflow.operators.inputs import Inputs, attach_pages
+from yorumflow.operators.cutoff import leading_new
+from yorumflow.operators.inputs import Inputs, attach_pages, with_cutoffs
 from yorumflow.operators.pages import int_range, page_number, planned_rows
 from yorumflow.operators.records import SourceFlow, reject_rows
 from yorumflow.session import materialize
@@ -113,11 +114,15 @@ def ok_payloads(pages: DataFrame) -> DataFrame:
 
 
 def review_items(pages: DataFrame) -> DataFrame:
+    """The reviews of each page; pages with a ``cutoff`` give those before the first that is not new."""
     c = F.col("c")
     key, day, reason = iso_timestamp(c["commentDateISOtype"])
+    content = F.col("doc.result.productReviews.content")
+    if "cutoff" in pages.columns:
+        content = leading_new(content, lambda e: iso_timestamp(e["commentDateISOtype"])[0],
+                              lambda e: iso_timestamp(e["commentDateISOtype"])[2].isNotNull())
     return ok_payloads(pages).select(
-        "capture_id", F.col("url").alias("page_url"),
-        F.posexplode("doc.result.productReviews.content").alias("pos", "c"),
+        "capture_id", F.col("url").alias("page_url"), F.posexplode(content).alias("pos", "c"),
     ).select(
         "capture_id", "page_url", "pos",
         F.lit(None).cast("string").alias("productTitle"),
@@ -151,7 +156,6 @@ def flow(inp: Inputs, full: bool = False) -> SourceFlow:
     page0 = review_pages(inp, keys.select("capture_id", F.col("review_url_page0").alias("url")))
     plan = materialize(review_plan(keys, page0, full=full))
     rpages = review_pages(inp, plan)
-    items = review_items(rpages)
     occurrences = plan.select("capture_id", "listing_page", "product_pos", F.col("url").alias("page_url")).join(
         prods.select("capture_id", "listing_page", "product_pos", F.col("name").alias("productTitle"),
                      F.col("product_url").alias("productURL")),
@@ -173,7 +177,7 @@ def flow(inp: Inputs, full: bool = False) -> SourceFlow:
         .select("capture_id", "url", F.col("product_url").alias("productURL"))
     parts = {"listings": listings, "products": prods, "review_keys": keys, "review_plan": plan,
              "review_pages": rpages, "page_products": page_products}
-    return SourceFlow(SOURCE, items, occurrences, planned, page_rejects, take_while=True,
+    return SourceFlow(SOURCE, lambda cutoffs: review_items(with_cutoffs(rpages, cutoffs)), occurrences, planned, page_rejects, take_while=True,
                       parts=parts, plan_rows=plan_rows)
 
 

@@ -27,20 +27,13 @@ def usable_flag(df: DataFrame):
     return F.when(lenient, F.col("body").isNotNull()).otherwise(F.coalesce(F.col("status") == 200, F.lit(False)))
 
 
-def parse_parallelism(spark) -> int:
-    """Partitions for page-level work: the session's shuffle width, at least one per core."""
-    width = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(width, spark.sparkContext.defaultParallelism)
-
-
 def spread_by_url(responses: DataFrame) -> DataFrame:
-    """Hash-partition attempts by (capture_id, url) into a fixed number of partitions.
+    """Partition attempts by (capture_id, url), leaving the bodies of unusable attempts behind.
 
-    The grouping below reuses this partitioning (no second shuffle), and the
-    fixed width keeps adaptive execution from merging small inputs into one
-    partition, which would run all page parsing in a single Python task.
+    The grouping below and joins by URL reuse this partitioning, so each usable body is
+    shuffled once.  Adaptive execution sizes the partitions by their data.
     """
-    return responses.repartition(parse_parallelism(responses.sparkSession), "capture_id", "url")
+    return responses.withColumn("body", F.when(usable_flag(responses), F.col("body"))).repartition("capture_id", "url")
 
 
 def usable_responses(responses: DataFrame) -> UsableResult:

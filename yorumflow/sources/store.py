@@ -1,8 +1,9 @@
-"""The review store: a Parquet table partitioned by source and run id.
+"""The review store: the committed reviews of a run folder, and its delimited export.
 
-Appends replace all partitions of the run being written and no others, so
+Appending a run replaces the rows that the run stored before and no others, so
 replaying a run after a failure leaves the store exactly as one successful run
-would, even when the replay has fewer rows or none.
+would, even when the replay has fewer rows or none.  Readers see a run's old
+rows or its new ones, never a mixture (see :mod:`yorumflow.sources.runs`).
 """
 
 from __future__ import annotations
@@ -11,69 +12,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yorumflow.schemas import RECORD_COLUMNS, REVIEW_SCHEMA, STORE_SCHEMA
+from yorumflow.sources.runs import RunFolder, exists, new_attempt, read_or_empty
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A table at ``path`` read with ``schema``; an empty table when it is absent."""
-    if _exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+def read_store(spark: SparkSession, path: str) -> DataFrame:
+    """A store with all columns: a run folder, or a plain Parquet table of reviews.  A missing one is empty."""
+    folder = RunFolder(path)
+    return folder.read(spark, "reviews") if exists(spark, folder.log_path) else read_or_empty(spark, path, STORE_SCHEMA)
 
 
 def open_store(spark: SparkSession, path: str, sources=None) -> DataFrame:
     """Stored reviews with the record schema; a missing store is an empty table."""
-    df = read_or_empty(spark, path, STORE_SCHEMA)
+    df = read_store(spark, path)
     if sources is not None:
         df = df.where(F.col("source").isin(list(sources)))
     return df.select(*REVIEW_SCHEMA.fieldNames())
 
 
-def write_run_partition(df: DataFrame, path: str, partition_cols, max_rows: int | None = None) -> None:
-    """Write ``df`` replacing only the partitions it contains."""
-    w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols)
-    if max_rows:
-        w = w.option("maxRecordsPerFile", int(max_rows))
-    w.parquet(path)
-
-
 def append_reviews(reviews: DataFrame, path: str, run_id: str | None = None,
                    max_rows: int | None = None, written_at=None) -> None:
-    """Append one run's records, replacing that run's earlier partitions.
+    """Append reviews of one run or several, replacing what those runs stored before.
 
-    ``run_id`` (when given) overrides the rows' run id; ``max_rows`` bounds
-    rows per file and changes nothing else.
+    ``run_id`` (when given) overrides the rows' run id, and clears that run if there are
+    no rows; ``max_rows`` bounds rows per file and changes nothing else.  Rows that hold
+    ``written_at`` keep it unless one is given.
     """
     df = reviews
     if run_id is not None:
         df = df.withColumn("run_id", F.lit(run_id))
-    stamp = F.lit(written_at).cast("timestamp_ntz") if written_at is not None else F.localtimestamp()
-    df = df.withColumn("written_at", stamp)
-    df = df.select(*[F.col(f.name).cast(f.dataType) for f in STORE_SCHEMA.fields])
-    write_run_partition(df, path, ["source", "run_id"], max_rows=max_rows)
-    if run_id is not None:
-        spark = reviews.sparkSession
-        now = [r["source"] for r in df.select("source").distinct().collect()]  # a row per marketplace
-        stored = spark.read.schema(STORE_SCHEMA).parquet(path).where(F.col("run_id") == run_id)
-        for row in stored.where(~F.col("source").isin(now)).select("source").distinct().collect():
-            _replace_partition(df.limit(0).drop("source", "run_id"), path, source=row["source"], run_id=run_id)
-
-
-def _replace_partition(df: DataFrame, path: str, **values: str) -> None:
-    """Overwrite one partition folder, which also works when ``df`` has no rows."""
-    escape = df.sparkSession._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
-    df.write.mode("overwrite").parquet("/".join([path, *(f"{k}={escape(v)}" for k, v in values.items())]))
-
-
-def replace_run(df: DataFrame, path: str, run_id: str) -> None:
-    """Make ``df`` the rows of a run in a table partitioned by run_id; no rows clear it."""
-    _replace_partition(df, path, run_id=run_id)
+    if written_at is not None or "written_at" not in df.columns:
+        stamp = F.lit(written_at).cast("timestamp_ntz") if written_at is not None else F.localtimestamp()
+        df = df.withColumn("written_at", stamp)
+    folder, attempt = RunFolder(path), new_attempt()
+    folder.write("reviews", df, attempt, max_rows)
+    written = folder.read(df.sparkSession, "reviews", attempt).select("run_id").distinct() if run_id is None \
+        else df.sparkSession.createDataFrame([(run_id,)], "run_id string")
+    folder.record(written.withColumn("committed", F.lit(True)), attempt)
 
 
 # Delimited export: quotes doubled inside quoted fields, NULL written as an

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from yorumflow import schemas as S
@@ -23,18 +23,16 @@ class ScanResult:
     rows: DataFrame
     invalid: DataFrame
 
-    def invalid_count(self) -> DataFrame:
-        """One row: the number of rows left out."""
-        return self.invalid.agg(F.count(F.lit(1)).alias("n_invalid"))
 
-
-def scan_responses(spark: SparkSession, path: str, sources=None) -> ScanResult:
+def scan_responses(spark: SparkSession, path: str, sources=None, report: Observation | None = None) -> ScanResult:
     """Read captured responses with a fixed schema, optionally for some sources.
 
     The source filter is a plain predicate, so it reaches the Parquet scan
     (and prunes partitions when the table is partitioned by source).  Rows
     whose kind is unknown or whose capture id, source, url or attempt is
-    NULL are set aside and counted instead of failing later parsing.
+    NULL are set aside instead of failing later parsing.  With ``report``, reading ``rows``
+    also counts both kinds, as ``n_valid`` and ``n_invalid``; filters set on the
+    result then no longer reach the Parquet scan.
     """
     df = read_table(spark, path, S.RESPONSES_SCHEMA)
     if sources is not None:
@@ -46,7 +44,9 @@ def scan_responses(spark: SparkSession, path: str, sources=None) -> ScanResult:
         & F.col("url").isNotNull()
         & F.col("attempt").isNotNull()
     )
-    return ScanResult(rows=df.where(valid), invalid=df.where(~F.coalesce(valid, F.lit(False))))
+    valid = F.coalesce(valid, F.lit(False))
+    seen = df if report is None else df.observe(report, F.count_if(valid).alias("n_valid"), F.count_if(~valid).alias("n_invalid"))
+    return ScanResult(rows=seen.where(valid), invalid=df.where(~valid))
 
 
 @dataclass

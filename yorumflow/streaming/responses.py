@@ -1,68 +1,39 @@
 """The usable response per captured URL, maintained while attempts stream in.
 
-Attempts arrive in any order, late ones included.  Each micro-batch picks
-its own best attempt per (capture_id, url) and upserts it into a table
-hash-partitioned into buckets: only buckets the batch touches are read,
-merged (smallest qualifying attempt wins) and rewritten with partition
-overwrite.  Exact duplicate rows pick the same attempt, so they never change
-the result, and a batch re-run after a failure rewrites the same buckets with
-the same rows.
+Attempts arrive in any order, late ones included.  Each micro-batch adds its own best attempt per
+(capture_id, url) to the table, in a folder named after the batch, and touches nothing else.  Readers
+take the best of all batches, so a late attempt with a smaller number replaces an earlier choice.
+A batch that is run again after a failure writes the same folder again; a crash can
+only leave behind the batch that the restart repeats.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from yorumflow.schemas import RESPONSES_SCHEMA
-from yorumflow.session import scratch_path, stream_source
-from yorumflow.sources import store as ST
-from yorumflow.sources.responses import RESPONSE_COLUMNS, usable_flag
+from yorumflow.session import stream_source
+from yorumflow.sources.responses import usable_flag, usable_responses
+from yorumflow.sources.runs import read_or_empty
 
-BUCKETS = 64
-TABLE_SCHEMA = T.StructType(RESPONSES_SCHEMA.fields + [T.StructField("bucket", T.IntegerType())])
 
-
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("capture_id", "url"), F.lit(buckets)).cast("int")
-
-
-def best_attempts(df: DataFrame) -> DataFrame:
-    """Per (capture_id, url) the qualifying attempt with the smallest number."""
-    pick = F.min(F.struct(*[F.col(c) for c in ("attempt", "status", "body", "fetched_at")]))
-    return df.where(usable_flag(df)).groupBy("capture_id", "source", "kind", "url").agg(pick.alias("p")).select(
-        "capture_id", "source", "kind", "url", "p.attempt", "p.status", "p.body", "p.fetched_at")
-
-
-def upsert_batch(spark: SparkSession, batch: DataFrame, table: str, buckets: int = BUCKETS) -> None:
-    new = best_attempts(batch).withColumn("bucket", _bucket(buckets))
-    touched = [r.bucket for r in new.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    schema = TABLE_SCHEMA
-    old = ST.read_or_empty(spark, table, schema).where(F.col("bucket").isin(touched))
-    merged = best_attempts(old.drop("bucket").unionByName(new.drop("bucket"))).withColumn("bucket", _bucket(buckets))
-    # The merge reads the buckets it replaces, so it is written aside first.
-    staged = scratch_path(spark, "usable-merge")
-    merged.write.parquet(staged)
-    ST.write_run_partition(spark.read.schema(schema).parquet(staged), table, ["bucket"])
+def add_batch(batch: DataFrame, table: str, name: str) -> None:
+    """Write the best attempts of one batch; repeated rows and unusable attempts are left out."""
+    usable_responses(batch.where(usable_flag(batch))).rows.write.mode("overwrite").parquet(f"{table}/batch={name}")
 
 
 def run_response_stream(spark: SparkSession, responses_path: str, table: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> None:
     """Drain the response landings once (available-now trigger) into ``table``."""
     stream = stream_source(spark, RESPONSES_SCHEMA, responses_path, max_files_per_trigger)
-    q = (
-        stream.writeStream
-        .foreachBatch(lambda df, _id: upsert_batch(spark, df, table))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+
+    def add(batch: DataFrame, number: int) -> None:
+        # The query's id stays the same across restarts from one checkpoint.
+        add_batch(batch, table, f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}")
+
+    stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def current_usable(spark: SparkSession, table: str) -> DataFrame:
-    schema = TABLE_SCHEMA
-    return ST.read_or_empty(spark, table, schema).select(*RESPONSE_COLUMNS)
+    """The usable response per captured URL over all batches so far."""
+    return usable_responses(read_or_empty(spark, table, RESPONSES_SCHEMA)).rows
