@@ -20,8 +20,10 @@ from yorumflow.operators.inputs import Inputs
 from yorumflow.operators.parsed import parse_usable
 from yorumflow.operators.records import RULE_LEADING, RULE_NONE, RULE_PARITY, assemble
 from yorumflow.plans import ingest as I
+from yorumflow.plans import listings as L
 from yorumflow.plans import monitoring as M
 from yorumflow.plans import store_analytics as A
+from yorumflow.plans import upkeep as UP
 from yorumflow.schemas import CUTOFFS_SCHEMA, NA, NE, RECORD_COLUMNS, REVIEW_SCHEMA, SOURCES
 from yorumflow.session import materialize, scratch_path
 from yorumflow.sources import store as ST
@@ -578,6 +580,58 @@ def approx_comment_length_quantiles(spark, root):
     return A.approx_comment_length_quantiles(_store(spark, root))
 
 
+def compare_marketplaces(spark, root):
+    """How each appliance model of the tracked crawls is rated on one marketplace against the others."""
+    return A.compare_marketplaces(CaptureTables(spark, root).tracked_reviews)
+
+
+def review_rating_drift(spark, root):
+    """How a product's average rating changes from one tracked crawl to the next."""
+    t = CaptureTables(spark, root)
+    return A.review_rating_drift(t.tracked_reviews, t.tracked_captures)
+
+
+# ---- store upkeep ---------------------------------------------------------------
+
+def repair_store(spark, root, target: str | None = None, quarantine: str | None = None):
+    """The tracked store as each finished crawl last wrote it, written anew; the other rows go to ``quarantine``."""
+    t = CaptureTables(spark, root)
+    repaired = UP.repair_store(t.tracked_reviews, t.tracked_captures)
+    repaired.quarantined.write.mode("overwrite").parquet(quarantine or scratch_path(spark, "quarantine"))
+    path = target or scratch_path(spark, "repaired")
+    ST.append_reviews(repaired.kept, path)
+    return ST.read_store(spark, path)
+
+
+def import_reviews(spark, root, store: str | None = None):
+    """Stored reviews exported to a comment file per source and imported into ``store``."""
+    t = CaptureTables(spark, root)
+    base, store = scratch_path(spark, "comment-files"), store or scratch_path(spark, "imported")
+    files = {s: f"{base}/{s}.csv" for s in SOURCES}
+    for source, path in files.items():
+        ST.export_reviews(t.review_store, source, path)
+    UP.import_reviews(spark, files, store)
+    return ST.read_store(spark, store).select(*RECORD_COLUMNS, "source", "run_id", "date_key", "review_date")
+
+
+# ---- listings and failed pages -----------------------------------------------------
+
+def listing_history(spark, root):
+    """When each search began and ceased to list a product."""
+    return L.listing_history(I.crawl(CaptureTables(spark, root)))
+
+
+def duplicate_listing_occurrences(spark, root):
+    """Products that a capture lists more than once, and the reviews stored again for them."""
+    return L.duplicate_listings(I.crawl(CaptureTables(spark, root)))
+
+
+def seller_response_pages(spark, root):
+    """Trendyol review pages to capture again because the site answered without reviews."""
+    t = CaptureTables(spark, root)
+    return L.failed_review_pages(t.responses, I.crawl(t, sources=["Trendyol"]).flows["Trendyol"].parts["review_keys"])
+
+
 # ---- fetch monitoring --------------------------------------------------------------
 
 def fetch_health(spark, root):

@@ -130,8 +130,8 @@ def flow(inp: Inputs, full: bool = False) -> SourceFlow:
     no_id = ppages.where(~(F.col("doc.has_id") & F.col("doc.product_id").isNotNull()))
     page_rejects = reject_rows(no_id, SOURCE, "url", F.lit(None), F.lit("missing_field"))
     plan_rows = (
-        prods.where(F.col("link").isNotNull()).select("capture_id", F.col("link").alias("url"),
-                                                      F.lit("product").alias("kind"))
+        listing_root(inp).select("capture_id", "url", F.lit("listing").alias("kind"))
+        .unionByName(prods.where(F.col("link").isNotNull()).select("capture_id", F.col("link").alias("url"), F.lit("product").alias("kind")))
         .unionByName(plan.select("capture_id", "url", F.lit("reviews").alias("kind")))
     )
     page_products = (

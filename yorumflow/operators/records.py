@@ -80,6 +80,11 @@ def reject_rows(df: DataFrame, source: str, url_col: str, pos_col, reason_col) -
     )
 
 
+def sound_items(items: DataFrame, rule: str) -> DataFrame:
+    """Items whose date is not rejected; without a rule, an unreadable day that still compares as text stays too."""
+    return items.where(F.col("date_reject").isNull() | (F.lit(rule == RULE_NONE) & F.col("date_key").isNotNull()))
+
+
 def assemble(flow: SourceFlow, rule: str = RULE_NONE, cutoffs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply the new-review rule, reject checks and the listing join.
 
@@ -88,12 +93,10 @@ def assemble(flow: SourceFlow, rule: str = RULE_NONE, cutoffs: DataFrame | None
     """
     date_rejects = reject_rows(flow.items.where(F.col("date_reject").isNotNull()),
                                flow.source, "page_url", "pos", "date_reject")
-    # Without a rule, an unreadable day that can still be compared as text stays.
-    sound = F.col("date_reject").isNull() | (F.lit(rule == RULE_NONE) & F.col("date_key").isNotNull())
     if rule == RULE_LEADING or (rule == RULE_PARITY and flow.take_while):
-        ok = flow.items_of(cutoffs).where(sound)
+        ok = sound_items(flow.items_of(cutoffs), rule)
     else:
-        ok = flow.items.where(sound)
+        ok = sound_items(flow.items, rule)
         if rule != RULE_NONE:
             ok = ok.join(cutoffs, "capture_id").where(F.col("date_key") > C.cutoff_text(F.col("cutoff")))
         if rule == RULE_COMPLETE:  # a NULL day is dropped

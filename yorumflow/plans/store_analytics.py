@@ -121,6 +121,45 @@ def product_rating_summary(store: DataFrame) -> DataFrame:
                       "last_day")
 
 
+#: A maker's model code: two letters, four digits and perhaps a letter, standing alone.
+MODEL_CODE = r"(?<![\p{L}\p{Nd}])[A-Za-z]{2}-?[0-9]{4}[A-Za-z]?(?![\p{L}\p{Nd}])"
+
+
+def compare_marketplaces(store: DataFrame) -> DataFrame:
+    """How each appliance model is rated on one marketplace against all others.
+
+    Reviews are matched by the first model code in the product's title, however it is spelled; those without
+    one are left out.  Each review counts once, on whichever review page it was stored.
+    """
+    code = F.upper(F.regexp_replace(F.regexp_extract("productTitle", MODEL_CODE, 0), "-", ""))
+    reviews = store.withColumn("productURL", product_key(F.col("productURL"))).select(*IDENTITY).distinct()
+    rated = reviews.select("source", code.alias("model"), typed_rating(F.col("source"), F.col("rating")).alias("stars")).where("model != ''")
+    own = rated.groupBy("model", "source").agg(F.count(F.lit(1)).alias("n_reviews"), F.count("stars").alias("n_rated"), F.coalesce(F.sum("stars"), F.lit(0.0)).alias("total"))
+    model = Window.partitionBy("model")  # a row per marketplace
+    others = F.sum("n_rated").over(model) - F.col("n_rated")
+    means = own.select("model", "source", "n_reviews", "n_rated", F.when(F.col("n_rated") > 0, F.col("total") / F.col("n_rated")).alias("avg_rating"),
+                       F.when(others > 0, (F.sum("total").over(model) - F.col("total")) / others).alias("other_avg"))
+    return means.withColumn("gap", F.col("avg_rating") - F.col("other_avg"))
+
+
+def review_rating_drift(store: DataFrame, captures: DataFrame) -> DataFrame:
+    """Per product and finished capture, its new reviews' average rating against the capture before.
+
+    ``run_id`` names the capture that stored a row.  Reviews that a capture stored twice count once, and
+    captures without rated reviews of the product are skipped.
+    """
+    finished = captures.where(F.col("finished_at").isNotNull()).groupBy(F.col("capture_id").alias("run_id")).agg(F.max("as_of").alias("as_of"))
+    rated = store.select("run_id", *IDENTITY).distinct().select(
+        "run_id", "source", product_key(F.col("productURL")).alias("product_key"), typed_rating(F.col("source"), F.col("rating")).alias("stars"))
+    means = rated.where(F.col("product_key").isNotNull() & F.col("stars").isNotNull()).groupBy("source", "product_key", "run_id").agg(
+        F.count("stars").alias("n_rated"), F.avg("stars").alias("avg_rating")).join(finished, "run_id")
+    order = Window.partitionBy("source", "product_key").orderBy("as_of", "run_id")  # a row per capture
+    return means.select(
+        "source", "product_key", F.col("run_id").alias("capture_id"), "as_of", F.lag("run_id").over(order).alias("previous_capture_id"),
+        "n_rated", "avg_rating", F.lag("avg_rating").over(order).alias("previous_avg")) \
+        .where(F.col("previous_capture_id").isNotNull()).withColumn("change", F.col("avg_rating") - F.col("previous_avg"))
+
+
 def seller_rating_summary(store: DataFrame) -> DataFrame:
     d = distinct_typed(store).where(present(F.col("seller")))
     v = F.col("verified")

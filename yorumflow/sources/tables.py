@@ -88,6 +88,17 @@ class CaptureTables:
     def review_store(self) -> DataFrame:
         return read_table(self.spark, self.path("review_store"), S.STORE_SCHEMA)
 
+    @cached_property
+    def tracked_captures(self) -> DataFrame:
+        """Earlier crawls of a fixed list of models, one row each."""
+        columns = "capture_id string, source string, as_of date, started_at timestamp_ntz, finished_at timestamp_ntz"
+        return read_table(self.spark, self.path("tracked_captures"), columns).dropDuplicates(["capture_id"])
+
+    @cached_property
+    def tracked_reviews(self) -> DataFrame:
+        """What the tracked crawls stored; ``run_id`` is the capture."""
+        return read_table(self.spark, self.path("tracked_reviews"), S.STORE_SCHEMA)
+
 
 SCAN_RESPONSES_SQL = """
 SELECT capture_id, source, kind, url, attempt, status, body, fetched_at FROM responses
