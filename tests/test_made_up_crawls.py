@@ -10,6 +10,9 @@ import pytest
 
 from yorumflow import jobs
 from yorumflow import schemas as S
+from yorumflow.plans import ingest as I
+from yorumflow.plans import listings as L
+from yorumflow.sources.tables import CaptureTables
 
 DAY = datetime.date(2023, 5, 1)
 STAMP = datetime.datetime(2023, 5, 1, 12)
@@ -102,23 +105,37 @@ def root(spark, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def pages(spark, root):
+    """All pages, parsed once for all tests."""
+    return I.crawl(CaptureTables(spark, root))
+
+
+@pytest.fixture(scope="module")
+def kept(spark, root, pages):
+    """Records and rejects without a rule and by each crawler's rule."""
+    cutoffs = I.current_cutoffs(CaptureTables(spark, root), pages.captures)
+    return {rule: tuple(df.collect() for df in pages.records(rule, cutoffs)) for rule in ("none", "parity")}
+
+
 def rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def records(df):
-    """Every record field by name, without those that say n/a."""
-    return sorted(({k: v for k, v in r.asDict().items() if v != "n/a" and k not in ("source", "run_id")} for r in df.collect()),
+def records(kept, rule, source):
+    """Every field of a source's records by name, without those that say n/a."""
+    return sorted(({k: v for k, v in r.asDict().items() if v != "n/a" and k not in ("source", "run_id")} for r in kept[rule][0] if r.source == source),
                   key=lambda r: (r["page_url"], r["pos"], r["productTitle"]))
 
 
-def test_amazon(spark, root):
+def test_amazon(spark, root, pages, kept):
+    parts = pages.flows["Amazon"].parts
     walk = [(f"{AMAZON}/s?k=oven&page={n}", n, n == 2) for n in (1, 2)]
-    assert {(r.url, r.page_no, r.is_last) for r in jobs.amazon_listing_walk(spark, root).collect()} == set(walk)
-    assert [(r.listing_page, r.product_pos, r.href, r.product_url) for r in jobs.amazon_products(spark, root).orderBy("listing_page", "product_pos").collect()] == [
+    assert {(r.url, r.page_no, r.is_last) for r in parts["listing_walk"].collect()} == set(walk)
+    assert [(r.listing_page, r.product_pos, r.href, r.product_url) for r in parts["products"].orderBy("listing_page", "product_pos").collect()] == [
         (1, 0, "/a/dp/1", f"{AMAZON}//a/dp/1"), (1, 1, "/b/dp/2", f"{AMAZON}//b/dp/2"), (2, 0, "/a/dp/1", f"{AMAZON}//a/dp/1")]
     link = f"{AMAZON}//product-reviews/1?x=1&sortBy=recent"
-    assert [(r.listing_page, r.review_link) for r in jobs.amazon_review_links(spark, root).orderBy("listing_page").collect()] == [(1, link), (2, link)]
+    assert [(r.listing_page, r.review_link) for r in parts["review_links"].orderBy("listing_page").collect()] == [(1, link), (2, link)]
     page = f"{link}&pageNumber=1"
     full = {"productTitle": "Oven & Hob", "commentTitle": "Good", "buyerName": "Ada", "date": "Türkiye'de 5 Mart 2023 tarihinde değerlendirildi",
             "comment": " Heats :5, well ", "votesLike": "3 kişi bunu faydalı buldu", "rating": "5,0 üzerinden 5 yıldız",
@@ -126,50 +143,52 @@ def test_amazon(spark, root):
             "pos": 0, "date_key": "2023-03-05", "review_date": datetime.date(2023, 3, 5)}
     bare = full | dict.fromkeys(("commentTitle", "buyerName", "date", "comment", "votesLike", "rating", "verification", "color"), "NE") | {
         "pos": 1, "date_key": "1900-01-01", "review_date": datetime.date(1900, 1, 1)}
-    assert records(jobs.amazon_reviews(spark, root)) == [full, full, bare, bare]  # the product is listed twice
-    assert records(jobs.ingest_amazon_capture(spark, root, "amazon")) == [full, full]
+    assert records(kept, "none", "Amazon") == [full, full, bare, bare]  # the product is listed twice
+    assert records(kept, "parity", "Amazon") == [full, full]
 
 
-def test_n11(spark, root):
-    assert rows(jobs.n11_products(spark, root)) == [("n11", 0, "Pan", "https://n11/p1"), ("n11", 1, "Lid", "https://n11/p2")]
-    assert rows(jobs.n11_product_ids(spark, root)) == [("n11", 0, "77", f"{N11}?page=1&productId=77")]
-    assert rows(jobs.n11_review_plan(spark, root)) == [("n11", "77", n, f"{N11}?page={n}&productId=77") for n in (1, 2)]
+def test_n11(spark, root, pages, kept):
+    parts = pages.flows["N11"].parts
+    assert rows(parts["products"]) == [("n11", 0, "Pan", "https://n11/p1"), ("n11", 1, "Lid", "https://n11/p2")]
+    assert rows(parts["product_ids"]) == [("n11", 0, "77", f"{N11}?page=1&productId=77")]
+    assert rows(parts["review_plan"]) == [("n11", "77", n, f"{N11}?page={n}&productId=77") for n in (1, 2)]
     first = {"productTitle": "Pan", "commentTitle": "Nice", "buyerName": "Can", "date": "04/03/2023 20:07", "comment": "Solid", "votesLike": "4",
              "rating": "rating r80", "productURL": "https://n11/p1", "page_url": f"{N11}?page=1&productId=77", "pos": 0,
              "date_key": "2023-03-04", "review_date": datetime.date(2023, 3, 4)}  # items without a date have no position
     last = first | dict.fromkeys(("commentTitle", "comment", "votesLike"), "NE") | {
         "date": "01.01.2023", "page_url": f"{N11}?page=2&productId=77", "pos": 2, "date_key": "2023-01-01", "review_date": datetime.date(2023, 1, 1)}
-    assert records(jobs.n11_reviews(spark, root)) == [first, last]
-    assert records(jobs.ingest_n11_capture(spark, root, "n11")) == [first]
+    assert records(kept, "none", "N11") == [first, last]
+    assert records(kept, "parity", "N11") == [first]
 
 
-def test_trendyol(spark, root):
+def test_trendyol(spark, root, pages, kept):
+    parts = pages.flows["Trendyol"].parts
     assert rows(jobs.trendyol_listing_plan(spark, root)) == [(2, n, f"https://ty/search?q=pan&pi={n}") for n in (1, 2)]
     product = "https://www.ty.example.com/b/pan-p-55?boutiqueId=6&merchantId=9"
-    assert rows(jobs.trendyol_products(spark, root)) == [("trendyol", 1, 0, "Pan & Lid", product)]
+    assert rows(parts["products"]) == [("trendyol", 1, 0, "Pan & Lid", product)]
     page = f"{TRENDYOL}55?merchantId=9{QUERY}"
-    assert rows(jobs.trendyol_review_keys(spark, root)) == [("trendyol", 1, 0, "55", "9", page + "0")]
-    assert [r.page_no for r in jobs.trendyol_review_plan(spark, root).orderBy("page_no").collect()] == [0, 2, 3]
+    assert rows(parts["review_keys"].select("content_id", "merchant_id", "review_url_page0")) == [("55", "9", page + "0")]
+    assert [r.page_no for r in parts["review_plan"].orderBy("page_no").collect()] == [0, 2, 3]
     first = {"productTitle": "Pan & Lid", "commentTitle": None, "buyerName": "E** A**", "date": "2023-03-04T10:20:30", "comment": ":5, &amp; good",
              "votesLike": "2", "rating": "4.5", "seller": "Shop", "verification": "true", "productURL": product, "page_url": page + "0", "pos": 0,
              "date_key": "2023-03-04T10:20:30", "review_date": datetime.date(2023, 3, 4)}
     day = first | {"date": "2023-03-02T00:00:00", "comment": "Fine", "rating": "5", "pos": 3, "date_key": "2023-03-02", "review_date": datetime.date(2023, 3, 2)}
     old = day | {"date": "2023-01-01T08:00", "page_url": page + "3", "pos": 0, "date_key": "2023-01-01T08:00:00", "review_date": datetime.date(2023, 1, 1)}
-    assert records(jobs.trendyol_reviews(spark, root)) == [first, day, old]
-    assert records(jobs.ingest_trendyol_capture(spark, root, "trendyol")) == [first, day]  # rejected dates end nothing
+    assert records(kept, "none", "Trendyol") == [first, day, old]
+    assert records(kept, "parity", "Trendyol") == [first, day]  # rejected dates end nothing
     attached = rows(jobs.attach_product_job(spark, root))
     assert attached == [("trendyol", 1, 0, page + n, pos, "Pan & Lid", product) for n, pos in (("0", 0), ("0", 1), ("0", 2), ("0", 3), ("3", 0))]
 
 
-def test_rejects_and_pages_to_capture(spark, root):
-    assert {(r.source, r.pos, r.reason) for r in jobs.capture_rejects_job(spark, root).collect()} == {
+def test_rejects_and_pages_to_capture(spark, root, pages, kept):
+    assert {(r.source, r.pos, r.reason) for r in kept["parity"][1]} == {
         ("N11", None, "missing_field"), ("N11", 1, "bad_date"), ("N11", 2, "bad_date"),
         ("Trendyol", 1, "zoned_timestamp"), ("Trendyol", 2, "bad_date")}
-    assert [(r.source, r.url) for r in jobs.pending_pages_job(spark, root).collect()] == [("Trendyol", "https://ty/search?q=pan&pi=2")]
-    assert {(r.capture_id, r.n_planned, r.n_usable, r.complete) for r in jobs.capture_completeness_job(spark, root).collect()} == {
+    assert [(r.source, r.url) for r in pages.pending.collect()] == [("Trendyol", "https://ty/search?q=pan&pi=2")]
+    assert {(r.capture_id, r.n_planned, r.n_usable, r.complete) for r in pages.completeness.collect()} == {
         ("amazon", 6, 6, True), ("n11", 5, 5, True), ("trendyol", 5, 4, False)}
     planned = jobs.attach_pages_job(spark, root)
-    assert planned.count() == 2 + 3 + 2 + 1 + 2 + 2 + 1 + 3  # listed twice, planned twice
+    assert planned.count() == 2 + 3 + 2 + 1 + 2 + 2 + 1 + 3  # listings, products and review pages of each source
 
 
 def test_scan_counts_malformed_rows_while_reading(spark, root, tmp_path):
@@ -180,3 +199,25 @@ def test_scan_counts_malformed_rows_while_reading(spark, root, tmp_path):
     report = Observation()
     assert rows(jobs.scan_responses_job(spark, str(tmp_path), ["N11"], report)) == rows(good)
     assert report.get == {"n_valid": good.count(), "n_invalid": 1}
+
+
+def test_products_listed_twice_and_pages_that_failed(spark, root, pages):
+    link = f"{AMAZON}//product-reviews/1?x=1&sortBy=recent"
+    assert rows(L.duplicate_listings(pages)) == [("amazon", "Amazon", link, 2, 1, 0, 2)]
+    product = "https://www.ty.example.com/b/pan-p-55?boutiqueId=6&merchantId=9"
+    assert rows(L.failed_review_pages(pages.responses, pages.flows["Trendyol"].parts["review_keys"])) == [("trendyol", f"{TRENDYOL}55?merchantId=9{QUERY}2", product, 2, 404, False)]
+
+
+def test_listing_history_has_a_row_per_stretch(spark, tmp_path):
+    listed = {1: "ab", 2: "a", 3: None, 4: "ab", 5: "b"}  # the third listing was never answered
+    captures = [(f"c{d}", "N11", None, DAY.replace(day=d), STAMP, STAMP, "x") for d in listed]
+    pages = [(f"c{d}", "N11", "listing", "https://n11/list", 1, 200 if names else 503, "".join(
+        f'<li class="column"><a href="https://n11/{n}" title="{n}">x</a></li>' for n in names or ""), STAMP) for d, names in listed.items()]
+    tables = {"captures": (S.CAPTURES_SCHEMA, captures * 2), "responses": (S.RESPONSES_SCHEMA, pages), "searches": (S.SEARCHES_SCHEMA, []),
+              "sources": (S.SOURCES_SCHEMA, [("N11", "https://n11/list", N11, None, 1)])}
+    for name, (schema, own) in tables.items():
+        spark.createDataFrame(own, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    day = {d: DAY.replace(day=d) for d in listed}
+    assert {tuple(r)[2:] for r in jobs.listing_history(spark, str(tmp_path)).collect()} == {
+        ("https://n11/a", "c1", day[1], day[4], 3, day[5]), ("https://n11/b", "c1", day[1], day[1], 1, day[2]),
+        ("https://n11/b", "c4", day[4], day[5], 2, None)}
