@@ -13,7 +13,8 @@ from tokenizers import Tokenizer
 
 from yorumflow.llm.pieces import PieceEncoder, default_model, encode_texts
 from yorumflow.llm.shards import write_shards
-from yorumflow.llm.token_shards import WaveletMatrix, WordEncoder, read_documents, read_token_shards, token_positions, write_token_shards
+from yorumflow.llm.token_shards import (
+    WaveletMatrix, WordEncoder, encoded_documents, read_documents, read_token_shards, token_positions, write_token_shards)
 
 BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 with open(default_model(), "rb") as file:
@@ -97,3 +98,8 @@ def test_empty_tables(spark, tmp_path):
     assert write_shards(none, str(tmp_path / "s"), 3).count() == 0
     write_token_shards(none, BPE, str(tmp_path / "t"))
     assert encode_texts(none, default_model()).count() == 0
+
+
+def test_tokens_of_no_documents(spark, tmp_path):
+    odd_documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+    assert encoded_documents(spark, str(tmp_path)).collect() == []

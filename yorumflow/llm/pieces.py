@@ -172,6 +172,14 @@ class PieceEncoder:
                 out += [self.bytes[b] for b in text[~piece - 1].encode()] if self.bytes else [self.unknown_id]
         return out
 
+    @classmethod
+    def kept(cls, model: bytes) -> PieceEncoder:
+        """This process's encoder.  It stays for later tasks, which then know the words already."""
+        own = cls.__dict__.get("current")
+        if own is None or own[0] != model:
+            own = cls.current = (model, cls(model))
+        return own[1]
+
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text; an empty text has none."""
         if not text:
@@ -204,7 +212,7 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
 
     @F.pandas_udf("struct<ids: array<int>, same: boolean>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = PieceEncoder(model)
+        encoder = PieceEncoder.kept(model)
         for batch in batches:
             given = [x or "" for x in batch]
             ids = [encoder.encode(x) for x in given]

@@ -146,6 +146,14 @@ class WordEncoder(dict[str, bytes]):
         hidden = count(256)
         self.letters = "".join(chr(b if b in visible else next(hidden)) for b in range(256))
 
+    @classmethod
+    def kept(cls, definition: str) -> WordEncoder:
+        """This process's encoder.  It stays for later tasks, which then know the words already."""
+        own = cls.__dict__.get("current")
+        if own is None or own[0] != definition:
+            own = cls.current = (definition, cls(definition))
+        return own[1]
+
     def encode(self, text: str) -> bytes:
         """The ids of a text as 32-bit integers."""
         if self.added.search(text):
@@ -174,7 +182,7 @@ def write_token_shards(docs: DataFrame, tokenizer_file: str, path: str, end_id:
     end = array("I", [end_id]).tobytes()
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, current, ids, lengths, parts = WordEncoder(definition), None, [], [], []
+        encoder, current, ids, lengths, parts = WordEncoder.kept(definition), None, [], [], []
 
         def finished() -> pd.DataFrame:
             matrix = WaveletMatrix.build(np.concatenate(parts))
@@ -196,16 +204,21 @@ def write_token_shards(docs: DataFrame, tokenizer_file: str, path: str, end_id:
             yield finished()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    docs.withColumn("shard", shard).repartition(shards, "shard").sortWithinPartitions("shard", "doc_id", "text").mapInPandas(
-        build, f"shard int, length long, doc_ids array<{kind}>, doc_lengths array<long>, planes array<binary>, ranks array<binary>",
-    ).write.partitionBy("shard").option("compression", "zstd").parquet(path)
+    docs.withColumn("shard", shard).repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "doc_id", "text").mapInPandas(
+        build, shard_schema(kind)).write.partitionBy("shard").option("compression", "zstd").parquet(path)
+
+
+def shard_schema(kind: str) -> str:
+    """The columns of written shards; ``kind`` is the type of doc_id."""
+    return f"shard int, length long, doc_ids array<{kind}>, doc_lengths array<long>, planes array<binary>, ranks array<binary>"
 
 
-def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
-    """The shards, each with ``first``: how many ids all shards before it hold."""
-    sizes = spark.read.parquet(path).select("shard", "length")
+def read_token_shards(spark: SparkSession, path: str, kind: str = "long") -> DataFrame:
+    """The shards, each with ``first``: how many ids all shards before it hold.  ``kind`` is the type of doc_id."""
+    written = spark.read.schema(shard_schema(kind)).parquet(path)
+    sizes = written.select("shard", "length")
     firsts = sizes.select("shard", (F.sum("length").over(Window.orderBy("shard")) - F.col("length")).alias("first"))
-    return spark.read.parquet(path).join(F.broadcast(firsts), "shard")  # one row per shard
+    return written.join(F.broadcast(firsts), "shard")  # one row per shard
 
 
 def read_documents(shards: DataFrame, with_ids: bool = True) -> DataFrame:
