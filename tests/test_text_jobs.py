@@ -101,3 +101,12 @@ def test_words_of_a_single_review_count(spark):
     store = store.withColumn("rating", F.when(F.col("comment") == "harika", "5").otherwise("1")) \
         .withColumn("review_date", F.when(late, "2022-12-15").otherwise("2022-01-15").cast("date"))
     assert sorted((r.stars, r.predicted) for r in TX.rating_from_text(store).collect()) == [(1, 1), (5, 5)]
+
+
+def test_ratings_beat_the_most_frequent_one(spark, data_dir):
+    store = spark.read.schema(STORE_SCHEMA).parquet(f"{data_dir}/sf0.1/review_store.parquet")
+    before = F.coalesce(F.col("review_day") < F.lit(TX.TRAIN_BEFORE).cast("date"), F.lit(False))
+    usual = TX.labelled_reviews(store).where(before).groupBy("stars").count().orderBy(F.desc("count")).first().stars
+    rows = TX.rating_from_text(store).collect()
+    right = sum(r.stars == r.predicted for r in rows) / len(rows)
+    assert right >= sum(r.stars == usual for r in rows) / len(rows) + 0.05

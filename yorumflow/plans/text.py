@@ -119,20 +119,22 @@ def labelled_reviews(store: DataFrame) -> DataFrame:
 
 
 def rating_from_text(store: DataFrame, train_before: str = TRAIN_BEFORE, num_features: int = 1 << 18,
-                     max_iter: int = 100, reg: float = 0.05) -> DataFrame:
+                     max_iter: int = 40, reg: float = 0.001) -> DataFrame:
     """Predict whole-star ratings from comment and title words.
 
-    A Spark ML pipeline (word tokens, hashed word counts, IDF weights,
-    multinomial logistic regression) is fitted on every labelled review dated before ``train_before`` and
+    A Spark ML pipeline (word tokens, hashed word counts scaled to unit length, so that long
+    comments weigh no more than short ones, multinomial logistic regression) is fitted on every labelled review dated before ``train_before`` and
     applied to the rest, which are returned with their true and predicted
     stars.  Every word counts, however rare; words whose hashes agree in
     ``num_features`` places share a weight.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
+    from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer
 
-    data = labelled_reviews(store).withColumn("label", (F.col("stars") - 1).cast("double"))
+    # Fitting reads the rows many times, so they are written once.
+    data = materialize(labelled_reviews(store).select(
+        "source", "rep", "stars", "text", "review_day", (F.col("stars") - 1).cast("double").alias("label")))
     day = F.col("review_day")
     is_train = day.isNotNull() & (day < F.lit(train_before).cast("date"))
     train = data.where(is_train)
@@ -140,9 +142,9 @@ def rating_from_text(store: DataFrame, train_before: str = TRAIN_BEFORE, num_fea
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"(?U)\W+"),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
-        IDF(inputCol="tf", outputCol="features"),
+        Normalizer(inputCol="tf", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
-                           maxIter=max_iter, regParam=reg),
+                           maxIter=max_iter, regParam=reg, standardization=False),
     ])
     model = pipeline.fit(train)
     out = model.transform(test)
