@@ -75,15 +75,14 @@ ITEM = "the quick brown fox jumps over one lazy dog near an old stone bridge at
 
 def test_leaks_are_found_and_clean_text_stays(spark):
     edited = ITEM.replace("lazy", "sleepy").replace(" old", "")
-    texts = [*ODD_TEXTS, f"so {ITEM}.", f"{ITEM} and {ITEM}".upper(), f"x {edited} y", "the quick brown fox jumps. " * 3]
+    texts = [*ODD_TEXTS, f"so {ITEM}.", f"{ITEM} and {ITEM}".upper(), f"x {edited} y", "the quick brown fox jumps. " * 3, "it was too short", "short, too"]
     docs = odd_documents(spark, texts)
     bench = spark.createDataFrame([(7, ITEM), (8, "too short"), (9, None)], "item_id int, text string")
     found = leaks(docs, bench).collect()
-    assert sorted(r.doc_id for r in found) == [9, 10, 10, 11]
-    assert {r.item_id for r in found} == {7}
+    assert sorted((r.doc_id, r.item_id, r.first_word) for r in found) == [(9, 7, 1), (10, 7, 0), (10, 7, 17), (11, 7, 1), (13, 8, 2)]
     kept = clean_documents(docs, bench)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect()) == [*range(9), 12]
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(9), 12, 13, 14]
     assert leaks(docs, bench.limit(0)).count() == leaks(docs.limit(0), bench).count() == 0
 
 
@@ -96,12 +95,40 @@ def test_edited_copies_are_found_however_many_there_are(spark):
     assert sorted(r.doc_id for r in leaks(docs, bench).collect()) == [*range(30)]
 
 
+def edit_score(item, passage):
+    """The best local alignment, from the definition: a table with one cell per pair of words."""
+    table = [[0] * (len(passage) + 1) for _ in range(len(item) + 1)]
+    for i, a in enumerate(item, 1):
+        for j, b in enumerate(passage, 1):
+            table[i][j] = max(0, table[i - 1][j - 1] + (2 if a == b else -1), table[i - 1][j] - 1, table[i][j - 1] - 1)
+    return max(map(max, table)) / (2 * len(item))
+
+
+def test_every_passage_above_the_limit_is_found(spark):
+    rng = np.random.default_rng(3)
+    items = [[f"w{x}" for x in rng.integers(0, 60, size)] for size in (8, 9, 12, 16, 25, 40)]
+    texts = []
+    for number in range(600):  # made-up edits: words changed, added and left out at even or random places
+        words, step = [], int(rng.integers(2, 7))
+        for at, word in enumerate(items[number % len(items)]):
+            kind = rng.integers(0, 3) if at % step == 0 or rng.random() < 0.05 else 3
+            words += [["new"], ["new", word], [], [word]][kind]
+        texts.append(" ".join(["x"] * int(rng.integers(0, 30)) + words + ["y"]))
+    bench = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id int, text string")
+    found = {(r.doc_id, r.item_id): r.score for r in leaks(odd_documents(spark, texts), bench).orderBy("score").collect()}
+    scores = {(d, i): edit_score(item, text.split()) for d, text in enumerate(texts) for i, item in enumerate(items)}
+    assert found == {pair: score for pair, score in scores.items() if score >= 0.6}
+    assert 100 < len(found) < 600
+
+
 def test_alignment_scores():
-    item = tuple("abcdef")
-    assert align(item, tuple("xxabcdefxx")) == 1
-    assert align(item, tuple("abcxdef")) == 11 / 12
-    assert align(item, tuple("abxdef")) == 9 / 12
-    assert align(item, ()) == 0
+    def score(passage):
+        return align(np.arange(6), np.array(["abcdef".find(c) for c in passage], dtype=int))
+
+    assert score("xxabcdefxx") == (1, 2, 8)
+    assert score("abcxdef") == (11 / 12, 0, 7)
+    assert score("abxdef") == (9 / 12, 0, 6)
+    assert score("") == (0, 0, 0)
 
 
 def test_license_labels_and_places(spark):

@@ -1,18 +1,21 @@
-"""Benchmark passages in training text, found by seeds and confirmed by alignment.
+"""Benchmark passages in training text, found by rare seeds and confirmed by alignment.
 
-Each benchmark item gives word n-grams as seeds.  Documents that hold a seed give the
-passage around it as a candidate, however common the seed is: copies of an item make its
-seeds common too.  A Smith-Waterman alignment of item and passage scores the copy, which may
-be edited.  Passages with too few of the item's words to reach the score are not aligned.
+A copy may be edited, so the Smith-Waterman score of item and passage decides.  Seeds find
+every passage that can reach the limit.  A match counts 2 and an edit costs 1, so a high score
+leaves few edits, and a certain number of the item's words, and of its pairs of neighbouring
+words, must then survive.  If k of an item's n pairs survive in any such copy, then any n - k + 1 of
+them include a survivor.  Each item therefore uses its rarest words or its rarest pairs in the
+corpus as seeds, whichever occur less often, and no common ones.
 
-The items are the queries.  They go to the executors in blocks of ``block`` items, one scan
+The items are the queries.  They go to the executors in blocks of ``block`` items, two scans
 of the documents for each block, so a benchmark of any size takes bounded memory.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 
@@ -24,10 +27,10 @@ from pyspark.sql import functions as F
 from yorumflow.llm.corpus import documents, texts
 from yorumflow.session import materialize
 
-SEED = 4  # words
-SLACK = 10  # words on either side of where an item would lie
 MIN_SCORE = 0.6  # of the score of an exact copy
-BLOCK = 20_000  # items
+EXACT = 8  # items of fewer words must be copied exactly
+TELLING = 4  # items of fewer words say nothing about where a text comes from
+BLOCK = 10_000  # items
 
 WORD = re.compile(r"[^\W_]+")
 
@@ -36,60 +39,128 @@ def words_of(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
 
 
-def _seeds(words: list[str], n: int = SEED) -> Iterator[tuple[str, ...]]:
-    return zip(*(words[i:] for i in range(n)), strict=False)
+def _runs(words: list[str], size: int) -> list[str]:
+    """Single words, or pairs of neighbouring words."""
+    return words if size == 1 else list(map(" ".join, zip(words, words[1:], strict=False)))
 
 
-def align(item: tuple[str, ...], passage: tuple[str, ...]) -> float:
-    """Smith-Waterman score of two word lists, as a share of the item's score against itself.
+def survivors(n: int, size: int, limit: float) -> int:
+    """How many words (``size`` 1) or pairs (2) of an ``n``-word item stay in any copy that scores ``limit``."""
+    # m words stay and 2 m - edits >= 2 n limit; each edit parts at most one more pair.
+    least = n * limit if size == 1 else n - 2 * n * (1 - limit) - 1
+    return max(0, math.ceil(least - 1e-9))
 
-    A match counts 2; a changed, added or missing word costs 1.
-    """
-    codes = {w: i for i, w in enumerate(dict.fromkeys(item))}
-    other = np.array([codes.get(w, -1) for w in passage])
-    ramp, row, best = np.arange(len(other) + 1), np.zeros(len(other) + 1), 0.0
+
+def _best(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
+    """The best local alignment score and the first place in the passage where it is reached."""
+    ramp, row, best, end = np.arange(len(passage) + 1), np.zeros(len(passage) + 1, dtype=int), 0, 0
     for word in item:
         step = np.maximum(row - 1, 0)
-        step[1:] = np.maximum(step[1:], row[:-1] + np.where(other == codes[word], 2, -1))
+        step[1:] = np.maximum(step[1:], row[:-1] + np.where(passage == word, 2, -1))
         row = np.maximum.accumulate(step + ramp) - ramp  # words added in a row cost 1 each
-        best = max(best, float(row.max()))
-    return best / (2 * len(item)) if item else 0.0
+        at = int(row.argmax())
+        if (row[at], -at) > (best, -end):
+            best, end = int(row[at]), at
+    return best, end
+
+
+def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
+    """Smith-Waterman score of two arrays of word codes, and where the copy starts and ends in the passage.
+
+    The score is a share of the item's score against itself.  A match counts 2; a changed, added
+    or missing word costs 1.
+    """
+    best, end = _best(item, passage)
+    length = _best(item[::-1], passage[:end][::-1])[1]
+    return best / (2 * len(item)), end - length, end
+
+
+class Item:
+    """A benchmark item with its words as codes, and the tests that a passage has to pass."""
+
+    def __init__(self, words: list[str], min_score: float):
+        self.codes = {w: i for i, w in enumerate(dict.fromkeys(words))}
+        self.words = np.array([self.codes[w] for w in words])
+        self.limit = min_score if len(words) >= EXACT else 1.0
+        self.slack = int(2 * len(words) * (1 - self.limit))  # words that a copy may add
+        self.least = [survivors(len(words), size, self.limit) for size in (1, 2)]
+        self.pairs = list(zip(self.words.tolist(), self.words[1:].tolist(), strict=False))
+
+    def seeds(self, words: list[str], counts: dict[str, int]) -> list[tuple[str, int]]:
+        """Seeds with their places in the item: the choice that occurs least in the corpus."""
+        choices = []
+        for size, least in zip((1, 2), self.least, strict=True):
+            runs = _runs(words, size)
+            if least:
+                rare = sorted(range(len(runs)), key=lambda at: (counts.get(runs[at], 0), at))[:len(runs) - least + 1]
+                choices.append((sum(counts.get(runs[at], 0) for at in rare), size, [(runs[at], at) for at in rare]))
+        return min(choices)[2]
+
+    def possible(self, passage: list[int]) -> bool:
+        held, pairs = set(passage), set(zip(passage, passage[1:], strict=False))
+        return (sum(map(held.__contains__, self.words.tolist())) >= self.least[0]
+                and sum(map(pairs.__contains__, self.pairs)) >= self.least[1])
+
+
+def _seed_counts(docs: DataFrame, items: dict[int, list[str]]) -> dict[str, int]:
+    """How often the words and pairs of the items occur in all documents: a row per word or pair of the items."""
+    wanted = {run for words in items.values() for size in (1, 2) for run in _runs(words, size)}
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                words = words_of(text)
+                for size in (1, 2):
+                    found.update(filter(wanted.__contains__, _runs(words, size)))
+        yield pd.DataFrame(list(found.items()), columns=["run", "n"])
+
+    counted = texts(docs).select("text").mapInPandas(count, "run string, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    return {row["run"]: row["n"] for row in counted.collect()}
 
 
-def _scored(docs: DataFrame, items: dict, min_score: float) -> DataFrame:
-    """Copied passages: document, item, where the passage starts and its score."""
-    index = defaultdict(list)
+def _scored(docs: DataFrame, items: dict[int, list[str]], min_score: float) -> DataFrame:
+    """Copied passages: document, item, where the copy starts and its score."""
+    known = {key: Item(words, min_score) for key, words in items.items()}
+    counts, index = _seed_counts(docs, items), ({}, {})
     for key, words in items.items():
-        for at, seed in enumerate(_seeds(words)):
-            index[seed].append((key, at))
+        for seed, at in known[key].seeds(words, counts):
+            index[" " in seed].setdefault(seed, []).append((key, at))
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        @lru_cache(20_000)
-        def score(key: int, part: tuple[str, ...]) -> float:
-            return align(tuple(items[key]), part)
+        @lru_cache(5_000)
+        def copies(key: int, passage: bytes) -> list[tuple[int, float]]:
+            """Start and score of each copy: the best one, then those before and after it."""
+            item, parts, found = known[key], [(0, np.frombuffer(passage, dtype=np.int32))], []
+            while parts:
+                start, part = parts.pop()
+                if item.possible(part.tolist()):
+                    score, first, end = align(item.words, part)
+                    if score >= item.limit:
+                        found.append((start + first, score))
+                        parts += [(start, part[:first]), (start + end, part[end:])]
+            return found
 
         for batch in batches:
             rows = []
             for doc, text in enumerate(batch["text"]):
                 words, hits = words_of(text), defaultdict(list)
-                for at, seed in enumerate(_seeds(words)):
-                    if seed in index:
-                        for key, inside in index[seed]:
+                for size, seeds in enumerate(index, 1):
+                    for at, run in enumerate(_runs(words, size) if seeds else ()):
+                        for key, inside in seeds.get(run, ()):
                             hits[key].append(at - inside)
                 for key, found in hits.items():
-                    found.sort()
-                    size, start, last = len(items[key]), found[0], found[0]
-                    for hit in [*found[1:], None]:  # far apart: another copy of the item
-                        if hit is not None and hit - last <= size:
+                    item, found = known[key], sorted(found)
+                    reach, start, last = len(item.words) + item.slack, found[0], found[0]
+                    for hit in [*found[1:], None]:
+                        if hit is not None and hit - item.slack <= last + reach:  # the passages touch
                             last = hit
                             continue
-                        first = max(0, start - SLACK)
-                        part = words[first:last + size + SLACK]
-                        # The score is at most the share of the item's words that the passage holds.
-                        if sum(map(set(part).__contains__, items[key])) / size >= min_score:
-                            value = score(key, tuple(part))
-                            if value >= min_score:
-                                rows.append((doc, key, first, value))
+                        first = max(0, start - item.slack)
+                        codes = [item.codes.get(w, -1) for w in words[first:last + reach]]
+                        if item.possible(codes):
+                            rows += [(doc, key, first + at, score)
+                                     for at, score in copies(key, np.array(codes, dtype=np.int32).tobytes())]
                         start = last = hit
             found = pd.DataFrame(rows, columns=["doc", "item", "first_word", "score"])
             own = batch[["doc_id", "text_key"]].iloc[found["doc"].to_numpy(dtype=int)].reset_index(drop=True)
@@ -101,37 +172,38 @@ def _scored(docs: DataFrame, items: dict, min_score: float) -> DataFrame:
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE, block: int = BLOCK) -> DataFrame:
-    """One row per copied passage: doc_id, text_key (hash of the text), item_id, first_word, score.
+    """One row per copied passage: doc_id, text_key (hash of the text), item_id, item_words, first_word, score.
 
-    ``benchmark`` has item_id and text.  Items of fewer than ``SEED`` words are too short
-    to recognise and are left out, as are null texts.  A document that holds an item
-    twice has two rows.
+    ``benchmark`` has item_id and text.  Every passage that scores ``min_score`` is found.  Items
+    of fewer than ``EXACT`` words must be copied exactly, since few words are left
+    after an edit.  Items without words, null ones included, are never found.  A document that
+    holds an item twice has two rows, and so have repeated items and repeated documents.
     """
     found, items, ids = [], {}, []
+    kind = benchmark.schema["item_id"].dataType.simpleString()
 
     def search() -> None:
         scored = materialize(_scored(docs, dict(items), min_score))
-        names = docs.sparkSession.createDataFrame(ids, f"item long, item_id {benchmark.schema['item_id'].dataType.simpleString()}")
-        found.append(scored.join(names, "item").select("doc_id", "text_key", "item_id", "first_word", "score"))
+        names = docs.sparkSession.createDataFrame(ids, f"item long, item_id {kind}, item_words int")
+        found.append(scored.join(names, "item").select("doc_id", "text_key", "item_id", "item_words", "first_word", "score"))
         items.clear()
         ids.clear()
 
     for number, row in enumerate(benchmark.select("item_id", "text").toLocalIterator()):
         words = words_of(row["text"])
-        if len(words) >= SEED:
+        if words:
             items[number] = words
-            ids.append((number, row["item_id"]))
+            ids.append((number, row["item_id"], len(words)))
         if len(items) == block:
             search()
     if items or not found:
-        ids = ids or [(0, None)]
         search()
     return reduce(DataFrame.unionByName, found)
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage."""
-    bad = leaks(docs, benchmark).select("doc_id", "text_key").distinct().toDF("leaked_id", "leaked_key")
+    """``docs`` without the documents that hold a benchmark passage of at least ``TELLING`` words."""
+    bad = leaks(docs, benchmark).where(F.col("item_words") >= TELLING).select("doc_id", "text_key").distinct().toDF("leaked_id", "leaked_key")
     own = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
     return docs.join(bad, docs["doc_id"].eqNullSafe(bad["leaked_id"]) & (own == bad["leaked_key"]), "left_anti")
 
