@@ -1,13 +1,16 @@
 """Secrets, line quality, benchmark leaks, licenses and line cleaning on small made-up texts."""
 
+import math
+
 import numpy as np
+import pytest
 from odd_documents import ODD_TEXTS, odd_documents
 
 from yorumflow.llm.decontaminate import align, clean_documents, leaks
 from yorumflow.llm.licenses import scan_licenses
 from yorumflow.llm.line_quality import Chains, document_quality, good_documents
 from yorumflow.llm.quality_rules import clean_lines
-from yorumflow.llm.secret_scan import find_secrets, guess_cost, redact, without_secrets
+from yorumflow.llm.secret_scan import RANKS, common_words, find_secrets, guess_cost, redact, without_secrets
 
 
 def test_known_formats_keep_their_rules():
@@ -29,6 +32,31 @@ def test_hard_to_guess_values_are_secrets():
     assert redact("a pwd=x9$Kq!v7Lm b") == "a pwd=[secret] b"
 
 
+def cheapest(value, ranks):
+    """The least cost over all ways to cut a value into common words and single letters."""
+    if not value:
+        return 0.0
+    cuts = [math.log10(26) + cheapest(value[1:], ranks)]
+    cuts += [math.log10(ranks[value[:n]] + 1) + cheapest(value[n:], ranks) for n in range(3, len(value) + 1) if value[:n] in ranks]
+    return min(cuts)
+
+
+def test_guess_cost_is_the_least_over_all_cuts():
+    ranks = {"par": 900, "parch": 20, "chment": 4, "ment": 700, "men": 3, "tor": 60}
+    for value in ("parchment", "parmentor", "xparchtormen", "mentormentor", "nothing"):
+        assert guess_cost(value, ranks) == pytest.approx(cheapest(value, ranks))
+
+
+def test_words_of_the_corpus_are_no_secrets(spark):
+    # Made-up credentials.
+    texts = [*ODD_TEXTS, "The secret: maybe rest more.", "Maybe we rest, maybe not.", "pwd: zqkvjxwm"]
+    docs = odd_documents(spark, texts)
+    assert common_words(docs)["maybe"] == len(RANKS) + 1
+    clean = [r.text for r in without_secrets(docs).orderBy("doc_id").collect()]
+    assert clean == [*texts[:-1], "pwd: [secret]"]
+    assert without_secrets(docs.limit(0)).count() == 0
+
+
 def test_redaction_keeps_columns_and_nulls(spark):
     docs = odd_documents(spark, ODD_TEXTS)
     clean = without_secrets(docs)

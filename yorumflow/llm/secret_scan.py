@@ -6,6 +6,11 @@ also rated by the number of guesses an attacker needs.  A dynamic program splits
 into common words, dates, repeated characters, keyboard walks and brute-force characters so
 that the total cost is least.  Values that cost enough are secrets; placeholders such as
 ``password: required`` are cheap and stay.
+
+Common words are those of the corpus itself, ranked by how often it uses them, after a short list of
+words that people use in passwords.  So "the secret: maybe rest more" holds no secret in a corpus of
+such prose.  Null and empty texts hold no secrets, an empty table gives no rows, and repeated rows
+get equal results.
 """
 
 from __future__ import annotations
@@ -22,6 +27,8 @@ from yorumflow.llm.corpus import documents, texts
 
 KINDS = ("assign", "access", "hex", "guess")
 MIN_GUESSES = 6.0  # decimal digits of the number of guesses
+DICTIONARY = 200_000  # words; a value made of one rarer word takes about as many guesses as a secret
+LONGEST = 24  # characters of a word
 
 ASSIGN = re.compile(
     r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
@@ -45,7 +52,6 @@ WORDS = (
     "march april june july august october november december"
 ).split()
 RANKS = {word: rank for rank, word in enumerate(WORDS, 1)}
-LONGEST = max(map(len, WORDS))
 #: Neighbouring keys, and the runs of letters and digits that people type in order.
 WALKS = ("qwertyuiop", "asdfghjkl", "zxcvbnm", "1234567890", "0123456789", "abcdefghijklmnopqrstuvwxyz")
 STEPS = {pair for row in WALKS for line in (row, row[::-1]) for pair in zip(line, line[1:], strict=False)}
@@ -58,8 +64,16 @@ def _brute(char: str) -> float:
     return 1.0 if char.isdigit() else math.log10(26) if char.isalpha() else math.log10(33)
 
 
-def guess_cost(value: str) -> float:
-    """Decimal digits of the least number of guesses that reach ``value``."""
+def common_words(docs: DataFrame, size: int = DICTIONARY) -> dict[str, int]:
+    """The rank of each word that people guess first: ``WORDS``, then the ``size`` most frequent words of all documents."""
+    words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(rf"(?<![\p{{L}}\d])\p{{L}}{{3,{LONGEST}}}(?![\p{{L}}\d])"), 0))
+    counted = docs.select(words.alias("word")).groupBy("word").count().where("count > 1")
+    top = counted.orderBy(F.desc("count"), "word").limit(size).select("word").toPandas()["word"]
+    return RANKS | {word: rank for rank, word in enumerate(top, 1 + len(RANKS)) if word not in RANKS}
+
+
+def guess_cost(value: str, ranks: dict[str, int] = RANKS) -> float:
+    """Decimal digits of the least number of guesses that reach ``value``, given the ranks of common words."""
     lower, n = value.lower(), len(value)
     plain = lower.translate(LEET) if len(lower) == n else lower
     cost = [0.0] + [math.inf] * n
@@ -76,9 +90,9 @@ def guess_cost(value: str) -> float:
         if end - walk >= 3:
             best = min(best, cost[walk] + math.log10(40 * (end - walk)))
         for start in range(max(0, end - LONGEST), end - 2):
-            rank = RANKS.get(plain[start:end]) or RANKS.get(lower[start:end])
+            rank = ranks.get(lower[start:end]) or ranks.get(plain[start:end])
             if rank:
-                varied = value[start:end] != lower[start:end] or lower[start:end] not in RANKS
+                varied = value[start:end] != lower[start:end] or lower[start:end] not in ranks
                 best = min(best, cost[start] + math.log10(rank + 1) + varied * math.log10(4))
         for size in (4, 8, 10):
             if end >= size and value[last].isdigit() and DATE.fullmatch(value, end - size, end):
@@ -87,7 +101,7 @@ def guess_cost(value: str) -> float:
     return cost[n]
 
 
-def find_secrets(text: str | None, min_guesses: float = MIN_GUESSES) -> list[tuple[str, int, int]]:
+def find_secrets(text: str | None, ranks: dict[str, int] = RANKS, min_guesses: float = MIN_GUESSES) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret, by start and then kind.
 
     Offsets count code points and ends are exclusive.  A ``guess`` span holds the value alone,
@@ -104,26 +118,26 @@ def find_secrets(text: str | None, min_guesses: float = MIN_GUESSES) -> list[tup
             start, end = m.span(m.lastindex)
             if m.lastindex == 3:
                 end = start + len(m[3].rstrip(".,;:)]}>")) or end
-            if guess_cost(text[start:end]) >= min_guesses:
+            if guess_cost(text[start:end], ranks) >= min_guesses:
                 spans.append(("guess", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
-def secret_spans(text: Column, min_guesses: float = MIN_GUESSES) -> Column:
+def secret_spans(text: Column, ranks: dict[str, int] = RANKS, min_guesses: float = MIN_GUESSES) -> Column:
     """The secrets of a text as an array of structs (kind, start, end)."""
 
     @F.pandas_udf("array<struct<kind: string, start: long, end: long>>")
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             yield pd.Series([
-                [{"kind": k, "start": a, "end": b} for k, a, b in find_secrets(x, min_guesses)] for x in batch], dtype=object)
+                [{"kind": k, "start": a, "end": b} for k, a, b in find_secrets(x, ranks, min_guesses)] for x in batch], dtype=object)
 
     return find(text)
 
 
-def redact(text: str | None, mark: str = "[secret]") -> str | None:
+def redact(text: str | None, ranks: dict[str, int] = RANKS, mark: str = "[secret]") -> str | None:
     """The text with each run of overlapping secrets replaced by ``mark``."""
-    if not text or not (spans := find_secrets(text)):
+    if not text or not (spans := find_secrets(text, ranks)):
         return text
     parts, at = [], 0
     for _, start, end in spans:
@@ -135,11 +149,12 @@ def redact(text: str | None, mark: str = "[secret]") -> str | None:
 
 def without_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with the secrets in their texts replaced; all other columns stay."""
+    ranks = common_words(docs)
 
     @F.pandas_udf("string")
     def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series([redact(x) for x in batch], dtype=object)
+            yield pd.Series([redact(x, ranks) for x in batch], dtype=object)
 
     return docs.withColumn("text", clean("text"))
 
@@ -150,7 +165,8 @@ def _joined(spans: Column) -> Column:
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secret spans of every document, with counts by kind."""
-    found = texts(documents(spark, folder)).select("doc_id", secret_spans(F.col("text")).alias("spans"))
+    docs = documents(spark, folder)
+    found = texts(docs).select("doc_id", secret_spans(F.col("text"), common_words(docs)).alias("spans"))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
