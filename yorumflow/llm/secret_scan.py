@@ -24,10 +24,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yorumflow.llm.corpus import documents, texts
+from yorumflow.session import materialize
 
 KINDS = ("assign", "access", "hex", "guess")
 MIN_GUESSES = 6.0  # decimal digits of the number of guesses
-DICTIONARY = 200_000  # words; a value made of one rarer word takes about as many guesses as a secret
+DICTIONARY = 1_000_000  # a word used less than once in so many words takes about as many guesses as a secret
 LONGEST = 24  # characters of a word
 
 ASSIGN = re.compile(
@@ -65,11 +66,15 @@ def _brute(char: str) -> float:
 
 
 def common_words(docs: DataFrame, size: int = DICTIONARY) -> dict[str, int]:
-    """The rank of each word that people guess first: ``WORDS``, then the ``size`` most frequent words of all documents."""
+    """The rank of each word that people guess first: ``WORDS``, then those of the documents by frequency.
+
+    Words count if they are used twice and at least once in ``size`` words, so there are at most ``size`` of them.
+    """
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(rf"(?<![\p{{L}}\d])\p{{L}}{{3,{LONGEST}}}(?![\p{{L}}\d])"), 0))
-    counted = docs.select(words.alias("word")).groupBy("word").count().where("count > 1")
-    top = counted.orderBy(F.desc("count"), "word").limit(size).select("word").toPandas()["word"]
-    return RANKS | {word: rank for rank, word in enumerate(top, 1 + len(RANKS)) if word not in RANKS}
+    counted = materialize(docs.select(words.alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    common = counted.where((F.col("n") > 1) & (F.col("n") >= total / size)).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    return RANKS | {word: rank for rank, word in enumerate(common["word"], 1 + len(RANKS)) if word not in RANKS}
 
 
 def guess_cost(value: str, ranks: dict[str, int] = RANKS) -> float:
