@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
 
 import numpy as np
@@ -39,9 +39,9 @@ def words_of(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
 
 
-def _runs(words: list[str], size: int) -> list[str]:
+def _runs(words: list[str], size: int) -> Iterable[str | tuple[str, str]]:
     """Single words, or pairs of neighbouring words."""
-    return words if size == 1 else list(map(" ".join, zip(words, words[1:], strict=False)))
+    return words if size == 1 else zip(words, words[1:], strict=False)
 
 
 def survivors(n: int, size: int, limit: float) -> int:
@@ -86,11 +86,11 @@ class Item:
         self.least = [survivors(len(words), size, self.limit) for size in (1, 2)]
         self.pairs = list(zip(self.words.tolist(), self.words[1:].tolist(), strict=False))
 
-    def seeds(self, words: list[str], counts: dict[str, int]) -> list[tuple[str, int]]:
+    def seeds(self, words: list[str], counts: dict) -> list[tuple]:
         """Seeds with their places in the item: the choice that occurs least in the corpus."""
         choices = []
         for size, least in zip((1, 2), self.least, strict=True):
-            runs = _runs(words, size)
+            runs = list(_runs(words, size))
             if least:
                 rare = sorted(range(len(runs)), key=lambda at: (counts.get(runs[at], 0), at))[:len(runs) - least + 1]
                 choices.append((sum(counts.get(runs[at], 0) for at in rare), size, [(runs[at], at) for at in rare]))
@@ -102,7 +102,7 @@ class Item:
                 and sum(map(pairs.__contains__, self.pairs)) >= self.least[1])
 
 
-def _seed_counts(docs: DataFrame, items: dict[int, list[str]]) -> dict[str, int]:
+def _seed_counts(docs: DataFrame, items: dict[int, list[str]]) -> dict[str | tuple[str, str], int]:
     """How often the words and pairs of the items occur in all documents: a row per word or pair of the items."""
     wanted = {run for words in items.values() for size in (1, 2) for run in _runs(words, size)}
 
@@ -113,10 +113,11 @@ def _seed_counts(docs: DataFrame, items: dict[int, list[str]]) -> dict[str, int]
                 words = words_of(text)
                 for size in (1, 2):
                     found.update(filter(wanted.__contains__, _runs(words, size)))
-        yield pd.DataFrame(list(found.items()), columns=["run", "n"])
+        if found:
+            yield pd.DataFrame({"run": [[run] if isinstance(run, str) else list(run) for run in found], "n": list(found.values())})
 
-    counted = texts(docs).select("text").mapInPandas(count, "run string, n long").groupBy("run").agg(F.sum("n").alias("n"))
-    return {row["run"]: row["n"] for row in counted.collect()}
+    counted = texts(docs).select("text").mapInPandas(count, "run array<string>, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    return {tuple(row["run"]) if len(row["run"]) > 1 else row["run"][0]: row["n"] for row in counted.collect()}
 
 
 def _scored(docs: DataFrame, items: dict[int, list[str]], min_score: float) -> DataFrame:
@@ -125,7 +126,7 @@ def _scored(docs: DataFrame, items: dict[int, list[str]], min_score: float) -> D
     counts, index = _seed_counts(docs, items), ({}, {})
     for key, words in items.items():
         for seed, at in known[key].seeds(words, counts):
-            index[" " in seed].setdefault(seed, []).append((key, at))
+            index[isinstance(seed, tuple)].setdefault(seed, []).append((key, at))
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         @lru_cache(5_000)
@@ -147,8 +148,9 @@ def _scored(docs: DataFrame, items: dict[int, list[str]], min_score: float) -> D
                 words, hits = words_of(text), defaultdict(list)
                 for size, seeds in enumerate(index, 1):
                     for at, run in enumerate(_runs(words, size) if seeds else ()):
-                        for key, inside in seeds.get(run, ()):
-                            hits[key].append(at - inside)
+                        if run in seeds:
+                            for key, inside in seeds[run]:
+                                hits[key].append(at - inside)
                 for key, found in hits.items():
                     item, found = known[key], sorted(found)
                     reach, start, last = len(item.words) + item.slack, found[0], found[0]
