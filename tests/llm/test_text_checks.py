@@ -181,6 +181,19 @@ def test_all_licenses_of_a_text_are_found(spark):
     assert [r.labels for r in rows] == [["gpl-3", "mpl-2"], ["gpl-3", "mpl-2"], ["agpl-3"], ["bsd"], ["bsd"], ["mit"], ["apache-2"]]
 
 
+def test_file_headers_and_identifiers(spark):
+    header = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} as published by\n"
+              "# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version.\n")
+    cases = {
+        header.format("General Public License", 3): ["gpl-3"], header.format("General Public License", 2): ["gpl-2"],
+        header.format("Lesser General Public License", "2.1"): ["lgpl-2.1"], header.format("Affero General Public License", 3): ["agpl-3"],
+        "// SPDX-License-Identifier: GPL-3.0-or-later\nint main() {}": ["gpl-3"], "/* SPDX-License-Identifier: MIT */": ["mit"],
+        "# SPDX-License-Identifier: Apache-2.0": ["apache-2"], "SPDX-License-Identifier: LGPL-2.1-only": ["lgpl-2.1"],
+        "SPDX-License-Identifier: BSD-3-Clause": ["bsd"], "You can modify the terms of the program at your option.": []}
+    rows = scan_licenses(odd_documents(spark, list(cases))).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == list(cases.values())
+
+
 def repeated_words(words):
     runs = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
     return len({i + k for i, r in enumerate(runs) if runs.count(r) > 1 for k in range(8)})

@@ -33,8 +33,28 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Phrases that settle a license wherever they stand.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
+#: Words of the file headers that the GNU licenses recommend.
+GNU_HEADER = (
+    "you can redistribute it and or modify it under the terms of the gnu {name} as published by "
+    "the free software foundation either version {version} of the license or at your option any later version")
+
 #: Notices as projects write them, with their license.
 TEMPLATES = (
+    ("gpl-2", GNU_HEADER.format(name="general public license", version="2")),
+    ("gpl-3", GNU_HEADER.format(name="general public license", version="3")),
+    ("lgpl-2.1", GNU_HEADER.format(name="lesser general public license", version="2 1")),
+    ("lgpl-3", GNU_HEADER.format(name="lesser general public license", version="3")),
+    ("agpl-3", GNU_HEADER.format(name="affero general public license", version="3")),
+    ("gpl-2", "spdx license identifier gpl 2 0"),
+    ("gpl-3", "spdx license identifier gpl 3 0"),
+    ("lgpl-2.1", "spdx license identifier lgpl 2 1"),
+    ("lgpl-3", "spdx license identifier lgpl 3 0"),
+    ("agpl-3", "spdx license identifier agpl 3 0"),
+    ("mpl-2", "spdx license identifier mpl 2 0"),
+    ("apache-2", "spdx license identifier apache 2 0"),
+    ("mit", "spdx license identifier mit"),
+    ("bsd", "spdx license identifier bsd 2 clause"),
+    ("bsd", "spdx license identifier bsd 3 clause"),
     ("mit", "released under the mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("apache-2", "licensed under the apache license version 2 0"),
