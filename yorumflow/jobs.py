@@ -9,6 +9,7 @@ unless a target is given.
 
 from __future__ import annotations
 
+import secrets
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,8 +21,10 @@ from yorumflow.operators.inputs import Inputs
 from yorumflow.operators.parsed import parse_usable
 from yorumflow.operators.records import RULE_LEADING, RULE_NONE, RULE_PARITY, assemble
 from yorumflow.plans import ingest as I
+from yorumflow.plans import insights as IN
 from yorumflow.plans import listings as L
 from yorumflow.plans import monitoring as M
+from yorumflow.plans import privacy as PR
 from yorumflow.plans import store_analytics as A
 from yorumflow.plans import upkeep as UP
 from yorumflow.schemas import CUTOFFS_SCHEMA, NA, NE, RECORD_COLUMNS, REVIEW_SCHEMA, SOURCES
@@ -591,6 +594,16 @@ def review_rating_drift(spark, root):
     return A.review_rating_drift(t.tracked_reviews, t.tracked_captures)
 
 
+def complaint_words(spark, root):
+    """Words that buyers use more in low-star reviews than in others."""
+    return IN.complaint_words(_store(spark, root))
+
+
+def model_turning_points(spark, root):
+    """The day on which the ratings of each tracked appliance model turned."""
+    return IN.model_turning_points(CaptureTables(spark, root).tracked_reviews)
+
+
 # ---- store upkeep ---------------------------------------------------------------
 
 def repair_store(spark, root, target: str | None = None, quarantine: str | None = None):
@@ -603,6 +616,18 @@ def repair_store(spark, root, target: str | None = None, quarantine: str | None
     return ST.read_store(spark, path)
 
 
+def pseudonymise_store(spark, root, target: str | None = None, secret: str | None = None):
+    """A copy of the tracked store for outside analysts, without its buyers' identities.
+
+    Without a ``secret``, each run makes up its own and forgets it, so pseudonyms differ between runs.
+    """
+    path = target or scratch_path(spark, "pseudonymised")
+    key = secret.encode() if secret else secrets.token_bytes(32)
+    copy = PR.pseudonymise_store(CaptureTables(spark, root).tracked_reviews, key)
+    copy.hint("rebalance", "source", "run_id").write.partitionBy("source", "run_id").parquet(path)
+    return spark.read.schema(copy.schema).parquet(path).select(*copy.columns)
+
+
 def import_reviews(spark, root, store: str | None = None):
     """Stored reviews exported to a comment file per source and imported into ``store``."""
     t = CaptureTables(spark, root)
