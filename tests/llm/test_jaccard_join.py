@@ -5,6 +5,7 @@ import random
 import pytest
 from odd_documents import ODD_TEXTS, odd_documents
 
+from yorumflow.llm import jaccard_join
 from yorumflow.llm.jaccard_join import similar_documents
 
 
@@ -65,3 +66,26 @@ def test_no_documents(spark):
 def test_repeated_rows_stay(spark):
     docs = odd_documents(spark, ["a b c d e f", "a b c d e f", None], [1, 1, 2])
     assert sorted(map(tuple, similar_documents(docs).collect())) == [(1, 2, 1), (1, 2, 1), (2, 0, 2)]
+
+
+def test_families_of_edited_copies_are_not_compared_in_pairs(spark, monkeypatch):
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for i in range(300):  # lightly edited copies, and others too far from all of them
+        copy = list(base)
+        for place in rng.sample(range(120), 1 if i % 3 else 7):
+            copy[place] = f"x{rng.randrange(10**9)}"
+        texts.append(" ".join(copy))
+    candidates = []
+    between = jaccard_join._between_parts
+
+    def counted(*args):
+        pairs = between(*args)
+        candidates.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(jaccard_join, "_between_parts", counted)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(odd_documents(spark, texts)).collect()}
+    assert got == brute_force(texts)
+    assert candidates[0] < 3000  # a light and a heavy edit make 20,000 pairs

@@ -20,6 +20,11 @@ first compared with one head that shares most of its keys, and sets linked that
 Then only sets of different parts are compared under a key, each against those of other parts.
 Every link between two parts is found, so the components are exact.
 
+Edited copies of one text may all share most keys and still differ too much from each other.  Sets with
+the same head, a family, are therefore told apart by their edits, which are the shingles that only
+the set or only the head has.  Two similar sets of which one is not similar to the head have edits
+in common, and so many that sets with edits of their own need not be compared.
+
 Shingles and sets are told apart by hashes of 64 and 128 bits.  Rows with equal texts, null texts and
 empty tables need no care: a null text has an empty set, and empty sets are linked with nothing.
 """
@@ -47,6 +52,8 @@ PERCENT = 80
 FREQUENT = 32
 #: First shingles, rare and frequent ones each, under which a set looks for a head.
 HEAD_KEYS = 6
+#: How often sets without a link look for a head.  More rounds save comparisons later; the result is the same.
+HEAD_ROUNDS = 2
 #: Shingles counted together in memory.
 COUNTED_AT_ONCE = 1_000_000
 #: Tables of up to so many rows of one or two numbers are sent to all tasks; larger ones are joined by a shuffle.
@@ -218,52 +225,113 @@ def _may_link(a: str, b: str, percent: int) -> Column:
             & (after * (100 + percent) >= (size_a + size_b) * percent))
 
 
-def _links(pairs: DataFrame, docs: DataFrame, words: int, percent: int, sent_rows: int) -> DataFrame:
-    """The pairs (src, dst) whose sets are similar."""
+def _with_sets(pairs: DataFrame, docs: DataFrame, words: int, sent_rows: int) -> DataFrame:
+    """The pairs (src, dst) with the sets ``a`` and ``b`` of both."""
     def sets(end: str) -> DataFrame:
         ids = pairs.select(F.col(end).alias("doc_id")).distinct()
         return _sets(docs, _sent(ids, sent_rows), words).withColumnRenamed("doc_id", end)
 
     one = sets("src").withColumnRenamed("shingles", "a").join(_sent(pairs, sent_rows), "src")
-    other = sets("dst").withColumnRenamed("shingles", "b")
+    return one.join(sets("dst").withColumnRenamed("shingles", "b"), "dst")
+
+
+def _similar(common: Column, percent: int) -> Column:
+    """Whether ``common`` shingles make the sets ``a`` and ``b`` similar."""
+    return common * (100 + percent) >= (F.size("a") + F.size("b")) * percent
+
+
+def _links(pairs: DataFrame, docs: DataFrame, words: int, percent: int, sent_rows: int) -> DataFrame:
+    """The pairs (src, dst) whose sets are similar."""
     both = F.size(F.array_intersect("a", "b"))
-    return one.join(other, "dst").where(both * (100 + percent) >= (F.size("a") + F.size("b")) * percent).select("src", "dst")
+    return _with_sets(pairs, docs, words, sent_rows).where(_similar(both, percent)).select("src", "dst")
 
 
-def _best_heads(starts: DataFrame) -> DataFrame:
-    """For each set the head that it shares most of a few keys with, a key's head being its smallest document.
+def _best_heads(starts: DataFrame, compared: DataFrame | None = None) -> DataFrame:
+    """For each set the head that it shares most of a few keys with.
 
     The keys are the set's first rare and first frequent shingles: small groups of copies meet under the
-    former, large ones under the latter.
+    former, large ones under the latter.  A key's head is its smallest document.  Once sets were
+    ``compared`` with heads, those without a link look again, and then a key's head is the one that most of
+    its sets are similar to; heads that no set was similar to do not stand again.
     """
     keys = F.array_union(F.slice("first", 1, HEAD_KEYS), F.slice("first", F.col("rare") + 1, HEAD_KEYS))
-    filed = starts.select(F.explode(keys).alias("key"), "doc_id", "size")
-    heads = filed.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where(F.col("head") < F.col("last"))
-    met = filed.join(heads, "key").where(F.col("doc_id") != F.col("head"))
+    filed = starts.select(F.explode(keys).alias("key"), "doc_id")
+    if compared is None:
+        heads = filed.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where(F.col("head") < F.col("last"))
+        met = filed.join(heads, "key").where(F.col("doc_id") != F.col("head"))
+    else:
+        served = compared.groupBy("dst").agg(F.bool_or("similar").alias("served"))
+        linked = compared.where("similar").select("src", F.col("dst").alias("to"))
+        entries = filed.join(linked, F.col("doc_id") == F.col("src"), "left").join(served, F.col("doc_id") == served["dst"], "left") \
+            .select("key", "doc_id", F.coalesce("to", F.when(F.coalesce("served", F.lit(True)), F.col("doc_id"))).alias("head"),
+                    (F.col("to").isNull() & ~F.coalesce("served", F.lit(False))).alias("loose"))
+        heads = entries.where("head is not null").groupBy("key", "head").agg(F.count(F.lit(1)).alias("n")) \
+            .groupBy("key").agg(F.max_by("head", F.struct("n", -F.col("head"))).alias("head"))
+        met = entries.where("loose").select("key", "doc_id").join(heads, "key").where(F.col("doc_id") != F.col("head")) \
+            .join(compared.select(F.col("src").alias("doc_id"), F.col("dst").alias("head")), ["doc_id", "head"], "left_anti")
     shared = met.groupBy("doc_id", "head").agg(F.count(F.lit(1)).alias("keys"))
     return shared.groupBy("doc_id").agg(F.max_by("head", F.struct("keys", -F.col("head"))).alias("dst")).select(F.col("doc_id").alias("src"), "dst")
 
 
-def _across(filed: DataFrame, parts: DataFrame, percent: int, sent_rows: int) -> DataFrame:
-    """Pairs of sets that share a key and lie in different parts.
+def _compared_with_heads(starts: DataFrame, docs: DataFrame, words: int, percent: int, sent_rows: int) -> DataFrame:
+    """Sets (src) with their heads (dst): whether both are similar, the share of common shingles, and the set's edits.
 
-    Of two parts under a key, one is not the key's largest.  Starting from the sets outside the
-    largest part therefore meets every such pair, and never a pair within a group of copies.
+    ``edits`` counts them and ``first`` holds the first ones, those missing in the head before those
+    missing in the set.  A similar set lacks at most (100 - percent) / percent of the set's size of them,
+    so the first edit in common is among these.
     """
-    entries = filed.join(_sent(parts, sent_rows), filed["doc_id"] == parts["node"], "left") \
-        .select("key", "doc_id", "size", "position", "large", F.coalesce("component", "doc_id").alias("part"))
-    mixed = entries.groupBy("key").agg(F.min("part").alias("one"), F.max("part").alias("other")).where(F.col("one") < F.col("other")).select("key")
+    compared = None
+    for _ in range(HEAD_ROUNDS):
+        pairs = _with_sets(materialize(_best_heads(starts, compared)), docs, words, sent_rows)
+        added, gone = F.array_except("a", "b"), F.array_except("b", "a")
+        common = F.size("a") - F.size("added")
+        kept = F.floor(F.size("a") * (100 - percent) / percent).cast("int") + 1
+        found = materialize(pairs.withColumns({"added": added, "gone": gone}).select(
+            "src", "dst", _similar(common, percent).alias("similar"), (common / (F.size("b") + F.size("added"))).alias("share"),
+            F.size("a").alias("size"), (F.size("added") + F.size("gone")).alias("edits"),
+            F.slice(F.concat("added", "gone"), 1, kept).alias("first")))
+        compared = compared.unionByName(found) if compared else found
+    return compared
+
+
+def _share_edits(a: str, b: str, percent: int) -> Column:
+    """Whether two sets of a family can be similar if this is the first edit that they have in common."""
+    after = F.least(F.col(f"{a}.edits") - F.col(f"{a}.position"), F.col(f"{b}.edits") - F.col(f"{b}.position"))
+    apart = F.col(f"{a}.edits") + F.col(f"{b}.edits") - 2 * after
+    return apart * (100 + percent) <= (F.col(f"{a}.size") + F.col(f"{b}.size")) * (100 - percent)
+
+
+def _across(entries: DataFrame, may_link: Callable[[str, str, int], Column], percent: int, sent_rows: int) -> DataFrame:
+    """Pairs of sets that share a key and lie in different parts and different groups.
+
+    Of two groups under a key, one is not the key's largest.  Starting from the sets outside the
+    largest group therefore meets every such pair, and never a pair within a group of copies.
+    """
+    mixed = entries.groupBy("key").agg(F.min("group").alias("one"), F.max("group").alias("other")).where(F.col("one") < F.col("other")).select("key")
     entries = materialize(entries.join(_sent(materialize(mixed), sent_rows), "key"))
-    largest = entries.groupBy("key", "part").agg(F.count(F.lit(1)).alias("n")) \
-        .groupBy("key").agg(F.max_by("part", F.struct("n", "part")).alias("main"))
+    largest = entries.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n")) \
+        .groupBy("key").agg(F.max_by("group", F.struct("n", "group")).alias("main"))
     entries = entries.join(largest, "key")
-    outside = entries.where(F.col("part") != F.col("main")).alias("a")
+    outside = entries.where(F.col("group") != F.col("main")).alias("a")
     met = outside.join(entries.alias("b"), "key").where(
-        (F.col("a.part") != F.col("b.part")) & ((F.col("b.part") == F.col("b.main")) | (F.col("a.doc_id") < F.col("b.doc_id")))
-        & _may_link("a", "b", percent))
+        (F.col("a.group") != F.col("b.group")) & (F.col("a.part") != F.col("b.part"))
+        & ((F.col("b.group") == F.col("b.main")) | (F.col("a.doc_id") < F.col("b.doc_id"))) & may_link("a", "b", percent))
     return met.select(F.least("a.doc_id", "b.doc_id").alias("src"), F.greatest("a.doc_id", "b.doc_id").alias("dst")).distinct()
 
 
+def _between_parts(filed: DataFrame, compared: DataFrame, parts: DataFrame, percent: int, sent_rows: int) -> DataFrame:
+    """Pairs of sets of different parts that can be similar: by their edits within a family, by their keys otherwise."""
+    best = materialize(compared.groupBy("src").agg(F.max_by(F.struct("dst", "size", "edits", "first"), F.struct("share", -F.col("dst"))).alias("head"))
+                       .select("src", "head.*").join(parts, F.col("src") == parts["node"], "full")
+                       .select(F.coalesce("src", "node").alias("id"), F.coalesce("component", "src").alias("part"), "dst", "size", "edits", "first"))
+    known = best.select("id", "part", F.coalesce("dst", "id").alias("group"))  # a head without a head is in its own family
+    by_key = filed.join(_sent(known, sent_rows), filed["doc_id"] == known["id"], "left").select(
+        "key", "doc_id", "size", "position", "large", F.coalesce("part", "doc_id").alias("part"), F.coalesce("group", "doc_id").alias("group"))
+    by_edit = best.where("dst is not null").select(F.col("id").alias("doc_id"), "part", F.col("part").alias("group"), "size", "edits", "dst", F.posexplode("first").alias("position", "edit")) \
+        .select(F.xxhash64("dst", "edit").alias("key"), "doc_id", "part", "group", "size", "edits", "position")
+    return _across(by_key, _may_link, percent, sent_rows).unionByName(_across(by_edit, _share_edits, percent, sent_rows)).distinct()
+
+
 def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORDS, frequent_from: int = FREQUENT,
                       sent_rows: int = SENT_ROWS, boundary: int | None = None) -> DataFrame:
     """Per document: doc_id, n_shingles, and component_id, the smallest document that its links lead to.
@@ -280,10 +348,10 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
     wanted = _sent(wanted.select(F.col("first").alias("doc_id")), sent_rows)
     counts = materialize(_frequencies(docs, wanted, words, total, frequent_from))
     starts = materialize(_starts(docs, wanted, words, counts, percent, sent_rows))
-    near = _links(materialize(_best_heads(starts)), docs, words, percent, sent_rows)
-    parts = connected_components(near)
+    compared = _compared_with_heads(starts, docs, words, percent, sent_rows)
+    parts = connected_components(compared.where("similar"))
     filed = _filed(starts, boundary if boundary is not None else _boundary(starts), percent)
-    across = _links(materialize(_across(filed, parts, percent, sent_rows)), docs, words, percent, sent_rows)
+    across = _links(materialize(_between_parts(filed, compared, parts, percent, sent_rows)), docs, words, percent, sent_rows)
     joined = connected_components(parts.select(F.col("node").alias("src"), F.col("component").alias("dst")).unionByName(across))
     classes = firsts.join(joined, firsts["first"] == joined["node"], "left").select("digest", F.coalesce("component", "first").alias("component"))
     return sizes.join(classes, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
