@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from yorumflow import jobs
 from yorumflow.plans import history as H
-from yorumflow.plans.insights import complaint_words, model_turning_points
+from yorumflow.plans.insights import complaint_words, model_turning_points, typical_reviews
 from yorumflow.plans.privacy import pseudonymise_store
 from yorumflow.schemas import STORE_SCHEMA
 
@@ -34,6 +34,24 @@ def test_complaint_words_count_each_review_once(spark):
     assert complaint_words(stored(spark, [])).count() == 0
 
 
+def test_typical_comments_are_nearest_to_all_others(spark):
+    low = ["bozuk geldi", "Geldi bozuk!", "bozuk ve ses yapıyor", "kargo geç geldi", "bozuk geldi", "ses"]
+    rest = ["güzel ürün", "çok güzel", "güzel", "10/10", "hızlı kargo"]
+    rows = [{"rating": str(stars), "comment": c, "buyerName": str(i), "productURL": "p&pageNumber=2"}
+            for stars, texts in ((2, low), (4, rest)) for i, c in enumerate(texts)]
+    odd = [{"rating": "1", "comment": "tek", "productURL": "q"}, {"rating": None, "comment": "ses", "productURL": "q"},
+           {"rating": "5", "comment": None, "productURL": "q"}, {"rating": "5", "comment": "NE", "productURL": "q"}, {"rating": "1", "comment": "ses"}]
+    want = {("q", "low"): (1, "tek", None)}
+    for tone, texts in (("low", low), ("rest", rest)):
+        sets = [(t, set(t.lower().replace("!", "").split())) for t in texts if t != "10/10"]
+        means = [(statistics.mean(len(a & b) / (len(a) * len(b)) ** 0.5 for j, (_, b) in enumerate(sets) if j != i), t) for i, (t, a) in enumerate(sets)]
+        top = max(means)[0]
+        want["p", tone] = (len(sets), min(t for m, t in means if m >= top - 1e-9), pytest.approx(top))
+    found = typical_reviews(stored(spark, rows + odd + rows[:2])).collect()
+    assert {(r.product_key, r.tone): (r.n_comments, r.comment, r.score) for r in found} == want
+    assert typical_reviews(stored(spark, [])).count() == 0
+
+
 def turn_by_hand(ratings):
     """The day with the farthest sum, from the definition, for (day, stars) pairs."""
     mean = statistics.mean(s for _, s in ratings)

@@ -599,6 +599,11 @@ def complaint_words(spark, root):
     return IN.complaint_words(_store(spark, root))
 
 
+def typical_reviews(spark, root):
+    """The complaint and the other comment to quote for each tracked product."""
+    return IN.typical_reviews(CaptureTables(spark, root).tracked_reviews)
+
+
 def model_turning_points(spark, root):
     """The day on which the ratings of each tracked appliance model turned."""
     return IN.model_turning_points(CaptureTables(spark, root).tracked_reviews)

@@ -1,4 +1,4 @@
-"""What stored reviews say about products: words of complaints and days on which ratings turn."""
+"""What stored reviews say about products: words of complaints, typical comments and days on which ratings turn."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from yorumflow.plans.store_analytics import IDENTITY, MODEL_CODE, product_key, turkish_lower, typed_rating
 from yorumflow.schemas import NE
+from yorumflow.session import materialize
 
 LOW = 2  # stars; reviews rated so or lower are complaints
 TIE = 1e-9  # sums of ratings that differ by less are equal
@@ -74,3 +75,30 @@ def model_turning_points(store: DataFrame) -> DataFrame:
         "model", F.col("day").alias("turn_day"), "n_before", n_after.alias("n_after"), (F.col("before") / F.col("n_before")).alias("avg_before"),
         ((F.col("total") - F.col("before")) / n_after).alias("avg_after"), (F.col("strongest") / (F.sqrt("n") * spread)).alias("strength")
     ).select("model", "turn_day", "n_before", "n_after", "avg_before", "avg_after", (F.col("avg_after") - F.col("avg_before")).alias("change"), "strength")
+
+
+def typical_reviews(store: DataFrame) -> DataFrame:
+    """For each product, the complaint and the other comment that are most like the rest of their kind.
+
+    Two comments are as similar as the cosine of their sets of words.  The mean similarity of a comment to all
+    others follows from one sum per word, so comments are never compared in pairs.  Of equally typical
+    comments the smallest text is taken.  ``score`` is null for a lone comment.
+    """
+    reviews = store.withColumn("productURL", product_key(F.col("productURL"))).select(*IDENTITY).distinct()
+    stars = typed_rating(F.col("source"), F.col("rating"))
+    said = reviews.select("source", F.col("productURL").alias("product_key"), F.when(stars <= LOW, "low").when(stars > LOW, "rest").alias("tone"), "comment") \
+        .where(F.col("tone").isNotNull() & F.col("product_key").isNotNull() & F.col("comment").isNotNull() & ~F.col("comment").isin(NE, ""))
+    kind = ["source", "product_key", "tone"]
+    # Comments of the same words count as one from here on; written once, so that their ids stay.
+    alike = materialize(said.withColumn("words", F.array_sort(comment_words(F.col("comment")))).where(F.size("words") > 0)
+                        .groupBy(*kind, "words").agg(F.min("comment").alias("comment"), F.count(F.lit(1)).alias("n"))
+                        .withColumn("id", F.monotonically_increasing_id()))
+    words = alike.select("id", *kind, "n", (1 / F.sqrt(F.size("words"))).alias("weight"), F.explode("words").alias("word"))
+    sums = words.groupBy(*kind, "word").agg(F.sum(F.col("n") * F.col("weight")).alias("total"))
+    near = words.join(sums, [*kind, "word"]).groupBy("id").agg(F.sum(F.col("weight") * F.col("total")).alias("near"))  # 1 of it is the comment itself
+    sizes = alike.groupBy(*kind).agg(F.sum("n").alias("n_comments"))
+    scored = alike.select("id", *kind, "comment").join(near, "id").join(sizes, kind) \
+        .withColumn("score", F.when(F.col("n_comments") > 1, (F.col("near") - 1) / (F.col("n_comments") - 1)))
+    best = scored.groupBy(*kind).agg(F.max("score").alias("best"))
+    return scored.join(best, kind).where(F.col("score").isNull() | (F.col("score") >= F.col("best") - TIE)) \
+        .groupBy(*kind, "n_comments").agg(F.min_by(F.struct("comment", "score"), "comment").alias("chosen")).select(*kind, "n_comments", "chosen.*")
