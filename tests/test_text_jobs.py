@@ -88,10 +88,21 @@ def test_copies_with_a_third_of_their_word_pairs_changed_are_found(spark):
     assert sorted(map(sorted, groups.values())) == sorted([f"{i}a", f"{i}b"] for i in range(12))
 
 
+def _links_of_a_bucket(spark, sets):
+    docs = spark.createDataFrame(sets, "doc string, grams array<long>")
+    rows = docs.select(F.lit(0).alias("band"), F.lit(1).alias("key"), "doc")
+    return sorted(map(tuple, TX._bucket_links(rows, docs, 0.6).collect()))
+
+
 def test_comments_unlike_the_first_of_their_bucket_are_linked(spark):
-    rows = [(0, 1, doc, grams) for doc, grams in [("a", [1, 2, 3]), ("b", [3, 4, 5, 6]), ("c", [3, 4, 5, 6, 7]), ("d", [1, 2, 3, 8])]]
-    found = TX._bucket_links(spark.createDataFrame(rows, "band int, key long, doc string, grams array<long>"), 0.6).collect()
-    assert sorted(map(tuple, found)) == [("c", "b"), ("d", "a")]
+    found = _links_of_a_bucket(spark, [("a", [1, 2, 3]), ("b", [3, 4, 5, 6]), ("c", [3, 4, 5, 6, 7]), ("d", [1, 2, 3, 8])])
+    assert found == [("c", "b"), ("d", "a")]
+
+
+def test_comments_that_resemble_different_others_are_linked_too(spark):
+    # A chain: a-c, c-d and d-b are similar, all other pairs are not.
+    sets = [("a", [1, 2, 3, 4, 5, 6]), ("c", [2, 3, 4, 5, 6, 7]), ("d", [3, 4, 5, 6, 7, 8]), ("b", [4, 5, 6, 7, 8, 9])]
+    assert _links_of_a_bucket(spark, sets) == [("c", "a"), ("d", "b"), ("d", "c")]
 
 
 def test_words_of_a_single_review_count(spark):

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,29 +43,30 @@ def _words(text):
     return F.regexp_extract_all(turkish_lower(text), F.lit(r"(?U)\w+"), 0)
 
 
-def _bucket_links(rows: DataFrame, threshold: float) -> DataFrame:
-    """Links (src, dst) from each comment of a bucket to the bucket's heads that are similar.
+def _bucket_links(rows: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links (src, dst) that join all similar comments (doc) of a bucket (band, key), with their ``sets`` (doc, grams).
 
-    A comment that is similar to no head so far becomes a head itself.
+    Comments are first compared with the smallest one of their bucket.  Those linked so form parts, and then
+    only comments of different parts are compared, starting from those outside the bucket's largest part.
+    Crowded buckets of copies are therefore neither gathered in one task nor expanded into pairs.
     """
-    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bucket, heads = None, []
-        for batch in batches:
-            links = []
-            for band, key, doc, grams in zip(batch["band"], batch["key"], batch["doc"], batch["grams"], strict=True):
-                if (band, key) != bucket:
-                    bucket, heads = (band, key), []
-                own, near = set(grams.tolist()), []
-                for head, other in heads:
-                    shared = len(own & other)
-                    if shared / (len(own) + len(other) - shared) >= threshold:
-                        near.append((doc, head))
-                if not near:
-                    heads.append((doc, own))
-                links += near
-            yield pd.DataFrame(links, columns=["src", "dst"])
-
-    return rows.repartition("band", "key").sortWithinPartitions("band", "key", "doc").mapInPandas(link, "src string, dst string")
+    def similar(pairs: DataFrame) -> DataFrame:
+        both = F.size(F.array_intersect("a", "b"))
+        return pairs.join(sets.toDF("src", "a"), "src").join(sets.toDF("dst", "b"), "dst") \
+            .where(both / (F.size("a") + F.size("b") - both) >= threshold).select("src", "dst")
+
+    filed = rows.select(F.xxhash64("band", "key").alias("bucket"), "doc")
+    heads = filed.groupBy("bucket").agg(F.min("doc").alias("dst"), F.max("doc").alias("last")).where(F.col("dst") < F.col("last"))
+    met = materialize(filed.join(heads, "bucket").select("bucket", "doc", "dst"))
+    near = materialize(similar(met.where(F.col("doc") != F.col("dst")).select(F.col("doc").alias("src"), "dst").distinct()))
+    parts = connected_components(near)
+    entries = materialize(met.join(parts, F.col("doc") == F.col("node"), "left").select("bucket", "doc", F.coalesce("component", "doc").alias("part")))
+    largest = entries.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("n")) \
+        .groupBy("bucket").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
+    entries = entries.join(largest, "bucket")
+    across = entries.where(F.col("part") != F.col("main")).alias("a").join(entries.alias("b"), "bucket").where(
+        (F.col("a.part") != F.col("b.part")) & ((F.col("b.part") == F.col("b.main")) | (F.col("a.doc") < F.col("b.doc"))))
+    return near.unionByName(similar(across.select(F.greatest("a.doc", "b.doc").alias("src"), F.least("a.doc", "b.doc").alias("dst")).distinct()))
 
 
 def near_duplicate_comments(store: DataFrame, num_hashes: int = 72, bands: int = 24,
@@ -77,9 +75,9 @@ def near_duplicate_comments(store: DataFrame, num_hashes: int = 72, bands: int =
 
     Comments become sets of word bigrams, or the whole text below two words.  Equal sets are
     linked directly.  Of the others, those that share a band of their ``num_hashes`` MinHash
-    values meet in a bucket, which 99.7 % of the pairs at a similarity of 0.6 do.  There they are
-    linked to the heads of the bucket from a Jaccard similarity of ``threshold`` on.  Groups are
-    the connected components of those links.
+    values meet in a bucket, which 99.7 % of the pairs at a similarity of 0.6 do.  There all comments
+    with a Jaccard similarity of ``threshold`` or more are linked.  Groups are the connected
+    components of those links.
     Returns one row per grouped comment with its group id and size.
     """
     rows = num_hashes // bands
@@ -93,11 +91,11 @@ def near_duplicate_comments(store: DataFrame, num_hashes: int = 72, bands: int =
     sets = materialize(w.select("doc", F.array_sort(F.array_distinct(F.transform(grams, lambda g: F.xxhash64(g)))).alias("grams")))
     firsts = materialize(sets.groupBy("grams").agg(F.min("doc").alias("head")))
     equal = sets.join(firsts, "grams").where(F.col("doc") != F.col("head")).select(F.col("doc").alias("src"), F.col("head").alias("dst"))
-    sigs = firsts.select(F.col("head").alias("doc"), "grams", F.expr(
+    sigs = firsts.select(F.col("head").alias("doc"), F.expr(
         f"transform(sequence(0, {num_hashes - 1}), i -> array_min(transform(grams, g -> xxhash64(i, g))))").alias("sig"))
-    band_rows = sigs.select("doc", "grams", F.posexplode(F.expr(
+    band_rows = sigs.select("doc", F.posexplode(F.expr(
         f"transform(sequence(0, {bands - 1}), b -> xxhash64(b, slice(sig, b * {rows} + 1, {rows})))")).alias("band", "key"))
-    edges = equal.unionByName(_bucket_links(band_rows, threshold))
+    edges = equal.unionByName(_bucket_links(band_rows, firsts.select(F.col("head").alias("doc"), "grams"), threshold))
     comps = connected_components(edges)
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return comps.join(sizes, "component").join(d, comps["node"] == d["doc"]).select(
