@@ -6,7 +6,7 @@ import pytest
 from odd_documents import ODD_TEXTS, odd_documents
 
 from yorumflow.llm.repeats import remove_repeats
-from yorumflow.llm.simhash import document_groups, fingerprint, keep_one_per_group, near_groups
+from yorumflow.llm.simhash import document_groups, fingerprint, keep_one_per_group, near_groups, near_links
 
 
 def smallest_reachable(prints):
@@ -34,6 +34,12 @@ def test_groups_equal_all_pairs(spark, crowd, monkeypatch):
     assert {r.fp: r.component_id for r in near_groups(rows).collect()} == want
 
 
+@pytest.mark.parametrize("crowd", [200, 1])
+def test_multiplied_rows_are_never_broadcast(spark, crowd):
+    links = near_links(spark.createDataFrame([(0,), (1,), (7,)], "fp long"), crowd)
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = odd_documents(spark, [*ODD_TEXTS, "one"], [*range(len(ODD_TEXTS)), 4])
     kept = keep_one_per_group(docs)

@@ -11,6 +11,9 @@ meet at common centres instead: two fingerprints are within three bits exactly w
 64-bit value lies within one bit of the one and two bits of the other.  At each centre,
 everything is linked to one fingerprint within a bit of it, which loses no component and
 links nothing farther apart than three bits.
+
+Both lookups multiply the rows of a small table.  The planner sizes a join by the table before
+that and would broadcast the multiplied side, so these joins ask for a sort-merge join.
 """
 
 from __future__ import annotations
@@ -73,7 +76,7 @@ def _centre_links(crowd: DataFrame) -> DataFrame:
     rim = crowd.select("fp", F.explode(pairs).alias("mask"), F.lit(False).alias("core"))
     met = near.unionByName(rim).select(F.col("fp").bitwiseXOR(F.col("mask")).alias("centre"), "fp", "core")
     heads = met.where("core").groupBy("centre").agg(F.min("fp").alias("head"))
-    return met.join(heads, "centre").where("fp != head").select(F.col("fp").alias("src"), F.col("head").alias("dst")).distinct()
+    return met.join(heads.hint("merge"), "centre").where("fp != head").select(F.col("fp").alias("src"), F.col("head").alias("dst")).distinct()
 
 
 def near_links(prints: DataFrame, crowd: int = CROWD) -> DataFrame:
@@ -90,7 +93,7 @@ def near_links(prints: DataFrame, crowd: int = CROWD) -> DataFrame:
         "shift", "half", "fp", F.coalesce("crowded", F.lit(False)).alias("crowded")))
     probes = table.select("shift", F.col("fp").alias("src"), F.col("crowded").alias("from_crowd"), "half", F.explode(_flips(32)).alias("mask")) \
         .select("shift", "src", "from_crowd", F.col("half").bitwiseXOR(F.col("mask")).alias("half"))
-    links = probes.join(table, ["shift", "half"]).where(
+    links = probes.join(table.hint("merge"), ["shift", "half"]).where(
         (F.col("src") < F.col("fp")) & ~(F.col("from_crowd") & F.col("crowded"))
         & (F.bit_count(F.col("src").bitwiseXOR(F.col("fp"))) <= MAX_BITS)).select("src", F.col("fp").alias("dst"))
     members = table.where("crowded").select("fp").distinct()
