@@ -1,5 +1,7 @@
 """HTML operators over a pages frame agree with the element tree page by page."""
 
+import pyarrow as pa
+
 from yorumflow.functions import html as H
 from yorumflow.functions import markup
 
@@ -34,3 +36,19 @@ def test_extract_fields_and_page_texts(spark):
     assert texts[("c2", "u3")] == ""
     assert ("c3", "u9") not in texts
     assert texts[("c1", "u2")] == "onetwo"
+
+
+def test_a_worker_turns_only_a_few_pages_into_objects():
+    batch = pa.RecordBatch.from_pydict({"url": [f"u{i}" for i in range(2 * H.PAGES_AT_ONCE + 1)]})
+    slices = list(H.few_pages([batch, batch.slice(0, 0)]))
+    assert [s.num_rows for s in slices] == [H.PAGES_AT_ONCE, H.PAGES_AT_ONCE, 1]
+    assert pa.Table.from_batches(slices).equals(pa.Table.from_batches([batch]))
+
+
+def test_pages_beyond_one_slice_keep_their_own_values(spark):
+    n = 2 * H.PAGES_AT_ONCE + 1
+    pages = spark.createDataFrame([("c", str(i), 1, f"<p>{i}</p>") for i in range(n)],
+                                  "capture_id string, url string, attempt int, body string").coalesce(1)
+    want = {str(i): str(i) for i in range(n)}
+    assert {r.url: r.text for r in H.page_texts(pages).collect()} == want
+    assert {r.url: r.p for r in H.extract_fields(pages, [("p", ("p", None, None), "text", None)]).collect()} == want
