@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given, settings
@@ -11,7 +12,8 @@ from hypothesis import strategies as st
 from odd_documents import ODD_TEXTS, odd_documents
 from tokenizers import Tokenizer
 
-from yorumflow.llm.pieces import PieceEncoder, default_model, encode_texts
+from yorumflow.llm import pieces
+from yorumflow.llm.pieces import PieceEncoder, default_model, encode_texts, few_texts
 from yorumflow.llm.shards import write_shards
 from yorumflow.llm.token_shards import (
     WaveletMatrix, WordEncoder, encoded_documents, read_documents, read_token_shards, token_positions, write_token_shards)
@@ -46,6 +48,21 @@ def test_encoders_agree_with_their_libraries(text):
     assert PIECES.decode(PIECES.encode(text)) == text
 
 
+def test_many_texts_with_little_memory(monkeypatch):
+    monkeypatch.setattr(pieces, "KNOWN_WORDS", 60)
+    monkeypatch.setattr(pieces, "KNOWN_PAIRS", 40)
+    with open(default_model(), "rb") as file:
+        encoder = PieceEncoder.kept(file.read())
+    texts = [f"word{i} né{i * 7919} {chr(97 + i % 26) * (i % 9)}ing, 日🙂{i}" for i in range(200)]
+    slices = [few.to_pylist() for few in few_texts(pa.array([*texts, None]), 200)]
+    assert sum(slices, []) == [*texts, None] and max(map(len, slices)) < 15
+    for some in slices:
+        given = [x or "" for x in some]
+        assert [ids.tolist() for ids in encoder.encode_all(given)] == [LIBRARY.encode(x) for x in given]
+        assert len(encoder.known) <= 60
+    PieceEncoder.current = None
+
+
 def test_added_tokens_keep_their_id():
     text = "one <|endoftext|> two<|endoftext|>"
     ids = np.frombuffer(WORDS.encode(text), "<u4").tolist()

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,3 +31,13 @@ def fresh_name(docs: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
+
+
+@cache
+def char_class(kind: str) -> str:
+    """The characters below U+10000 that match ``kind``, such as ``\\p{L}``, as ranges for a class of ``re``.
+
+    ``re`` has no such names, but searches faster than ``regex``.
+    """
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+    return "".join(f"\\u{ord(run[0]):04x}-\\u{ord(run[-1]):04x}" for run in regex.findall(f"{kind}+", characters))
