@@ -63,6 +63,13 @@ def test_many_texts_with_little_memory(monkeypatch):
     PieceEncoder.current = None
 
 
+def test_parts_of_near_and_far_characters():
+    every = "".join(chr(i) + "a 1"[i % 3] for i in range(0x3100) if chr(i) != "\u2581")
+    assert WORDS.NEAR_PARTS.findall(every) == WORDS.ANY_PARTS.findall(every)
+    for text in (every, every + "🙂𝒳 𝟙"):
+        assert np.frombuffer(WORDS.encode(text), "<u4").tolist() == TOKENIZER.encode(text, add_special_tokens=False).ids
+
+
 def test_added_tokens_keep_their_id():
     text = "one <|endoftext|> two<|endoftext|>"
     ids = np.frombuffer(WORDS.encode(text), "<u4").tolist()

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from array import array
 from codecs import charmap_decode
@@ -23,14 +24,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from yorumflow.llm.corpus import documents, texts
+from yorumflow.llm.corpus import char_class, documents, texts
 from yorumflow.llm.shards import ordered_blocks
 from yorumflow.session import scratch_path
 
 END_ID = 2
 SHARD_BYTES = 16 << 20  # of text
 BLOCK = 64  # bytes of a plane between two entries of its directory
-KNOWN_WORDS = 300_000  # that a task remembers
+KNOWN_WORDS = 600_000  # that a worker remembers
 
 
 class WaveletMatrix:
@@ -130,7 +131,11 @@ class WordEncoder(dict[str, bytes]):
     """
 
     #: How byte-level tokenizers split text before they look at its bytes.
-    PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+    PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|[\s]+(?![^\s])|[\s]+"
+    ANY_PARTS = regex.compile(PARTS)
+    #: The same for texts without characters from U+10000 on, three times as fast.
+    NEAR_PARTS = re.compile(re.sub(r"\\p{.}|\\s", lambda kind: char_class(kind[0]), PARTS))
+    FAR = re.compile("[\U00010000-\U0010ffff]")
 
     def __init__(self, definition: str):
         super().__init__()
@@ -158,7 +163,8 @@ class WordEncoder(dict[str, bytes]):
         """The ids of a text as 32-bit integers."""
         if self.added.search(text):
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        return b"".join(map(self.__getitem__, self.PARTS.findall(text)))
+        parts = self.ANY_PARTS if self.FAR.search(text) else self.NEAR_PARTS
+        return b"".join(map(self.__getitem__, parts.findall(text)))
 
     def __missing__(self, part: str) -> bytes:
         spelled, _ = charmap_decode(part.encode(), "strict", self.letters)
